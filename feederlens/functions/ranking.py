@@ -49,3 +49,21 @@ def bucketed_rank(df: DataFrame, order_cols: Sequence[str], bucket: Column,
     inside = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     return (joined.withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("long"))
                   .drop("_bucket", "_offset"))
+
+
+def range_rank(df: DataFrame, order_col: str, name: str = "rank", n_parts: int | None = None) -> DataFrame:
+    """0-based rank of each row by ``order_col`` (which must be unique).
+
+    Rows are range-partitioned on the column, so partition ids rise with it
+    and serve as the monotone bucket of ``bucketed_rank``. The partitioned
+    rows are checkpointed (reliably, in the session's checkpoint folder) so
+    that both uses of the partition ids see the same partitioning.
+    """
+    from feederlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    parts = n_parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = (df.repartitionByRange(parts, order_col)
+                .withColumn("_pid", F.spark_partition_id())
+                .checkpoint(eager=True))
+    return bucketed_rank(ranged, [order_col], F.col("_pid"), name=name).drop("_pid")
