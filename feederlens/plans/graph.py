@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feederlens.functions.quantiles import exact_quantiles
 from feederlens.operators import graph as G
-from feederlens.operators.components import connected_components, with_component_sizes
+from feederlens.operators import components as CC
 from feederlens.plans.common import hourly
 from feederlens.session import checkpoint_root
 
@@ -70,17 +70,17 @@ def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.graph_summary(g.nodes, g.edges(), THRESHOLD)
 
 
-def connected_components_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:
     g = build_graph(spark, base_dir)
-    comp = connected_components(g.nodes.select("node_id", "meter"), g.edges())
-    return with_component_sizes(comp).select("node_id", "meter", "component", "size")
+    comp = CC.connected_components(g.nodes.select("node_id", "meter"), g.edges())
+    return CC.with_component_sizes(comp).select("node_id", "meter", "component", "size")
 
 
 def largest_component(spark: SparkSession, base_dir: str) -> DataFrame:
     """Nodes of the largest component (ties: the one holding the smallest node id)."""
     g = build_graph(spark, base_dir)
     edges = g.edges()
-    comp = with_component_sizes(connected_components(g.nodes.select("node_id", "meter"), edges))
+    comp = CC.with_component_sizes(CC.connected_components(g.nodes.select("node_id", "meter"), edges))
     best = comp.agg(F.max(F.struct(F.col("size"), (-F.col("component")).alias("neg")))).scalar()
     members = comp.where((F.col("size") == best["size"]) & (-F.col("component") == best["neg"]))
     inner = (edges.join(members.select(F.col("node_id").alias("src_id")), "src_id", "left_semi")
@@ -136,7 +136,7 @@ def components_by_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     edges = (g.pairs.withColumn("k", reached).where(F.col("k") > 0)
                     .select(F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("level"), "src_id", "dst_id"))
     nodes = g.nodes.select(F.explode(F.sequence(F.lit(0), F.lit(len(ths) - 1))).alias("level"), "node_id")
-    comp = with_component_sizes(connected_components(nodes, edges, group_cols=["level"]), ["level"])
+    comp = CC.with_component_sizes(CC.connected_components(nodes, edges, group_cols=["level"]), ["level"])
     per = comp.groupBy("level").agg(F.count_distinct("component").alias("n_components"),
                                     F.max("size").alias("largest"))
     return levels.join(per, "level", "left").select(
