@@ -90,9 +90,16 @@ def roc_curve(df: DataFrame, group: Sequence[str], score: str = SCORE,
                        F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"))
 
 
+def _grouped(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
+    """The frame and group keys, with a constant key added when there is none."""
+    if group:
+        return df, list(group), False
+    return df.withColumn("_all", F.lit(0)), ["_all"], True
+
+
 def roc_auc(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame:
     """Probability a positive outscores a negative, ties counting half; null for one class."""
-    g = list(group)
+    df, g, added = _grouped(df, group)
     pts = score_points(df, g, score)
     below = pts.withColumn("neg_below", F.coalesce(F.sum("neg").over(_cum(g, F.asc("s"), -1)), F.lit(0)))
     agg = below.groupBy(*g).agg(
@@ -100,8 +107,9 @@ def roc_auc(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFram
         F.first("P").alias("P"), F.first("N").alias("N"))
     groups = df.select(*g).distinct()
     out = groups.join(agg, g, "left")
-    return out.select(*g, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                 F.col("wins") / (F.col("P") * F.col("N"))).alias("roc_auc"))
+    out = out.select(*g, F.when((F.col("P") > 0) & (F.col("N") > 0),
+                                F.col("wins") / (F.col("P") * F.col("N"))).alias("roc_auc"))
+    return out.drop("_all") if added else out
 
 
 def pr_curve(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame:
@@ -123,7 +131,7 @@ def pr_curve(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFra
 
 def pr_auc(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame:
     """Trapezoid area under the precision-recall curve; null when a group has no positive."""
-    g = list(group)
+    df, g, added = _grouped(df, group)
     curve = pr_curve(df, g, score)
     o = Window.partitionBy(*g).orderBy("point")
     seg = curve.withColumn("r2", F.lead("recall").over(o)).withColumn("p2", F.lead("precision").over(o))
@@ -133,7 +141,8 @@ def pr_auc(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame
     pos = df.where(F.col(score).isNotNull()).groupBy(*g).agg(F.count_if(F.col("y_true") == 1).alias("P"))
     groups = df.select(*g).distinct()
     out = groups.join(area, g, "left").join(pos, g, "left")
-    return out.select(*g, F.when(F.col("P") > 0, F.col("area")).alias("pr_auc"))
+    out = out.select(*g, F.when(F.col("P") > 0, F.col("area")).alias("pr_auc"))
+    return out.drop("_all") if added else out
 
 
 def score_histogram(df: DataFrame, group: Sequence[str], score: str = SCORE, bins: int = 39) -> DataFrame:
