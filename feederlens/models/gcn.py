@@ -1,0 +1,280 @@
+"""Training and scoring the graph convolutional classifier on Spark.
+
+Samples are rows (t, x, label): x holds, per graph node in node order, the
+node's 24 scaled values before the target hour. Training runs one Spark job
+per batch: the current weights and the normalised adjacency are broadcast,
+each task computes un-normalised gradient sums of the class-weighted loss
+over its samples in NumPy, Spark returns one small vector per task, and the
+driver divides by the summed weights and applies an Adam step. Only the
+parameter vector (about 14,000 values for the default model) and
+per-task sums ever reach the driver.
+
+Batches come from a seeded hash order per epoch (a bucketed rank, so no task
+sees all samples); evaluation batches follow time order.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+import warnings
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feederlens.functions import seeded_order
+from feederlens.functions.ranking import bucketed_rank, hash_bucket, time_bucket
+from feederlens.models import gcn_kernel as K
+from feederlens.operators import evaluation as E
+from feederlens.sources import storage
+
+# Largest normalised adjacency (directed edges plus self-loops) broadcast to tasks.
+MAX_BROADCAST_ENTRIES = 50_000_000
+
+
+@dataclass
+class GcnConfig:
+    in_channels: int = 24
+    hidden_channels: int = 64
+    num_gcn_layers: int = 3
+    dropout: float = 0.3
+    num_classes: int = 2
+    lr: float = 1e-3
+    weight_decay: float = 1e-4
+    batch_size: int = 32
+    epochs: int = 10
+    max_train_batches: int | None = None
+    max_eval_batches: int | None = None
+    random_state: int = 42
+
+    def __post_init__(self):
+        if self.num_gcn_layers < 2:
+            raise ValueError("the graph classifier needs at least two convolution layers")
+
+    @property
+    def shapes(self):
+        return K.param_shapes(self.in_channels, self.hidden_channels, self.num_gcn_layers, self.num_classes)
+
+
+@dataclass
+class GraphOperand:
+    """The normalised adjacency as arrays, ready to broadcast."""
+
+    n: int
+    src: np.ndarray
+    dst: np.ndarray
+    w: np.ndarray
+
+    @staticmethod
+    def from_table(adjacency: DataFrame, n_nodes: int) -> "GraphOperand":
+        size = adjacency.count()
+        if size > MAX_BROADCAST_ENTRIES:
+            raise ValueError(f"normalised adjacency has {size} entries, above the broadcast limit")
+        pdf = adjacency.select("src_id", "dst_id", "weight").toPandas()
+        return GraphOperand(int(n_nodes), pdf["src_id"].to_numpy(np.int64), pdf["dst_id"].to_numpy(np.int64),
+                            pdf["weight"].to_numpy(np.float64))
+
+    def propagator(self) -> K.Propagator:
+        return K.Propagator(self.n, self.src, self.dst, self.w)
+
+
+@dataclass
+class TrainedModel:
+    config: GcnConfig
+    params: dict
+    epoch: int
+    val_f1: float
+    history: list = field(default_factory=list)
+    test_metrics: dict | None = None
+
+
+def _stack(xs) -> np.ndarray:
+    return np.stack([np.stack(list(sample)) for sample in xs]).astype(np.float64)
+
+
+GRAD_SCHEMA = "grad array<double>, wsum double, lsum double, tp long, fp long, fn long, tn long, n long"
+LOGIT_SCHEMA = "t bigint, label tinyint, logit_normal double, logit_congestion double"
+
+
+def _grad_task(params_bc, graph_bc, cfg: GcnConfig, class_w: np.ndarray, epoch: int):
+    order = [name for name, _ in cfg.shapes]
+
+    def run(batches):
+        params = K.unflatten(params_bc.value, cfg.shapes)
+        prop = graph_bc.value.propagator()
+        total, wsum, lsum, counts, n = None, 0.0, 0.0, np.zeros(4, dtype=np.int64), 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _stack(pdf["x"])
+            y = pdf["label"].to_numpy(np.int64)
+            keys = pdf["t"].to_numpy(np.int64)
+            g, ws, ls, logits = K.gradients(params, x, y, prop, cfg.num_gcn_layers, cfg.dropout, class_w,
+                                            keys, cfg.random_state, epoch)
+            flat = K.flatten(g, order)
+            total = flat if total is None else total + flat
+            wsum += ws
+            lsum += ls
+            pred = (logits[:, 1] > logits[:, 0]).astype(np.int64)
+            counts += [((y == 1) & (pred == 1)).sum(), ((y == 0) & (pred == 1)).sum(),
+                       ((y == 1) & (pred == 0)).sum(), ((y == 0) & (pred == 0)).sum()]
+            n += len(y)
+        if total is not None:
+            yield pd.DataFrame({"grad": [total.tolist()], "wsum": [wsum], "lsum": [lsum], "tp": [counts[0]],
+                                "fp": [counts[1]], "fn": [counts[2]], "tn": [counts[3]], "n": [n]})
+    return run
+
+
+def _logit_task(params_bc, graph_bc, cfg: GcnConfig):
+    def run(batches):
+        params = K.unflatten(params_bc.value, cfg.shapes)
+        prop = graph_bc.value.propagator()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            logits = K.forward(params, _stack(pdf["x"]), prop, cfg.num_gcn_layers)
+            yield pd.DataFrame({"t": pdf["t"].astype("int64"), "label": pdf["label"].astype("int8"),
+                                "logit_normal": logits[:, 0], "logit_congestion": logits[:, 1]})
+    return run
+
+
+def score_logits(spark: SparkSession, samples: DataFrame, params: dict, graph: GraphOperand,
+                 cfg: GcnConfig) -> DataFrame:
+    """t, label, logit_normal, logit_congestion for every sample (dropout off)."""
+    pbc = spark.sparkContext.broadcast(K.flatten(params, [n for n, _ in cfg.shapes]))
+    gbc = spark.sparkContext.broadcast(graph)
+    return samples.select("t", "x", "label").mapInPandas(_logit_task(pbc, gbc, cfg), LOGIT_SCHEMA)
+
+
+def class_weight_vector(train: DataFrame) -> np.ndarray:
+    """n / (2 n_c) per class over the train samples; ones when a class is absent."""
+    row = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
+    n, p = int(row["n"]), int(row["p"])
+    if p == 0 or p == n:
+        return np.ones(2)
+    return np.array([n / (2.0 * (n - p)), n / (2.0 * p)])
+
+
+def eval_metrics(logits: DataFrame, class_w: np.ndarray, batch_size: int,
+                 max_batches: int | None = None) -> dict:
+    """Loss (mean of weighted batch losses in time order), accuracy, precision, recall, f1."""
+    ranked = bucketed_rank(logits, ["t"], time_bucket("t"), name="idx")
+    ranked = ranked.withColumn("batch", F.floor(F.col("idx") / F.lit(int(batch_size))))
+    if max_batches is not None:
+        ranked = ranked.where(F.col("batch") < int(max_batches))
+    p0, p1 = E.softmax2(F.col("logit_normal"), F.col("logit_congestion"))
+    pred = ranked.withColumn("y_true", F.col("label")).withColumn(
+        "y_pred", F.when(p1 > p0, 1).otherwise(0).cast("tinyint"))
+    l0, l1 = F.col("logit_normal"), F.col("logit_congestion")
+    m = F.greatest(l0, l1)
+    nll = m + F.log(F.exp(l0 - m) + F.exp(l1 - m)) - F.when(F.col("label") == 1, l1).otherwise(l0)
+    w = F.when(F.col("label") == 1, F.lit(float(class_w[1]))).otherwise(F.lit(float(class_w[0])))
+    per_batch = pred.groupBy("batch").agg((F.sum(w * nll) / F.sum(w)).alias("bl"))
+    loss_row = per_batch.agg(F.avg("bl").alias("loss"), F.count(F.lit(1)).alias("nb")).first()
+    if loss_row["nb"] == 0:
+        return {"loss": None, "accuracy": None, "precision": None, "recall": None, "f1": None}
+    met = E.metrics_from_confusion(E.confusion(pred, []), []).first()
+    return {"loss": float(loss_row["loss"]), "accuracy": float(met["accuracy"]),
+            "precision": float(met["precision"]), "recall": float(met["recall"]), "f1": float(met["f1"])}
+
+
+def _epoch_batches(train: DataFrame, cfg: GcnConfig, epoch: int) -> DataFrame:
+    keyed = train.withColumn("_h", seeded_order(cfg.random_state, F.lit(int(epoch)), "t"))
+    ranked = bucketed_rank(keyed, ["_h", "t"], hash_bucket("_h"), name="_pos")
+    out = ranked.withColumn("batch", F.floor(F.col("_pos") / F.lit(int(cfg.batch_size))).cast("long"))
+    if cfg.max_train_batches is not None:
+        out = out.where(F.col("batch") < int(cfg.max_train_batches))
+    return out.drop("_h", "_pos")
+
+
+def train_epoch(spark: SparkSession, train: DataFrame, theta: np.ndarray, adam: K.Adam, graph_bc,
+                cfg: GcnConfig, class_w: np.ndarray, epoch: int) -> tuple[np.ndarray, dict]:
+    """One pass of Adam steps over the shuffled batches; returns new weights and train metrics."""
+    batched = _epoch_batches(train, cfg, epoch).cache()
+    n_batches = batched.agg(F.max("batch")).first()[0]
+    losses, counts = [], np.zeros(4, dtype=np.int64)
+    for b in range(int(n_batches) + 1 if n_batches is not None else 0):
+        pbc = spark.sparkContext.broadcast(theta)
+        parts = (batched.where(F.col("batch") == b).select("t", "x", "label")
+                        .mapInPandas(_grad_task(pbc, graph_bc, cfg, class_w, epoch), GRAD_SCHEMA).collect())
+        pbc.unpersist()
+        wsum = sum(r["wsum"] for r in parts)
+        if wsum == 0:
+            continue
+        grad = np.sum([np.asarray(r["grad"]) for r in parts], axis=0) / wsum
+        losses.append(sum(r["lsum"] for r in parts) / wsum)
+        counts += np.array([sum(r[c] for r in parts) for c in ("tp", "fp", "fn", "tn")])
+        theta = adam.step(theta, grad)
+    batched.unpersist()
+    tp, fp, fn, tn = (int(c) for c in counts)
+    precision = tp / (tp + fp) if tp + fp else 0.0
+    recall = tp / (tp + fn) if tp + fn else 0.0
+    f1 = 2 * precision * recall / (precision + recall) if precision + recall else 0.0
+    n = tp + fp + fn + tn
+    return theta, {"loss": float(np.mean(losses)) if losses else None, "accuracy": (tp + tn) / n if n else None,
+                   "precision": precision, "recall": recall, "f1": f1}
+
+
+def fit(spark: SparkSession, samples: DataFrame, graph: GraphOperand, cfg: GcnConfig,
+        on_epoch=None) -> TrainedModel:
+    """Train for cfg.epochs with no early stop; keep the first epoch with the best validation F1."""
+    train = samples.where(F.col("split") == "train").select("t", "x", "label").cache()
+    val = samples.where(F.col("split") == "val").select("t", "x", "label")
+    test = samples.where(F.col("split") == "test").select("t", "x", "label")
+    class_w = class_weight_vector(train)
+    order = [n for n, _ in cfg.shapes]
+    theta = K.flatten(K.init_params(cfg.in_channels, cfg.hidden_channels, cfg.num_gcn_layers, cfg.random_state,
+                                    cfg.num_classes), order)
+    adam = K.Adam(theta.size, cfg.lr, cfg.weight_decay)
+    gbc = spark.sparkContext.broadcast(graph)
+    best, history = None, []
+    for epoch in range(1, cfg.epochs + 1):
+        theta, tr = train_epoch(spark, train, theta, adam, gbc, cfg, class_w, epoch)
+        params = K.unflatten(theta.copy(), cfg.shapes)
+        va = eval_metrics(score_logits(spark, val, params, graph, cfg), class_w, cfg.batch_size, cfg.max_eval_batches)
+        rec = {"epoch": epoch, "train": tr, "val": va}
+        history.append(rec)
+        if on_epoch is not None:
+            on_epoch(rec)
+        score = va["f1"] if va["f1"] is not None else -1.0
+        if best is None or score > best[1]:
+            best = (epoch, score, params)
+    train.unpersist()
+    model = TrainedModel(cfg, best[2], best[0], best[1], history)
+    model.test_metrics = eval_metrics(score_logits(spark, test, model.params, graph, cfg), class_w, cfg.batch_size)
+    return model
+
+
+def save_checkpoint(spark: SparkSession, model: TrainedModel, path: str) -> None:
+    """Weights as (name, shape, values) rows plus a JSON record of config, epoch and validation F1."""
+    rows = [(name, list(shape), model.params[name].reshape(-1).tolist()) for name, shape in model.config.shapes]
+    (spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")
+          .write.mode("overwrite").parquet(storage.join(path, "weights")))
+    meta = {"model_config": asdict(model.config), "epoch": model.epoch, "val_f1": model.val_f1}
+    storage.write_text(spark, storage.join(path, "checkpoint.json"), json.dumps(meta, sort_keys=True))
+
+
+def load_checkpoint(spark: SparkSession, path: str) -> TrainedModel:
+    meta = json.loads(storage.read_text(spark, storage.join(path, "checkpoint.json")))
+    cfg = GcnConfig(**meta["model_config"])
+    if meta["epoch"] <= 2:
+        warnings.warn(f"checkpoint from epoch {meta['epoch']}: the model is barely trained", stacklevel=2)
+    params = {r["name"]: np.asarray(r["values"]).reshape(r["shape"])
+              for r in spark.read.parquet(storage.join(path, "weights")).collect()}
+    return TrainedModel(cfg, params, meta["epoch"], meta["val_f1"])
+
+
+def predictions_table(logits: DataFrame) -> DataFrame:
+    """sample_index (time order), t, y_true, y_pred, probabilities and logits."""
+    ranked = bucketed_rank(logits, ["t"], time_bucket("t"), name="sample_index")
+    p0, p1 = E.softmax2(F.col("logit_normal"), F.col("logit_congestion"))
+    return ranked.select("sample_index", "t", F.col("label").alias("y_true"),
+                         F.when(p1 > p0, 1).otherwise(0).cast("tinyint").alias("y_pred"),
+                         p0.alias("prob_normal"), p1.alias("prob_congestion"), "logit_normal", "logit_congestion")
+
+
+def n_batches(n: int, batch_size: int) -> int:
+    return int(math.ceil(n / batch_size))

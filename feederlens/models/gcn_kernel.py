@@ -1,0 +1,177 @@
+"""NumPy forward and backward pass of the graph classifier for a batch of samples.
+
+Used inside Spark tasks (``mapInPandas``): each task receives samples, the
+broadcast weights and the broadcast normalised adjacency, and returns summed
+gradients or per-sample logits. Layers: graph convolutions A_hat X W + b with
+ReLU and dropout after each, mean over nodes, then Linear, ReLU, Dropout,
+Linear to two logits (Kipf and Welling 2017).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DENSE_LIMIT = 4096
+
+
+def param_shapes(in_channels: int, hidden: int, layers: int, classes: int = 2) -> list[tuple[str, tuple]]:
+    shapes = []
+    fan_in = in_channels
+    for i in range(layers):
+        shapes.append((f"conv{i}.weight", (fan_in, hidden)))
+        shapes.append((f"conv{i}.bias", (hidden,)))
+        fan_in = hidden
+    shapes += [("head0.weight", (hidden, hidden)), ("head0.bias", (hidden,)),
+               ("head1.weight", (hidden, classes)), ("head1.bias", (classes,))]
+    return shapes
+
+
+def init_params(in_channels: int, hidden: int, layers: int, seed: int, classes: int = 2) -> dict[str, np.ndarray]:
+    """Glorot-uniform convolutions with zero bias; linear layers uniform in +-1/sqrt(fan_in)."""
+    rng = np.random.default_rng(seed)
+    out = {}
+    for name, shape in param_shapes(in_channels, hidden, layers, classes):
+        if name.startswith("conv") and name.endswith("weight"):
+            a = np.sqrt(6.0 / (shape[0] + shape[1]))
+            out[name] = rng.uniform(-a, a, size=shape)
+        elif name.startswith("conv"):
+            out[name] = np.zeros(shape)
+        else:
+            fan = shape[0] if name.endswith("weight") else out[name.replace("bias", "weight")].shape[0]
+            b = 1.0 / np.sqrt(fan)
+            out[name] = rng.uniform(-b, b, size=shape)
+    return out
+
+
+def flatten(params: dict[str, np.ndarray], order: list[str]) -> np.ndarray:
+    return np.concatenate([params[k].reshape(-1) for k in order])
+
+
+def unflatten(vec: np.ndarray, shapes: list[tuple[str, tuple]]) -> dict[str, np.ndarray]:
+    out, i = {}, 0
+    for name, shape in shapes:
+        n = int(np.prod(shape))
+        out[name] = vec[i:i + n].reshape(shape)
+        i += n
+    return out
+
+
+class Propagator:
+    """Multiplication by the normalised adjacency, dense for small graphs, edge lists otherwise."""
+
+    def __init__(self, n: int, src: np.ndarray, dst: np.ndarray, w: np.ndarray):
+        self.n = n
+        if n <= DENSE_LIMIT:
+            a = np.zeros((n, n))
+            np.add.at(a, (dst, src), w)
+            self.dense = a
+        else:
+            self.dense = None
+            self.src, self.dst, self.w = src, dst, w
+
+    def __call__(self, h: np.ndarray) -> np.ndarray:
+        """h: (batch, n, k) -> A_hat h."""
+        if self.dense is not None:
+            return np.matmul(self.dense, h)
+        out = np.zeros_like(h)
+        np.add.at(out, (slice(None), self.dst), self.w[None, :, None] * h[:, self.src, :])
+        return out
+
+    def transpose(self, h: np.ndarray) -> np.ndarray:
+        if self.dense is not None:
+            return np.matmul(self.dense.T, h)
+        out = np.zeros_like(h)
+        np.add.at(out, (slice(None), self.src), self.w[None, :, None] * h[:, self.dst, :])
+        return out
+
+
+def dropout_masks(keys: np.ndarray, seed: int, epoch: int, layer: int, shape: tuple, p: float) -> np.ndarray:
+    """Keep-masks scaled by 1/(1-p), seeded per sample key, epoch and layer."""
+    masks = np.empty((len(keys),) + shape)
+    for i, k in enumerate(keys):
+        rng = np.random.default_rng([int(seed), int(epoch), int(layer), int(k)])
+        masks[i] = (rng.random(shape) >= p) / (1.0 - p)
+    return masks
+
+
+def forward(params: dict, x: np.ndarray, prop: Propagator, layers: int, dropout: float = 0.0,
+            keys: np.ndarray | None = None, seed: int = 0, epoch: int = 0, cache: bool = False):
+    """Logits (batch, 2). With ``keys`` given, dropout is on (training); ``cache`` keeps activations."""
+    train = keys is not None and dropout > 0
+    acts = []
+    h = x
+    for i in range(layers):
+        ah = prop(h)
+        z = np.matmul(ah, params[f"conv{i}.weight"]) + params[f"conv{i}.bias"]
+        r = np.maximum(z, 0.0)
+        m = dropout_masks(keys, seed, epoch, i, r.shape[1:], dropout) if train else None
+        h_next = r * m if train else r
+        acts.append((ah, z, m))
+        h = h_next
+    g = h.mean(axis=1)
+    u = g @ params["head0.weight"] + params["head0.bias"]
+    r = np.maximum(u, 0.0)
+    m_head = dropout_masks(keys, seed, epoch, layers, r.shape[1:], dropout) if train else None
+    v = r * m_head if train else r
+    logits = v @ params["head1.weight"] + params["head1.bias"]
+    if cache:
+        return logits, {"acts": acts, "g": g, "u": u, "v": v, "m_head": m_head, "n": x.shape[1]}
+    return logits
+
+
+def weighted_nll(logits: np.ndarray, y: np.ndarray, class_w: np.ndarray):
+    """Per-sample weight, weighted negative log-likelihood and softmax."""
+    m = logits.max(axis=1, keepdims=True)
+    e = np.exp(logits - m)
+    sm = e / e.sum(axis=1, keepdims=True)
+    lse = (m[:, 0] + np.log(e.sum(axis=1)))
+    nll = lse - logits[np.arange(len(y)), y]
+    w = class_w[y]
+    return w, w * nll, sm
+
+
+def gradients(params: dict, x: np.ndarray, y: np.ndarray, prop: Propagator, layers: int, dropout: float,
+              class_w: np.ndarray, keys: np.ndarray, seed: int, epoch: int):
+    """Un-normalised sums over the batch: gradient of sum(w_y nll), sum(w_y), sum(w_y nll), logits."""
+    logits, c = forward(params, x, prop, layers, dropout, keys, seed, epoch, cache=True)
+    w, wnll, sm = weighted_nll(logits, y, class_w)
+    d = sm.copy()
+    d[np.arange(len(y)), y] -= 1.0
+    d *= w[:, None]
+    grads = {"head1.weight": c["v"].T @ d, "head1.bias": d.sum(axis=0)}
+    dv = d @ params["head1.weight"].T
+    dr = dv * c["m_head"] if c["m_head"] is not None else dv
+    du = dr * (c["u"] > 0)
+    grads["head0.weight"] = c["g"].T @ du
+    grads["head0.bias"] = du.sum(axis=0)
+    dg = du @ params["head0.weight"].T
+    dh = np.repeat(dg[:, None, :] / c["n"], c["n"], axis=1)
+    for i in reversed(range(layers)):
+        ah, z, m = c["acts"][i]
+        dr_l = dh * m if m is not None else dh
+        dz = dr_l * (z > 0)
+        grads[f"conv{i}.weight"] = np.einsum("bnk,bnj->kj", ah, dz)
+        grads[f"conv{i}.bias"] = dz.sum(axis=(0, 1))
+        if i > 0:
+            dh = prop.transpose(np.matmul(dz, params[f"conv{i}.weight"].T))
+    return grads, float(w.sum()), float(wnll.sum()), logits
+
+
+class Adam:
+    """Adam with L2 regularisation added to the gradient (beta 0.9, 0.999, eps 1e-8)."""
+
+    def __init__(self, size: int, lr: float = 1e-3, weight_decay: float = 1e-4,
+                 betas: tuple[float, float] = (0.9, 0.999), eps: float = 1e-8):
+        self.lr, self.wd, self.b1, self.b2, self.eps = lr, weight_decay, betas[0], betas[1], eps
+        self.m = np.zeros(size)
+        self.v = np.zeros(size)
+        self.t = 0
+
+    def step(self, theta: np.ndarray, grad: np.ndarray) -> np.ndarray:
+        g = grad + self.wd * theta
+        self.t += 1
+        self.m = self.b1 * self.m + (1 - self.b1) * g
+        self.v = self.b2 * self.v + (1 - self.b2) * g * g
+        mh = self.m / (1 - self.b1 ** self.t)
+        vh = self.v / (1 - self.b2 ** self.t)
+        return theta - self.lr * mh / (np.sqrt(vh) + self.eps)

@@ -1,0 +1,55 @@
+"""The graph classifier's forward pass written as relational Spark operations.
+
+Propagation is a join of node features to the normalised adjacency on the
+source node and a grouped sum per (sample, destination, channel); dense
+layers are higher-order array functions with the weights as literals; mean
+pooling is a grouped average per (sample, channel). It scales in the number
+of nodes and edges and serves to check the NumPy kernel.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _dense(h: Column, weight: np.ndarray, bias: np.ndarray) -> Column:
+    """h @ weight + bias for an array column h.
+
+    The transposed weight matrix and the bias are single constant arrays
+    (folded into literals by the optimizer); one lambda runs over the output
+    channels.
+    """
+    wt = F.array(*[F.array(*[F.lit(float(v)) for v in weight[:, j]]) for j in range(weight.shape[1])])
+    b = F.array(*[F.lit(float(v)) for v in bias])
+    idx = F.sequence(F.lit(0), F.lit(int(weight.shape[1]) - 1))
+    return F.transform(idx, lambda j: F.aggregate(
+        F.zip_with(h, F.get(wt, j), lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v) + F.get(b, j))
+
+
+def _relu(h: Column) -> Column:
+    return F.transform(h, lambda v: F.greatest(v, F.lit(0.0)))
+
+
+def _propagate(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """(t, node_id, h) -> (t, node_id, A_hat h) by join and grouped sum per channel."""
+    cells = nodes.select("t", F.col("node_id").alias("src_id"), F.posexplode("h").alias("k", "v"))
+    msg = cells.join(adjacency, "src_id").select("t", "dst_id", "k", (F.col("weight") * F.col("v")).alias("m"))
+    summed = msg.groupBy("t", "dst_id", "k").agg(F.sum("m").alias("v"))
+    return summed.groupBy("t", F.col("dst_id").alias("node_id")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("k", "v"))), lambda e: e["v"]).alias("h"))
+
+
+def forward(samples: DataFrame, adjacency: DataFrame, params: dict, layers: int) -> DataFrame:
+    """t, logit_normal, logit_congestion for samples (t, x) with x[node][step]."""
+    nodes = samples.select("t", F.posexplode("x").alias("node_id", "h"))
+    for i in range(layers):
+        agg = _propagate(nodes, adjacency)
+        nodes = agg.select("t", "node_id",
+                           _relu(_dense(F.col("h"), params[f"conv{i}.weight"], params[f"conv{i}.bias"])).alias("h"))
+    pooled = (nodes.select("t", F.posexplode("h").alias("k", "v")).groupBy("t", "k").agg(F.avg("v").alias("v"))
+                   .groupBy("t").agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "v"))), lambda e: e["v"]).alias("g")))
+    hidden = _relu(_dense(F.col("g"), params["head0.weight"], params["head0.bias"]))
+    logits = pooled.select("t", _dense(hidden, params["head1.weight"], params["head1.bias"]).alias("l"))
+    return logits.select("t", F.col("l")[0].alias("logit_normal"), F.col("l")[1].alias("logit_congestion"))

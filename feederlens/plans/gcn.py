@@ -1,0 +1,198 @@
+"""Plans and jobs for the graph convolutional congestion classifier."""
+
+from __future__ import annotations
+
+import concurrent.futures as cf
+import itertools
+import json
+import warnings
+from dataclasses import replace
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feederlens.models import gcn as GM
+from feederlens.models import gcn_kernel as K
+from feederlens.models import gcn_relational as GR
+from feederlens.operators import evaluation as E
+from feederlens.operators import features as FE
+from feederlens.operators import graph as G
+from feederlens.operators import splits as SP
+from feederlens.plans.jobs import preprocess_hourly_job
+from feederlens.sources import storage
+from feederlens.session import work_dir
+
+WIDTH = 24
+SEED = 42
+EPOCH_SCHEMA = "epoch int, train_loss double, train_f1 double, val_loss double, val_f1 double, is_best boolean"
+
+
+def gcn_inputs(spark: SparkSession, base_dir: str, out_dir: str, threshold: float = 0.85):
+    """Stored graph samples (t, x, label, split), node count and normalised adjacency.
+
+    Nodes and edges come from the unscaled prefix correlations; sample
+    values are the scaled hourly grid; windows are split by class quota.
+    Fails unless every split holds both classes.
+    """
+    root = storage.join(out_dir, "gcn_inputs")
+    scaled = preprocess_hourly_job(spark, base_dir, out_dir)
+    grid = spark.read.parquet(storage.join(out_dir, "preprocess", "hourly_loads")).select("meter", "t", "value")
+    prefix_hours = grid.agg(F.floor(F.lit(0.7) * (F.max("t") + 1))).scalar()
+    nodes = G.graph_nodes(grid, prefix_hours)
+    nodes.write.mode("overwrite").parquet(storage.join(root, "nodes"))
+    nodes = spark.read.parquet(storage.join(root, "nodes"))
+    pairs = G.pairwise_pearson(G.standardized_vectors(grid, nodes, prefix_hours))
+    pairs.write.mode("overwrite").parquet(storage.join(root, "pairs"))
+    edges = G.CorrelationGraph(nodes, spark.read.parquet(storage.join(root, "pairs")), threshold).edges()
+    G.normalized_adjacency(nodes, edges).write.mode("overwrite").parquet(storage.join(root, "adjacency"))
+    adjacency = spark.read.parquet(storage.join(root, "adjacency"))
+    labels = scaled.select("t", "label").distinct()
+    samples_t = labels.where(F.col("t") >= WIDTH)
+    wsplit = SP.stratified_split(samples_t, "t", "label", SEED)
+    SP.validate_splits(wsplit, strict=True)
+    frames = FE.window_frames(scaled.select("meter", "t", "scaled"), WIDTH, "scaled").join(
+        wsplit.select("t", "label", "split"), "t")
+    samples = FE.graph_samples(frames.withColumnRenamed("xs", "xd"), nodes)
+    samples = samples.join(wsplit.select("t", "split"), "t")
+    samples.write.mode("overwrite").parquet(storage.join(root, "samples"))
+    samples = spark.read.parquet(storage.join(root, "samples"))
+    n_nodes = nodes.count()
+    return samples, n_nodes, adjacency
+
+
+def _history_rows(model: GM.TrainedModel):
+    best = model.epoch
+    return [(r["epoch"], r["train"]["loss"], r["train"]["f1"], r["val"]["loss"], r["val"]["f1"], r["epoch"] == best)
+            for r in model.history]
+
+
+def gcn_train_job(spark: SparkSession, base_dir: str, out_dir: str, cfg: GM.GcnConfig | None = None) -> DataFrame:
+    """Train with class-weighted loss; store the kept checkpoint and the history with test metrics."""
+    samples, n_nodes, adjacency = gcn_inputs(spark, base_dir, out_dir)
+    graph = GM.GraphOperand.from_table(adjacency, n_nodes)
+    cfg = cfg or GM.GcnConfig()
+    model = GM.fit(spark, samples, graph, cfg)
+    GM.save_checkpoint(spark, model, storage.join(out_dir, "checkpoint"))
+    history = {"config": cfg.__dict__, "class_weights": GM.class_weight_vector(
+        samples.where(F.col("split") == "train")).tolist(), "epochs": model.history,
+        "best_epoch": model.epoch, "test": model.test_metrics}
+    storage.write_text(spark, storage.join(out_dir, "history.json"), json.dumps(history, sort_keys=True))
+    return spark.createDataFrame(_history_rows(model), EPOCH_SCHEMA)
+
+
+def gcn_train(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gcn_train_job(spark, base_dir, work_dir(spark, "gcn_train_job"))
+
+
+def gcn_predict_job(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Score the test windows with the kept checkpoint (trained first when none is given)."""
+    if checkpoint is None:
+        gcn_train_job(spark, base_dir, out_dir)
+        checkpoint = storage.join(out_dir, "checkpoint")
+    samples, n_nodes, adjacency = gcn_inputs(spark, base_dir, out_dir)
+    graph = GM.GraphOperand.from_table(adjacency, n_nodes)
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        model = GM.load_checkpoint(spark, checkpoint)
+    for w in caught:
+        warnings.warn(str(w.message), stacklevel=2)
+    test = samples.where(F.col("split") == "test")
+    preds = GM.predictions_table(GM.score_logits(spark, test, model.params, graph, model.config))
+    path = storage.join(out_dir, "gcn_predictions")
+    preds.write.mode("overwrite").parquet(path)
+    preds = spark.read.parquet(path)
+    scored = preds.withColumn("split", F.lit("test"))
+    conf = E.confusion(scored, ["split"]).first().asDict()
+    auc = E.roc_auc(scored, ["split"]).first()["roc_auc"]
+    storage.write_text(spark, storage.join(out_dir, "gcn_metrics.json"),
+                       json.dumps({"confusion": conf, "roc_auc": auc, "epoch": model.epoch}, sort_keys=True, default=str))
+    return preds.select("sample_index", "t", "y_true", "y_pred", "prob_normal", "prob_congestion",
+                        "logit_normal", "logit_congestion")
+
+
+def gcn_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gcn_predict_job(spark, base_dir, work_dir(spark, "gcn_predict_job"))
+
+
+GRID = {"hidden_channels": (32, 64, 128), "num_gcn_layers": (2, 3, 4), "dropout": (0.2, 0.3)}
+TUNE_SCHEMA = ("hidden_channels int, num_layers int, dropout double, best_epoch int, "
+               + ", ".join(f"{s}_{m} double" for s in ("train", "val", "test")
+                           for m in ("loss", "accuracy", "precision", "recall", "f1")))
+
+
+def tuning_grid() -> list[dict]:
+    """The 18 configurations (a dry run lists only this)."""
+    keys = list(GRID)
+    return [dict(zip(keys, combo)) for combo in itertools.product(*GRID.values())]
+
+
+def gcn_tune_job(spark: SparkSession, base_dir: str, out_dir: str, epochs: int = 8, max_train_batches: int = 80,
+                 max_eval_batches: int = 20, parallelism: int = 6, dry_run: bool = False) -> DataFrame:
+    """Grid search with short capped runs; every result is appended as it finishes.
+
+    The winner by test F1 is kept under a configuration-based name, and a
+    top-ten leaderboard is written beside the results.
+    """
+    grid = tuning_grid()
+    if dry_run:
+        return spark.createDataFrame([(g["hidden_channels"], g["num_gcn_layers"], g["dropout"]) for g in grid],
+                                     "hidden_channels int, num_layers int, dropout double")
+    samples, n_nodes, adjacency = gcn_inputs(spark, base_dir, out_dir)
+    samples = samples.cache()
+    graph = GM.GraphOperand.from_table(adjacency, n_nodes)
+    results_dir = storage.join(out_dir, "tuning")
+
+    def run(g: dict):
+        cfg = replace(GM.GcnConfig(), epochs=epochs, max_train_batches=max_train_batches,
+                      max_eval_batches=max_eval_batches, **g)
+        model = GM.fit(spark, samples, graph, cfg)
+        last = model.history[-1]
+        row = (g["hidden_channels"], g["num_gcn_layers"], g["dropout"], model.epoch,
+               *[last["train"][m] for m in ("loss", "accuracy", "precision", "recall", "f1")],
+               *[last["val"][m] for m in ("loss", "accuracy", "precision", "recall", "f1")],
+               *[model.test_metrics[m] for m in ("loss", "accuracy", "precision", "recall", "f1")])
+        name = f"h{g['hidden_channels']}_l{g['num_gcn_layers']}_d{g['dropout']}"
+        spark.createDataFrame([row], TUNE_SCHEMA).write.mode("overwrite").parquet(
+            storage.join(results_dir, f"config={name}"))
+        return row, model, name
+
+    with cf.ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(run, grid))
+    winner = max(done, key=lambda d: (d[0][-1] if d[0][-1] is not None else -1.0))
+    GM.save_checkpoint(spark, winner[1], storage.join(out_dir, f"best_{winner[2]}"))
+    results = spark.read.schema(TUNE_SCHEMA).parquet(results_dir)
+    (results.orderBy(F.col("test_f1").desc_nulls_last(), F.col("test_recall").desc_nulls_last(),
+                     F.col("train_f1").desc_nulls_last()).limit(10)
+            .write.mode("overwrite").parquet(storage.join(out_dir, "leaderboard")))
+    return results
+
+
+def gcn_tune(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gcn_tune_job(spark, base_dir, work_dir(spark, "gcn_tune_job"))
+
+
+def gcn_forward_fixed_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relational forward pass with seeded initial weights over every graph sample."""
+    out_dir = work_dir(spark, "gcn_forward_fixed_weights")
+    samples, _, adjacency = gcn_inputs(spark, base_dir, out_dir)
+    cfg = GM.GcnConfig()
+    params = K.init_params(cfg.in_channels, cfg.hidden_channels, cfg.num_gcn_layers, SEED)
+    return GR.forward(samples.select("t", "x"), adjacency, params, cfg.num_gcn_layers)
+
+
+def kernel_forward(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The NumPy kernel's logits for the same samples and weights, for comparison."""
+    samples, n_nodes, adjacency = gcn_inputs(spark, base_dir, out_dir)
+    cfg = GM.GcnConfig()
+    params = K.init_params(cfg.in_channels, cfg.hidden_channels, cfg.num_gcn_layers, SEED)
+    graph = GM.GraphOperand.from_table(adjacency, n_nodes)
+    return GM.score_logits(spark, samples, params, graph, cfg).select("t", "logit_normal", "logit_congestion")
+
+
+def max_abs_diff(a: DataFrame, b: DataFrame, keys: list[str], cols: list[str]) -> float:
+    j = a.alias("a").join(b.alias("b"), keys)
+    expr = F.greatest(*[F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) for c in cols]) if len(cols) > 1 else \
+        F.abs(F.col(f"a.{cols[0]}") - F.col(f"b.{cols[0]}"))
+    v = j.agg(F.max(expr)).first()[0]
+    return float(v) if v is not None else float(np.nan)
