@@ -168,3 +168,20 @@ long AS (
 SELECT metric, avg(v) FILTER (WHERE model = 'gbt') AS gbt, avg(v) FILTER (WHERE model = 'gcn') AS gcn,
        avg(v) FILTER (WHERE model = 'gcn') - avg(v) FILTER (WHERE model = 'gbt') AS diff
 FROM long GROUP BY metric"""
+
+PREDICTION_REPORT_SQL = RUNS_CTE + """
+, m AS (
+  SELECT run_id, split, tn + fp + fn + tp AS n, tn, fp, fn, tp,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall
+  FROM conf),
+pos AS (SELECT run_id, split, prob_congestion AS s FROM runs WHERE y_true = 1 AND prob_congestion IS NOT NULL),
+neg AS (SELECT run_id, split, prob_congestion AS s FROM runs WHERE y_true <> 1 AND prob_congestion IS NOT NULL),
+wins AS (
+  SELECT p.run_id, p.split,
+         sum(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0.0 END) / count(*) AS auc
+  FROM pos p JOIN neg n USING (run_id, split) GROUP BY ALL)
+SELECT m.run_id, m.split, n, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS accuracy, precision, recall,
+       CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
+       wins.auc AS roc_auc
+FROM m LEFT JOIN wins USING (run_id, split)"""

@@ -68,3 +68,18 @@ mc AS (SELECT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS meter_c
 SELECT meter_code, 'unregistered' AS side, n_rows FROM rc WHERE meter_code NOT IN (SELECT meter_code FROM mc)
 UNION ALL
 SELECT meter_code, 'silent', 0 FROM mc WHERE NOT any_legacy AND meter_code NOT IN (SELECT meter_code FROM rc)"""
+
+STREAM_HOURLY_LOAD_SQL = r"""
+WITH norm AS (
+  SELECT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS meter, reading_ts,
+         CASE WHEN isnan(kw) THEN NULL ELSE kw END AS kw, quality, received_at
+  FROM meter_readings
+  WHERE received_at < date_trunc('hour', reading_ts) + INTERVAL 3 HOUR),
+clean AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter, reading_ts
+      ORDER BY received_at DESC, (quality = 'A') DESC, kw DESC NULLS LAST) AS rn FROM norm)
+  WHERE rn = 1),
+per_meter AS (
+  SELECT date_trunc('hour', reading_ts) AS hour_ts, meter, avg(coalesce(kw, 0.0)) AS value FROM clean GROUP BY 1, 2)
+SELECT hour_ts, sum(value) AS load_total, count(*) AS n_meters FROM per_meter GROUP BY hour_ts"""

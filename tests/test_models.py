@@ -1,0 +1,83 @@
+"""Model checks: gradients, kernel against the relational form, learning on planted data.
+All inputs here are made up for the tests."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from feederlens.models import gcn as GM
+from feederlens.models import gcn_kernel as K
+from feederlens.models import gcn_relational as GR
+
+
+def _graph():
+    src = np.array([0, 1, 1, 2, 0, 1, 2, 3])
+    dst = np.array([1, 0, 2, 1, 0, 1, 2, 3])
+    deg = np.array([1, 2, 1, 0]) + 1
+    w = 1.0 / np.sqrt(deg[src] * deg[dst])
+    return src, dst, w
+
+
+def test_gradients_match_finite_differences():
+    src, dst, w = _graph()
+    prop = K.Propagator(4, src, dst, w)
+    params = K.init_params(3, 5, 2, seed=1)
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(6, 4, 3))
+    y = np.array([0, 1, 0, 1, 1, 0])
+    cw = np.array([1.0, 2.0])
+    keys = np.arange(6)
+    grads, wsum, lsum, _ = K.gradients(params, x, y, prop, 2, 0.0, cw, keys, 0, 0)
+    eps = 1e-6
+    for name in params:
+        flat = params[name].reshape(-1)
+        for i in range(min(flat.size, 4)):
+            old = flat[i]
+            flat[i] = old + eps
+            _, up, _ = K.weighted_nll(K.forward(params, x, prop, 2), y, cw)
+            flat[i] = old - eps
+            _, down, _ = K.weighted_nll(K.forward(params, x, prop, 2), y, cw)
+            flat[i] = old
+            numeric = (up.sum() - down.sum()) / (2 * eps)
+            assert grads[name].reshape(-1)[i] == pytest.approx(numeric, rel=1e-4, abs=1e-7), name
+
+
+def test_kernel_matches_relational_forward(spark):
+    src, dst, w = _graph()
+    adjacency = spark.createDataFrame([(int(a), int(b), float(c)) for a, b, c in zip(src, dst, w)],
+                                      "src_id int, dst_id int, weight double")
+    rng = np.random.default_rng(5)
+    xs = rng.normal(size=(3, 4, 6))
+    samples = spark.createDataFrame([(int(t), xs[t].tolist(), 0) for t in range(3)],
+                                    "t bigint, x array<array<double>>, label tinyint")
+    params = K.init_params(6, 8, 3, seed=2)
+    rel = {r["t"]: (r["logit_normal"], r["logit_congestion"]) for r in GR.forward(samples, adjacency, params, 3).collect()}
+    ker = K.forward(params, xs, K.Propagator(4, src, dst, w), 3)
+    for t in range(3):
+        assert rel[t] == pytest.approx(tuple(ker[t]), abs=1e-9)
+
+
+def test_one_layer_network_is_refused():
+    with pytest.raises(ValueError):
+        GM.GcnConfig(num_gcn_layers=1)
+
+
+def test_training_loss_falls_on_planted_data(spark):
+    rng = np.random.default_rng(11)
+    src, dst, w = _graph()
+    graph = GM.GraphOperand(4, src, dst, w)
+    rows = []
+    for t in range(192):
+        label = int(t % 4 == 0)
+        base = rng.normal(scale=0.3, size=(4, 6)) + (1.5 if label else 0.0)
+        split = "train" if t < 128 else ("val" if t < 160 else "test")
+        rows.append((t, base.tolist(), label, split))
+    samples = spark.createDataFrame(rows, "t bigint, x array<array<double>>, label tinyint, split string")
+    cfg = replace(GM.GcnConfig(), in_channels=6, hidden_channels=8, num_gcn_layers=2, dropout=0.0,
+                  lr=0.02, epochs=6, batch_size=32)
+    model = GM.fit(spark, samples, graph, cfg)
+    losses = [h["train"]["loss"] for h in model.history]
+    assert losses[-1] < losses[0]
+    assert model.test_metrics["f1"] > 0.5
