@@ -13,9 +13,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped from both ends of meter codes: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+CODE_WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def normalize_code(c: Column | str) -> Column:
     """Meter code with leading and trailing white space removed, upper-cased."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(_col(c), F.lit(CODE_WHITESPACE)))
 
 
 def nan_to_null(c: Column | str) -> Column:

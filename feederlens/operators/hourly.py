@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlens.functions import hour_index, hour_start
+from feederlens.session import checkpoint_root
 
 
 def resample_mean(clean: DataFrame) -> DataFrame:
@@ -102,6 +103,17 @@ class HourlyData:
                           F.coalesce("load_total", F.lit(0.0)).alias("load_total"))
 
 
-def hourly_data(clean: DataFrame, ratio: float = 0.7) -> HourlyData:
-    """Hourly cells of clean readings, with the prefix ratio used for fitting."""
-    return HourlyData(resample_mean(clean), ratio)
+def hourly_data(clean: DataFrame, ratio: float = 0.7, materialize: bool = True) -> HourlyData:
+    """Hourly cells of clean readings, with the prefix ratio used for fitting.
+
+    The cells are checkpointed (reliably, in the session's checkpoint folder)
+    so that the hour bounds, totals, thresholds and grid built on them read
+    one stored table instead of re-running the cleaning and resampling for
+    every scalar subquery. The checkpoint also cuts lineage back to the raw
+    readings, so a lost executor does not force a re-read of the raw feed.
+    """
+    means = resample_mean(clean)
+    if materialize:
+        checkpoint_root(clean.sparkSession)
+        means = means.checkpoint(eager=True)
+    return HourlyData(means, ratio)
