@@ -129,3 +129,26 @@ def graph_samples(window_rows: DataFrame, nodes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("node_id", "xd"))).alias("nodes"),
         F.first("label").alias("label"))
     return per_t.select("t", F.transform("nodes", lambda n: n["xd"]).alias("x"), "label")
+
+
+def select_series(df: DataFrame, prefix: str | None = None, exclude: tuple[str, ...] = (),
+                  key: str = "meter") -> DataFrame:
+    """Rows of the series whose name starts with ``prefix`` and is not in ``exclude``."""
+    out = df
+    if prefix is not None:
+        out = out.where(F.col(key).startswith(prefix))
+    if exclude:
+        out = out.where(~F.col(key).isin(list(exclude)))
+    return out
+
+
+def align_features_labels(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Features joined to labels on t, and the feature rows dropped for lack of a label.
+
+    Uses the features' own label column when present, else the label table.
+    """
+    if "label" in features.columns:
+        return features, features.limit(0)
+    kept = features.join(labels.select("t", "label"), "t", "inner")
+    dropped = features.join(labels.select("t"), "t", "left_anti")
+    return kept, dropped

@@ -17,6 +17,7 @@ blocks of ``block_size`` series, each as long as the prefix.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,13 +80,29 @@ def _block_products(dtype):
     return compute
 
 
-def pairwise_pearson(vectors: DataFrame, block_size: int = 128, exact: bool = True) -> DataFrame:
+MAX_BLOCK = 256
+
+
+def choose_block_size(n_nodes: int, parallelism: int) -> int:
+    """Nodes per block so that the nb(nb+1)/2 block pairs give about two tasks per core.
+
+    Capped at MAX_BLOCK so that a task holds at most two blocks of 256 series.
+    """
+    n_blocks = max(1, math.ceil(2 * math.sqrt(max(1, parallelism))))
+    return int(min(MAX_BLOCK, max(16, math.ceil(n_nodes / n_blocks))))
+
+
+def pairwise_pearson(vectors: DataFrame, block_size: int | None = None, exact: bool = True) -> DataFrame:
     """src_id < dst_id, r (float) for every pair of nodes.
 
     ``exact`` multiplies in double precision; otherwise in single precision,
     which halves the memory and the arithmetic of each block product and
-    keeps r within about 1e-6.
+    keeps r within about 1e-6. Without ``block_size`` it is chosen from the
+    node count and the cluster's default parallelism.
     """
+    if block_size is None:
+        n_nodes = vectors.agg(F.max("node_id") + 1).first()[0] or 0
+        block_size = choose_block_size(int(n_nodes), vectors.sparkSession.sparkContext.defaultParallelism)
     vec = vectors.withColumn("block", (F.col("node_id") / F.lit(int(block_size))).cast("int"))
     blocks = vec.select("block").distinct()
     n_blocks = vec.agg(F.max("block") + 1).scalar()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feederlens.functions.quantiles import exact_quantiles
 from feederlens.operators.hourly import HourlyData
 
 
@@ -68,7 +69,10 @@ def peak_quantile_labels(hourly: HourlyData, q: float = 0.95) -> DataFrame:
         F.when(F.col("cells").isNull(), F.lit(0.0))
          .when(F.col("cells") < hourly.prefix_hours, F.greatest(F.col("peak"), F.lit(0.0)))
          .otherwise(F.col("peak")).alias("peak"))
-    thr = peaks.agg(F.percentile("peak", F.lit(float(q)))).scalar()
+    # One value per meter: the exact quantile is found in two distributed
+    # passes instead of one aggregate buffer holding every meter's peak.
+    value = exact_quantiles(peaks, "peak", [q])[0]
+    thr = F.lit(value).cast("double")
     grid = hourly.grid()
     return grid.select("meter", "t", "value", thr.alias("threshold"),
                        label_above(F.col("value"), thr).alias("label"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,26 +68,42 @@ def unify_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return unify_readings_job(spark, base_dir, work_dir(spark, "unify_readings"))
 
 
-def upsert_readings(store_path: str, incoming: DataFrame, spark: SparkSession) -> str:
+STORE_SCHEMA = "meter string, reading_ts timestamp_ntz, kw double, quality string, received_at timestamp_ntz, " \
+    "reading_day date"
+
+
+def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored clean table (partitioned by reading day)."""
+    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*CLEAN_COLUMNS)
+
+
+def upsert_readings(store_path: str, incoming: DataFrame, spark: SparkSession) -> None:
     """Merge normalised incoming rows into the stored clean table by (meter, reading_ts).
 
-    Parquet has no in-place merge, so each merge writes a new version folder
-    beside the old one: the keys the incoming rows touch are re-decided from
-    the stored and incoming versions, the untouched keys are copied. The
-    winner rule is the cleaning rule, so the merge is idempotent and the
-    result equals one clean load of all rows. Returns the new version's path.
+    The store is partitioned by reading day. Only the days the incoming rows
+    touch are read (partition pruning), re-decided with the cleaning rule
+    against the incoming versions in a staging folder created by this call,
+    and written back with a dynamic partition overwrite; other days are not
+    rewritten. The winner rule is the cleaning rule, so a repeated merge
+    leaves the table unchanged and the result equals one clean load.
     """
-    versions = [d for d in storage.list_names(spark, store_path) if d.startswith("v")]
-    current = storage.join(store_path, versions[-1]) if versions else None
-    nxt = storage.join(store_path, f"v{len(versions):06d}")
-    incoming_best = latest_versions(incoming)
-    if current is None:
-        merged = incoming_best
-    else:
-        stored = spark.read.schema(CLEAN_READINGS).parquet(current)
-        merged = latest_versions(stored.unionByName(incoming_best.select(*CLEAN_COLUMNS)))
-    merged.select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(nxt)
-    return nxt
+    inc = latest_versions(incoming).withColumn("reading_day", F.to_date("reading_ts"))
+    exists = bool(storage.list_names(spark, store_path))
+    if not exists:
+        inc.write.mode("overwrite").partitionBy("reading_day").parquet(store_path)
+        return
+    days = [r["reading_day"] for r in inc.select("reading_day").distinct().collect()]
+    if not days:
+        return
+    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("reading_day").isin(days))
+    merged = latest_versions(stored.select(*CLEAN_COLUMNS).unionByName(inc.select(*CLEAN_COLUMNS)))
+    staging = storage.join(store_path + "_staging", uuid.uuid4().hex)
+    (merged.withColumn("reading_day", F.to_date("reading_ts"))
+           .write.mode("overwrite").partitionBy("reading_day").parquet(staging))
+    (spark.read.schema(STORE_SCHEMA).parquet(staging)
+          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("reading_day").parquet(store_path))
+    storage.delete_own(spark, staging)
 
 
 def upsert_late_readings_job(spark: SparkSession, base_dir: str, out_dir: str,
@@ -95,8 +113,8 @@ def upsert_late_readings_job(spark: SparkSession, base_dir: str, out_dir: str,
     cut = F.lit(cutoff).cast("timestamp_ntz")
     store = storage.join(out_dir, "store")
     upsert_readings(store, norm.where(F.col("received_at") < cut), spark)
-    final = upsert_readings(store, norm.where(F.col("received_at") >= cut), spark)
-    return spark.read.schema(CLEAN_READINGS).parquet(final).select(*CLEAN_COLUMNS)
+    upsert_readings(store, norm.where(F.col("received_at") >= cut), spark)
+    return read_store(spark, store)
 
 
 def upsert_late_readings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -101,11 +101,13 @@ def write_hourly_tables_job(spark: SparkSession, base_dir: str, out_dir: str) ->
     wide = (h.grid().groupBy("hour_ts").pivot("meter", meters).agg(F.first("value"))
               .join(labels.select("hour_ts", F.col("load_total").alias("load_total_kw")), "hour_ts")
               .withColumnRenamed("hour_ts", "datetime"))
+    # A global sort range-partitions the hours, so each task writes one part
+    # file of consecutive hours and the parts concatenate in time order.
     loads = storage.join(out_dir, "hourly_loads_csv")
-    (wide.orderBy("datetime").coalesce(1).write.mode("overwrite")
+    (wide.orderBy("datetime").write.mode("overwrite")
          .option("header", True).option("compression", "gzip").csv(loads))
     (labels.select(F.col("hour_ts").alias("datetime"), F.col("load_total").alias("load_total_kw"), "label")
-           .orderBy("datetime").coalesce(1).write.mode("overwrite")
+           .orderBy("datetime").write.mode("overwrite")
            .option("header", True).option("compression", "gzip").csv(storage.join(out_dir, "hourly_labels_csv")))
     schema = "datetime timestamp_ntz, " + ", ".join(f"`{m}` double" for m in meters) + ", load_total_kw double"
     return spark.read.schema(schema).option("header", True).csv(loads)

@@ -10,6 +10,8 @@ from feederlens.operators import labels as L
 from feederlens.operators import splits as SP
 from feederlens.operators.graph import graph_nodes
 from feederlens.plans.common import hourly
+from feederlens.session import work_dir
+from feederlens.sources import storage
 from feederlens.sources.tables import read_table
 
 SEED = 42
@@ -94,9 +96,23 @@ def sliding_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return FE.sliding_windows(h.grid(), lab, WIDTH)
 
 
+def export_flat_windows_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Flat window lines, also written as headerless text per window split.
+
+    Each split's folder holds part files of consecutive target hours (the
+    lines are globally sorted by t), so no single task writes a split.
+    """
+    h, lab = _labels(spark, base_dir)
+    lines = FE.flat_window_lines(h.grid(), WIDTH)
+    wsplit = SP.stratified_split(_window_samples(lab), "t", "label", SEED).select("t", "split")
+    path = storage.join(out_dir, "flat_windows")
+    (lines.join(wsplit, "t").orderBy("t").select("split", "line")
+          .write.mode("overwrite").partitionBy("split").text(path))
+    return lines
+
+
 def export_flat_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    h = hourly(spark, base_dir)
-    return FE.flat_window_lines(h.grid(), WIDTH)
+    return export_flat_windows_job(spark, base_dir, work_dir(spark, "export_flat_windows"))
 
 
 def graph_samples(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -74,3 +74,29 @@ def unify(feed_clean: DataFrame, legacy: DataFrame) -> DataFrame:
         .unionByName(legacy.select("meter", "reading_ts", "kw", F.lit(0).alias("prio"), F.lit("legacy").alias("source")))
     best = both.groupBy("meter", "reading_ts").agg(F.max(F.struct("prio", "kw", "source")).alias("b"))
     return best.select("meter", "reading_ts", F.col("b.kw").alias("kw"), F.col("b.source").alias("source"))
+
+
+def read_load_csv(spark, path: str, series_prefix: str | None = None) -> DataFrame:
+    """Read wide load files (``;`` separator, decimal comma) into long readings.
+
+    The first column is the time, whatever its name; every other column is a
+    series (or only those starting with ``series_prefix``). Cells are read as
+    text and converted explicitly: a decimal-comma number becomes a double,
+    an empty cell is null, and any other text raises an error naming a bad
+    cell, because a silent null would later be filled as zero.
+    Columns: ts, series_id, value.
+    """
+    wide = spark.read.option("header", True).option("sep", ";").option("inferSchema", False).csv(path)
+    time_col, *series = wide.columns
+    if series_prefix is not None:
+        series = [c for c in series if c.startswith(series_prefix)]
+    long = wide.unpivot([time_col], series, "series_id", "raw")
+    parsed = long.select(
+        F.to_timestamp_ntz(F.col(f"`{time_col}`"), F.lit(TIME_FORMAT)).alias("ts"), "series_id", "raw",
+        F.when(F.col("raw").isNull() | (F.col("raw") == ""), F.lit(None).cast("double"))
+         .when(F.col("raw").rlike(NUMBER_CELL), F.regexp_replace("raw", ",", ".").cast("double"))
+         .alias("value"))
+    bad = parsed.where(F.col("raw").isNotNull() & (F.col("raw") != "") & F.col("value").isNull()).limit(1).collect()
+    if bad:
+        raise ValueError(f"cell {bad[0]['raw']!r} of series {bad[0]['series_id']} is not a number")
+    return parsed.select("ts", "series_id", "value")

@@ -57,3 +57,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself (staging output); never call it on input paths."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

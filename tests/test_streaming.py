@@ -70,3 +70,23 @@ def test_hourly_stream_matches_batch(spark):
     closed = os.path.join(base, "target", "closed_hours")
     emitted = spark.read.parquet(closed).groupBy("hour_ts").count()
     assert emitted.where("count > 1").count() == 0
+
+
+def test_merge_is_idempotent_and_equals_clean_load(spark):
+    from feederlens.plans.ingest import read_store, upsert_readings
+    from feederlens.sources.readings import normalized_readings
+
+    rows = _rows()
+    raw = spark.createDataFrame(rows, METER_READINGS)
+    norm = normalized_readings(raw)
+    store = os.path.join(tempfile.mkdtemp(prefix="merge-test-"), "store")
+    cut = F.lit(T0 + dt.timedelta(hours=5)).cast("timestamp_ntz")
+    upsert_readings(store, norm.where(F.col("received_at") < cut), spark)
+    later = norm.where(F.col("received_at") >= cut)
+    upsert_readings(store, later, spark)
+    first = read_store(spark, store).collect()
+    upsert_readings(store, later, spark)
+    again = read_store(spark, store)
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again.collect()))
+    ref = clean_readings(raw)
+    assert again.count() == ref.count() and again.exceptAll(ref).count() == 0

@@ -156,3 +156,24 @@ def test_exact_quantiles_match_numpy(spark):
     qs = [0.25, 0.5, 0.75, 0.85, 0.9]
     got = exact_quantiles(df, "r", qs, bins=64)
     assert got == pytest.approx(list(np.percentile(vals, [q * 100 for q in qs])), abs=1e-12)
+
+
+def test_read_load_csv_decimal_comma(spark, tmp_path):
+    # A made-up two-meter file in the wide export layout.
+    f = tmp_path / "loads.txt"
+    f.write_text('"";"MT_001";"MT_002"\n"2011-01-01 00:15:00";2,5;\n"2011-01-01 00:30:00";0;-1,25\n')
+    got = sorted((r["series_id"], r["ts"].minute, r["value"]) for r in LG.read_load_csv(spark, str(f)).collect())
+    assert got == [("MT_001", 15, 2.5), ("MT_001", 30, 0.0), ("MT_002", 15, None), ("MT_002", 30, -1.25)]
+    bad = tmp_path / "bad.txt"
+    bad.write_text('"";"MT_001"\n"2011-01-01 00:15:00";1.234,5\n')
+    with pytest.raises(ValueError):
+        LG.read_load_csv(spark, str(bad))
+
+
+def test_select_and_align(spark):
+    df = spark.createDataFrame([("MT_1", 0), ("XX_2", 0), ("MT_3", 1)], "meter string, t long")
+    assert sorted(r["meter"] for r in FE.select_series(df, "MT_", ("MT_3",)).collect()) == ["MT_1"]
+    feats = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 3.0)], "t long, f double")
+    labels = spark.createDataFrame([(0, 1), (2, 0)], "t long, label int")
+    kept, dropped = FE.align_features_labels(feats, labels)
+    assert kept.count() == 2 and [r["t"] for r in dropped.collect()] == [1]
