@@ -1,9 +1,9 @@
 """The graph classifier's forward pass written as relational Spark operations.
 
 Propagation is a join of node features to the normalised adjacency on the
-source node and a grouped sum per (sample, destination, channel); dense
+source node and a grouped element-wise sum per (sample, destination); dense
 layers are higher-order array functions with the weights as literals; mean
-pooling is a grouped average per (sample, channel). It scales in the number
+pooling is a grouped element-wise average per sample. It scales in the number
 of nodes and edges and serves to check the NumPy kernel.
 """
 
@@ -32,24 +32,32 @@ def _relu(h: Column) -> Column:
     return F.transform(h, lambda v: F.greatest(v, F.lit(0.0)))
 
 
-def _propagate(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """(t, node_id, h) -> (t, node_id, A_hat h) by join and grouped sum per channel."""
-    cells = nodes.select("t", F.col("node_id").alias("src_id"), F.posexplode("h").alias("k", "v"))
-    msg = cells.join(adjacency, "src_id").select("t", "dst_id", "k", (F.col("weight") * F.col("v")).alias("m"))
-    summed = msg.groupBy("t", "dst_id", "k").agg(F.sum("m").alias("v"))
-    return summed.groupBy("t", F.col("dst_id").alias("node_id")).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("k", "v"))), lambda e: e["v"]).alias("h"))
+def _sum_arrays(col: Column, width: int) -> Column:
+    """Element-wise sum of the arrays collected in ``col``."""
+    zeros = F.array_repeat(F.lit(0.0), int(width))
+    return F.aggregate(col, zeros, lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b))
+
+
+def _propagate(nodes: DataFrame, adjacency: DataFrame, width: int) -> DataFrame:
+    """(t, node_id, h) -> (t, node_id, A_hat h): join on the source node, weighted
+    feature arrays summed per (sample, destination). A group holds one array
+    per neighbour (degree plus the self-loop)."""
+    msg = (nodes.withColumnRenamed("node_id", "src_id").join(adjacency, "src_id")
+                .select("t", "dst_id", F.transform("h", lambda v: v * F.col("weight")).alias("m")))
+    return msg.groupBy("t", F.col("dst_id").alias("node_id")).agg(_sum_arrays(F.collect_list("m"), width).alias("h"))
 
 
 def forward(samples: DataFrame, adjacency: DataFrame, params: dict, layers: int) -> DataFrame:
     """t, logit_normal, logit_congestion for samples (t, x) with x[node][step]."""
     nodes = samples.select("t", F.posexplode("x").alias("node_id", "h"))
+    width = params["conv0.weight"].shape[0]
     for i in range(layers):
-        agg = _propagate(nodes, adjacency)
+        agg = _propagate(nodes, adjacency, width)
+        width = params[f"conv{i}.weight"].shape[1]
         nodes = agg.select("t", "node_id",
                            _relu(_dense(F.col("h"), params[f"conv{i}.weight"], params[f"conv{i}.bias"])).alias("h"))
-    pooled = (nodes.select("t", F.posexplode("h").alias("k", "v")).groupBy("t", "k").agg(F.avg("v").alias("v"))
-                   .groupBy("t").agg(F.transform(F.array_sort(F.collect_list(F.struct("k", "v"))), lambda e: e["v"]).alias("g")))
+    pooled = nodes.groupBy("t").agg(_sum_arrays(F.collect_list("h"), width).alias("s"), F.count(F.lit(1)).alias("n"))
+    pooled = pooled.select("t", F.transform("s", lambda v: v / F.col("n")).alias("g"))
     hidden = _relu(_dense(F.col("g"), params["head0.weight"], params["head0.bias"]))
     logits = pooled.select("t", _dense(hidden, params["head1.weight"], params["head1.bias"]).alias("l"))
     return logits.select("t", F.col("l")[0].alias("logit_normal"), F.col("l")[1].alias("logit_congestion"))
