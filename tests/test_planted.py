@@ -41,8 +41,8 @@ def _planted_rows():
     rows = []
     for name, values in series.items():
         for k in range(steps):
-            if name == "MT_A1" and 500 <= k < 504:
-                continue  # one missing hour
+            if name == "MT_A1" and 499 <= k < 503:
+                continue  # hour 125 (its :00, :15, :30 and :45 readings) is missing
             kw = None if (name == "MT_B2" and k % 997 == 0) else round(float(values[k]), 3)
             ts = t0 + dt.timedelta(minutes=15 * (k + 1))
             rows.append((name if k % 50 else f" {name.lower()}\t", ts, kw, "A", ts + dt.timedelta(minutes=7)))
