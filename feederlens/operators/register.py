@@ -31,3 +31,15 @@ def orphan_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     silent = (reg.where(~F.col("any_legacy")).join(read_codes, "meter_code", "left_anti")
                  .select("meter_code", F.lit("silent").alias("side"), F.lit(0).cast("long").alias("n_rows")))
     return unregistered.unionByName(silent)
+
+
+def feeder_hourly_load(grid: DataFrame, register: DataFrame) -> DataFrame:
+    """Per feeder and grid hour: summed meter values and the number of meters.
+
+    Meters are placed on feeders by the registration in force; a meter with no
+    registration or no known feeder falls under a null feeder.
+    """
+    feeders = register.select(F.col("meter_code").alias("meter"), "feeder_code")
+    placed = grid.join(feeders, "meter", "left")
+    return placed.groupBy("feeder_code", "t", "hour_ts").agg(
+        F.sum("value").alias("load_total"), F.count(F.lit(1)).alias("n_meters"))

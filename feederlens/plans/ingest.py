@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlens.operators import register as RG
+from feederlens.operators.labels import label_above
+from feederlens.plans.common import hourly
 from feederlens.sources import legacy as LG
 from feederlens.sources import storage
 from feederlens.sources.readings import (
@@ -127,3 +129,22 @@ def current_meter_register(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def orphan_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return RG.orphan_readings(read_table(spark, base_dir, "meter_readings"), read_table(spark, base_dir, "meters"))
+
+
+def feeder_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly load of every feeder, from the hourly grid and the current register."""
+    register = RG.current_register(read_table(spark, base_dir, "meters"))
+    return RG.feeder_hourly_load(hourly(spark, base_dir).grid(), register).select(
+        "feeder_code", "t", "hour_ts", "load_total", "n_meters")
+
+
+def feeder_congestion_hours(spark: SparkSession, base_dir: str, q: float = 0.95) -> DataFrame:
+    """Per feeder: its own q-percentile threshold over the first 70 % of hours, and 0/1 labels."""
+    h = hourly(spark, base_dir)
+    register = RG.current_register(read_table(spark, base_dir, "meters"))
+    loads = RG.feeder_hourly_load(h.grid(), register)
+    thr = (loads.where(F.col("t") < h.prefix_hours).groupBy("feeder_code")
+                .agg(F.percentile("load_total", F.lit(float(q))).alias("threshold")))
+    out = loads.join(thr, loads["feeder_code"].eqNullSafe(thr["feeder_code"]), "inner").drop(thr["feeder_code"])
+    return out.select("feeder_code", "t", "hour_ts", "load_total", "threshold",
+                      label_above(F.col("load_total"), F.col("threshold")).alias("label"))

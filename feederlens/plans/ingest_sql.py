@@ -83,3 +83,24 @@ clean AS (
 per_meter AS (
   SELECT date_trunc('hour', reading_ts) AS hour_ts, meter, avg(coalesce(kw, 0.0)) AS value FROM clean GROUP BY 1, 2)
 SELECT hour_ts, sum(value) AS load_total, count(*) AS n_meters FROM per_meter GROUP BY hour_ts"""
+
+FEEDER_CTES = HOURLY_CTES + r"""
+, reg AS (
+  SELECT code AS meter, feeder_code FROM (
+    SELECT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS code, feeder_code,
+           row_number() OVER (PARTITION BY upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g'))
+                              ORDER BY valid_from DESC, meter_id DESC) AS rn
+    FROM meters) WHERE rn = 1),
+floads AS (
+  SELECT r.feeder_code, g.t, g.hour_ts, sum(g.value) AS load_total, count(*) AS n_meters
+  FROM grid g LEFT JOIN reg r USING (meter) GROUP BY 1, 2, 3)
+"""
+
+FEEDER_HOURLY_LOAD_SQL = FEEDER_CTES + "SELECT feeder_code, t, hour_ts, load_total, n_meters FROM floads"
+
+FEEDER_CONGESTION_HOURS_SQL = FEEDER_CTES + """
+, fthr AS (SELECT feeder_code, quantile_cont(load_total, 0.95) AS threshold FROM floads, bounds
+           WHERE t < bounds.prefix GROUP BY feeder_code)
+SELECT f.feeder_code, f.t, f.hour_ts, f.load_total, fthr.threshold,
+       CAST(f.load_total > fthr.threshold AS TINYINT) AS label
+FROM floads f JOIN fthr ON f.feeder_code IS NOT DISTINCT FROM fthr.feeder_code"""

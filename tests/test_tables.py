@@ -49,6 +49,8 @@ INGEST_CASES = [
     (IN.unify_readings, IQ.UNIFY_READINGS_SQL, ["meter", "reading_ts"]),
     (IN.current_meter_register, IQ.CURRENT_METER_REGISTER_SQL, ["meter_code"]),
     (IN.orphan_readings, IQ.ORPHAN_READINGS_SQL, ["meter_code"]),
+    (IN.feeder_hourly_load, IQ.FEEDER_HOURLY_LOAD_SQL, ["feeder_code", "t"]),
+    (IN.feeder_congestion_hours, IQ.FEEDER_CONGESTION_HOURS_SQL, ["feeder_code", "t"]),
 ]
 
 ALL = SPLIT_CASES + GRAPH_CASES + INGEST_CASES
