@@ -7,7 +7,8 @@ columns whose length grows with the data (all node pairs of a graph, say),
 1. count values in 65,536 equal-width bins between the minimum and maximum
    (a partial aggregate whose result has a fixed size);
 2. locate the bins holding the order statistics needed for linear
-   interpolation, and rank only the distinct values inside those bins.
+   interpolation, and rank only the distinct values inside those bins; a
+   bin holding too many values is binned again over its own range.
 
 Only the fixed-size bin counts and the few order statistics reach the driver.
 """
@@ -23,6 +24,53 @@ from pyspark.sql import functions as F
 DEFAULT_BINS = 1 << 16
 
 
+# A target bin with more distinct values than this is binned again.
+REFINE_LIMIT = 200_000
+
+
+def _rank_values(v: DataFrame, lo: float, hi: float, bins: int, wanted: set[int], offset: int,
+                 located: dict[int, float], depth: int = 0) -> None:
+    """Find the values at the 0-based ranks ``wanted`` among values in [lo, hi].
+
+    ``offset`` is the number of values below ``lo``. Bins whose value count
+    exceeds REFINE_LIMIT are binned again within their own range.
+    """
+    if lo == hi:
+        for k in wanted:
+            located[k] = float(lo)
+        return
+    width = (hi - lo) / bins
+    binned = v.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi))).withColumn(
+        "b", F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int"))
+    counts = sorted((int(r["b"]), int(r["c"]), float(r["mn"]), float(r["mx"])) for r in
+                    binned.groupBy("b").agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("mn"),
+                                            F.max("v").alias("mx")).collect())
+    start = offset
+    plain: list[int] = []
+    for b, c, mn, mx in counts:
+        inside = {k for k in wanted if start <= k < start + c}
+        if inside:
+            if c > REFINE_LIMIT and mn < mx and depth < 8:
+                _rank_values(v, mn, mx, bins, inside, start, located, depth + 1)
+            else:
+                plain.append(b)
+        start += c
+    if not plain:
+        return
+    starts, acc = {}, offset
+    for b, c, _, _ in counts:
+        starts[b] = acc
+        acc += c
+    inside = binned.where(F.col("b").isin(plain)).groupBy("b", "v").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    for r in inside.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0))).collect():
+        first = starts[int(r["b"])] + int(r["before"])
+        last = first + int(r["c"])
+        for k in wanted:
+            if first <= k < last:
+                located[k] = float(r["v"])
+
+
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
                     bins: int = DEFAULT_BINS) -> list[float | None]:
     """Quantiles of ``col`` (nulls ignored), linear between order statistics.
@@ -37,38 +85,13 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float],
     n, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
     if n == 0:
         return [None for _ in qs]
-    if lo == hi:
-        return [float(lo) for _ in qs]
-    width = (hi - lo) / bins
-    binned = v.withColumn(
-        "b", F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int"))
-    counts = sorted((int(r["b"]), int(r["c"])) for r in
-                    binned.groupBy("b").agg(F.count(F.lit(1)).alias("c")).collect())
-    starts: dict[int, int] = {}
-    acc = 0
-    for b, c in counts:
-        starts[b] = acc
-        acc += c
-    wanted_ranks: set[int] = set()
+    wanted: set[int] = set()
     for q in qs:
         pos = q * (n - 1)
-        wanted_ranks.add(int(math.floor(pos)))
-        wanted_ranks.add(min(int(math.ceil(pos)), n - 1))
-    order = [b for b, _ in counts]
-    ends = {b: starts[b] + c for b, c in counts}
-    target_bins = sorted({next(b for b in order if starts[b] <= k < ends[b]) for k in wanted_ranks})
-    inside = (binned.where(F.col("b").isin(target_bins))
-                    .groupBy("b", "v").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = inside.withColumn("before", F.coalesce(F.sum("c").over(w), F.lit(0)))
+        wanted.add(int(math.floor(pos)))
+        wanted.add(min(int(math.ceil(pos)), n - 1))
     located: dict[int, float] = {}
-    rows = ranked.collect()
-    for r in rows:
-        first = starts[int(r["b"])] + int(r["before"])
-        last = first + int(r["c"])
-        for k in wanted_ranks:
-            if first <= k < last:
-                located[k] = float(r["v"])
+    _rank_values(v, float(lo), float(hi), bins, wanted, 0, located)
     out: list[float | None] = []
     for q in qs:
         pos = q * (n - 1)

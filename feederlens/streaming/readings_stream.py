@@ -42,10 +42,22 @@ def _upsert_state(rows: DataFrame) -> DataFrame:
                        F.col("_v.received_at").alias("received_at"))
 
 
+# The change log: one folder per micro-batch (epoch=N), partitioned by reading day.
+LOG_SCHEMA = ("meter string, reading_ts timestamp_ntz, kw double, quality string, received_at timestamp_ntz, "
+              "batch long, reading_day date")
+ROOT_LOG_SCHEMA = LOG_SCHEMA + ", epoch int"
+
+
+def _batch_folder(log_dir: str, batch_id: int) -> str:
+    return storage.join(log_dir, f"epoch={int(batch_id):09d}")
+
+
 def _log_writer(log_dir: str):
+    """Write a micro-batch's changed keys to its own folder, partitioned by reading day."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-              .write.mode("overwrite").parquet(storage.join(log_dir, f"batch={int(batch_id):09d}")))
+              .withColumn("reading_day", F.to_date("reading_ts"))
+              .write.mode("overwrite").partitionBy("reading_day").parquet(_batch_folder(log_dir, batch_id)))
     return write
 
 
@@ -65,7 +77,7 @@ def read_upserted(spark: SparkSession, target_dir: str) -> DataFrame:
     log = storage.join(target_dir, "changes")
     if not storage.list_names(spark, log):
         return spark.createDataFrame([], CLEAN_READINGS)
-    changes = spark.read.parquet(log)
+    changes = spark.read.schema(ROOT_LOG_SCHEMA).parquet(log)
     best = changes.groupBy("meter", "reading_ts").agg(
         F.max(F.struct("batch", "kw", "quality", "received_at")).alias("b"))
     return best.select("meter", "reading_ts", F.col("b.kw").alias("kw"), F.col("b.quality").alias("quality"),
@@ -111,8 +123,8 @@ def _hourly_writer(spark: SparkSession, target_dir: str, allowance_hours: int):
         prev_text = storage.read_text(spark, storage.join(clocks, f"{int(batch_id) - 1:09d}"))
         # The latest arrival of the batch always wins its key, so the changed
         # rows carry the arrival clock.
-        batch_max = spark.read.parquet(storage.join(log_dir, f"batch={int(batch_id):09d}")).agg(
-            F.max("received_at")).first()[0]
+        batch_max = (spark.read.schema(LOG_SCHEMA).parquet(_batch_folder(log_dir, batch_id))
+                          .agg(F.max("received_at")).first()[0])
         prev = None if prev_text in (None, "None") else prev_text
         clock = max(x for x in (batch_max, prev and _parse_clock(prev)) if x is not None) if (batch_max or prev) else None
         storage.write_text(spark, storage.join(clocks, f"{int(batch_id):09d}"), str(clock))
@@ -120,10 +132,14 @@ def _hourly_writer(spark: SparkSession, target_dir: str, allowance_hours: int):
             return
         gap = int(allowance_hours) + 1
         hi = F.timestamp_add("HOUR", F.lit(-gap), F.lit(str(clock)).cast("timestamp_ntz"))
-        changes = spark.read.parquet(log_dir).where(F.col("reading_ts") < F.timestamp_add("HOUR", F.lit(1), hi))
+        # Only the hours closing in this batch are read; the day filter prunes
+        # the log's reading-day partitions.
+        upper = F.timestamp_add("HOUR", F.lit(1), hi)
+        changes = spark.read.schema(ROOT_LOG_SCHEMA).parquet(log_dir).where(
+            (F.col("reading_ts") < upper) & (F.col("reading_day") <= F.to_date(upper)))
         if prev is not None:
             lo = F.timestamp_add("HOUR", F.lit(-gap), F.lit(prev).cast("timestamp_ntz"))
-            changes = changes.where(F.col("reading_ts") >= lo)
+            changes = changes.where((F.col("reading_ts") >= lo) & (F.col("reading_day") >= F.to_date(lo)))
         best = changes.groupBy("meter", "reading_ts").agg(
             F.max(F.struct("batch", "kw", "quality", "received_at")).alias("b"))
         clean = best.select("meter", "reading_ts", F.col("b.kw").alias("kw"))

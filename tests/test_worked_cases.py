@@ -177,3 +177,16 @@ def test_select_and_align(spark):
     labels = spark.createDataFrame([(0, 1), (2, 0)], "t long, label int")
     kept, dropped = FE.align_features_labels(feats, labels)
     assert kept.count() == 2 and [r["t"] for r in dropped.collect()] == [1]
+
+
+def test_exact_quantiles_refine_crowded_bins(spark, monkeypatch):
+    from feederlens.functions import quantiles as Q
+
+    monkeypatch.setattr(Q, "REFINE_LIMIT", 50)
+    rng = np.random.default_rng(9)
+    # Most values crowd into a narrow range next to one far outlier, with ties.
+    vals = np.concatenate([np.round(rng.normal(0.3, 1e-4, size=3000), 7), [-1.0, 1.0, 0.3, 0.3]])
+    df = spark.createDataFrame([(float(v),) for v in vals], "r double")
+    qs = [0.25, 0.5, 0.75, 0.85, 0.9]
+    got = Q.exact_quantiles(df, "r", qs, bins=8)
+    assert got == pytest.approx(list(np.percentile(vals, [q * 100 for q in qs])), abs=1e-12)
