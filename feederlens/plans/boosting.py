@@ -107,3 +107,8 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_model(path: str) -> GBTClassificationModel:
     return GBTClassificationModel.load(path)
+
+
+def gbt_preset_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tree pipeline without the search: baseline fit, preset refit (200 trees), test scores."""
+    return gbt_baseline_job(spark, base_dir, work_dir(spark, "gbt_preset_pipeline"), n_trials=0)
