@@ -60,7 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
     e = _normalize(edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")), g).checkpoint(eager=True)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e, g), g).checkpoint(eager=True)
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        same = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).isEmpty()
         e = nxt
         if same:
             break

@@ -22,10 +22,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlens.functions import safe_div
 from feederlens.functions.ranking import range_rank
 
 PAIR_SCHEMA = "src_id int, dst_id int, r float"
@@ -211,28 +210,37 @@ def sweep_thresholds(start: float = 0.50, stop: float = 0.90, step: float = 0.05
     return [round(start + i * step, 2) for i in range(n)]
 
 
+def levels_reached(r: Column, thresholds: list[float]) -> Column:
+    """How many of the (ascending) thresholds r reaches, compared in single precision."""
+    th = [F.lit(float(x)).cast("float") for x in thresholds]
+    return sum((F.when(r >= t, 1).otherwise(0) for t in th), F.lit(0))
+
+
 def threshold_sweep(nodes: DataFrame, pairs: DataFrame, thresholds: list[float]) -> DataFrame:
     """Edges, density and isolated nodes at each threshold, in one pass over the pairs.
 
     Each pair is counted once by the number of thresholds it reaches; each
-    node's strongest pair decides at which thresholds it is isolated. No
-    pair is joined to the threshold list.
+    node's strongest pair decides how many thresholds leave it connected. Two
+    small aggregates (at most one row per threshold level) are all that is
+    collected; no pair is joined to the threshold list.
     """
-    th = [F.lit(float(x)).cast("float") for x in thresholds]
-    reached = sum((F.when(F.col("r") >= t, 1).otherwise(0) for t in th), F.lit(0))
-    per_level = pairs.groupBy(reached.alias("k")).agg(F.count(F.lit(1)).alias("c"))
+    per_level = {int(r["k"]): int(r["c"]) for r in
+                 pairs.groupBy(levels_reached(F.col("r"), thresholds).alias("k"))
+                      .agg(F.count(F.lit(1)).alias("c")).collect()}
     ends = pairs.select(F.col("src_id").alias("node_id"), "r").unionByName(
         pairs.select(F.col("dst_id").alias("node_id"), "r"))
     best = nodes.select("node_id").join(ends.groupBy("node_id").agg(F.max("r").alias("best")), "node_id", "left")
-    n = nodes.agg(F.count(F.lit(1)).cast("double")).scalar()
+    node_levels = {int(r["k"]): int(r["c"]) for r in
+                   best.groupBy(F.coalesce(levels_reached(F.col("best"), thresholds), F.lit(0)).alias("k"))
+                       .agg(F.count(F.lit(1)).alias("c")).collect()}
+    n = sum(node_levels.values())
     rows = []
     for i, x in enumerate(thresholds):
-        n_edges = per_level.where(F.col("k") > i).agg(F.coalesce(F.sum("c"), F.lit(0))).scalar()
-        iso = best.where(F.col("best").isNull() | (F.col("best") < th[i])).agg(F.count(F.lit(1))).scalar()
-        rows.append(F.struct(F.lit(float(x)).alias("threshold"), n_edges.cast("long").alias("n_edges"),
-                             safe_div(n_edges, n * (n - 1) / 2, None).alias("density"),
-                             iso.cast("long").alias("isolated")))
-    return nodes.sparkSession.range(1).select(F.explode(F.array(*rows)).alias("x")).select("x.*")
+        n_edges = sum(c for k, c in per_level.items() if k > i)
+        isolated = sum(c for k, c in node_levels.items() if k <= i)
+        density = n_edges / (n * (n - 1) / 2) if n >= 2 else None
+        rows.append((float(x), n_edges, density, isolated))
+    return nodes.sparkSession.createDataFrame(rows, "threshold double, n_edges bigint, density double, isolated bigint")
 
 
 def normalized_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def components_by_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     ths = G.sweep_thresholds()
     levels = spark.createDataFrame([(i, float(x)) for i, x in enumerate(ths)], "level int, threshold double")
     # A pair reaching k thresholds is an edge at levels 0 .. k-1.
-    reached = sum((F.when(F.col("r") >= F.lit(float(x)).cast("float"), 1).otherwise(0) for x in ths), F.lit(0))
+    reached = G.levels_reached(F.col("r"), ths)
     edges = (g.pairs.withColumn("k", reached).where(F.col("k") > 0)
                     .select(F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("level"), "src_id", "dst_id"))
     nodes = g.nodes.select(F.explode(F.sequence(F.lit(0), F.lit(len(ths) - 1))).alias("level"), "node_id")
