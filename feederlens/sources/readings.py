@@ -94,3 +94,19 @@ def write_clean_readings(clean: DataFrame, path: str, mode: str = "overwrite") -
     (clean.withColumn("reading_day", F.to_date("reading_ts"))
           .sortWithinPartitions("reading_day", "meter", "reading_ts")
           .write.mode(mode).partitionBy("reading_day").parquet(path))
+
+
+def from_long(df: DataFrame, ts: str = "ts", series: str = "series_id", value: str = "value") -> DataFrame:
+    """Clean readings from a long table of already-final values (one row per series and instant).
+
+    For sources without versions (a wide load file read with ``read_load_csv``,
+    say): every row is an actual reading received at its own instant. Repeated
+    keys are still resolved by the cleaning rule.
+    """
+    rows = df.select(
+        normalize_code(F.col(series).cast("string")).alias("meter"),
+        F.col(ts).cast("timestamp_ntz").alias("reading_ts"),
+        nan_to_null(F.col(value).cast("double")).alias("kw"),
+        F.lit("A").alias("quality"),
+        F.col(ts).cast("timestamp_ntz").alias("received_at"))
+    return latest_versions(rows)

@@ -190,3 +190,24 @@ def test_exact_quantiles_refine_crowded_bins(spark, monkeypatch):
     qs = [0.25, 0.5, 0.75, 0.85, 0.9]
     got = Q.exact_quantiles(df, "r", qs, bins=8)
     assert got == pytest.approx(list(np.percentile(vals, [q * 100 for q in qs])), abs=1e-12)
+
+
+def test_wide_file_to_congestion_labels(spark, tmp_path):
+    from feederlens.sources.readings import from_long
+
+    # A made-up wide file: two meters over three hours, one empty cell.
+    f = tmp_path / "loads.txt"
+    lines = ['"";"MT_001";"MT_002"']
+    for h in range(3):
+        for q in (15, 30, 45, 60):
+            stamp = dt.datetime(2011, 1, 1, h, 0) + dt.timedelta(minutes=q)
+            a = "" if (h, q) == (1, 30) else f"{h + 1},5"
+            lines.append(f'"{stamp:%Y-%m-%d %H:%M:%S}";{a};{10 * (h + 1)}')
+    f.write_text("\n".join(lines) + "\n")
+    h = hourly_data(from_long(LG.read_load_csv(spark, str(f))))
+    totals = sorted((r["t"], r["load_total"]) for r in h.totals().collect())
+    # Hour 0 holds 00:15-00:45 (1.5 and 10 each); hour 1 holds 01:00 from the first block too.
+    assert totals[0] == (0, pytest.approx(1.5 + 10.0))
+    assert len(totals) == 4
+    labels = L.congestion_hours(h).collect()
+    assert {r["label"] for r in labels} <= {0, 1}
