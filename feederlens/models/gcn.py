@@ -16,7 +16,6 @@ sees all samples); evaluation batches follow time order.
 from __future__ import annotations
 
 import json
-import math
 import warnings
 from dataclasses import asdict, dataclass, field
 
@@ -274,7 +273,3 @@ def predictions_table(logits: DataFrame) -> DataFrame:
     return ranked.select("sample_index", "t", F.col("label").alias("y_true"),
                          F.when(p1 > p0, 1).otherwise(0).cast("tinyint").alias("y_pred"),
                          p0.alias("prob_normal"), p1.alias("prob_congestion"), "logit_normal", "logit_congestion")
-
-
-def n_batches(n: int, batch_size: int) -> int:
-    return int(math.ceil(n / batch_size))

@@ -181,15 +181,6 @@ def gcn_forward_fixed_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return GR.forward(samples.select("t", "x"), adjacency, params, cfg.num_gcn_layers)
 
 
-def kernel_forward(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """The NumPy kernel's logits for the same samples and weights, for comparison."""
-    samples, n_nodes, adjacency = gcn_inputs(spark, base_dir, out_dir)
-    cfg = GM.GcnConfig()
-    params = K.init_params(cfg.in_channels, cfg.hidden_channels, cfg.num_gcn_layers, SEED)
-    graph = GM.GraphOperand.from_table(adjacency, n_nodes)
-    return GM.score_logits(spark, samples, params, graph, cfg).select("t", "logit_normal", "logit_congestion")
-
-
 def max_abs_diff(a: DataFrame, b: DataFrame, keys: list[str], cols: list[str]) -> float:
     j = a.alias("a").join(b.alias("b"), keys)
     expr = F.greatest(*[F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) for c in cols]) if len(cols) > 1 else \
