@@ -105,10 +105,13 @@ def export_flat_windows_job(spark: SparkSession, base_dir: str, out_dir: str) ->
     h, lab = _labels(spark, base_dir)
     lines = FE.flat_window_lines(h.grid(), WIDTH)
     wsplit = SP.stratified_split(_window_samples(lab), "t", "label", SEED).select("t", "split")
-    path = storage.join(out_dir, "flat_windows")
-    (lines.join(wsplit, "t").orderBy("t").select("split", "line")
-          .write.mode("overwrite").partitionBy("split").text(path))
-    return lines
+    # The lines are computed once and stored; the text export and the result read them back.
+    stored = storage.join(out_dir, "flat_window_lines")
+    lines.join(wsplit, "t").write.mode("overwrite").parquet(stored)
+    lines = spark.read.parquet(stored)
+    (lines.orderBy("t").select("split", "line")
+          .write.mode("overwrite").partitionBy("split").text(storage.join(out_dir, "flat_windows")))
+    return lines.select("t", "line")
 
 
 def export_flat_windows(spark: SparkSession, base_dir: str) -> DataFrame:
