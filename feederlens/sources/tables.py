@@ -24,14 +24,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     naming the missing columns).
     """
     path = table_path(base_dir, name)
+    if required:
+        # A declared schema would fill a missing column with nulls, so the
+        # check reads the files' own schema (footer metadata only).
+        check_columns(spark.read.parquet(path), required, name)
     schema = TABLES.get(name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if required:
-        check_columns(df, required, name)
-    return df
+    return reader.parquet(path)
 
 
 def check_columns(df: DataFrame, required: list[str], what: str = "table") -> None:
