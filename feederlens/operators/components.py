@@ -46,30 +46,30 @@ def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
     return _normalize(to_min.unionByName(self_edge), g)
 
 
+def _signature(e: DataFrame, g: list[str]) -> tuple:
+    """Number of edges and sum of their hashes: equal for equal edge sets."""
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*g, "a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node_id",
                          src: str = "src_id", dst: str = "dst_id",
-                         group_cols: Sequence[str] = (), max_rounds: int = 64) -> DataFrame:
+                         group_cols: Sequence[str] = ()) -> DataFrame:
     """Per node (and group): ``component`` = smallest node id in its component.
 
-    Isolated nodes are their own component. Raises RuntimeError if the
-    rounds do not converge within ``max_rounds`` (they converge in a
-    logarithmic number of rounds in practice).
+    Isolated nodes are their own component. Rounds go on until the edges stay
+    the same, which takes a logarithmic number of them in practice.
     """
     checkpoint_root(nodes.sparkSession)
     g = list(group_cols)
     e = _normalize(edges.select(*g, F.col(src).alias("a"), F.col(dst).alias("b")), g).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e, g), g).checkpoint(eager=True)
-        same = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).isEmpty()
-        e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, after = None, _signature(e, g)
+    while after != before:
+        e = _small_star(_large_star(e, g), g).checkpoint(eager=True)
+        before, after = after, _signature(e, g)
     und = _undirected(e, g)
     mins = und.groupBy(*g, "a").agg(F.least(F.col("a"), F.min("b")).alias("component"))
     out = nodes.join(mins.withColumnRenamed("a", node_col), [*g, node_col], "left")
-    return out.withColumn("component", F.coalesce(F.col("component"), F.col(node_col)).cast("int"))
+    return out.withColumn("component", F.coalesce(F.col("component"), F.col(node_col)))
 
 
 def with_component_sizes(components: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
