@@ -11,8 +11,9 @@
    Paths run from common to rare n-grams, so near copies share long stretches
    and their overlap with the probe is counted once. A subtree ends where the
    n-grams foreign to the probe exceed what the threshold allows. A document
-   that has probed leaves the n-gram, and probes double each turn, so the turns
-   end after a logarithmic number. Members of a hot n-gram are spread over tasks.
+   that has probed leaves the n-gram, and there are 64 times as many probes each
+   turn, so the turns end after a logarithmic number. Pairs that can't reach the
+   threshold with the n-grams from their common one on aren't compared. Members of a hot n-gram are spread over tasks.
 
 Sets are compared by 64-bit fingerprints of their n-grams.
 """
@@ -31,6 +32,9 @@ from feederlens.llm.text import mix, pieces, sequences, split_words
 from feederlens.operators.components import connected_components
 from feederlens.session import checkpoint_root
 
+# Up to this many pairs (two ids each) are sent to the sets; more are joined by shuffling both.
+FEW_PAIRS = 500_000
+
 _SETS = "doc_id long, n_shingles long, low long, high long, grams array<long>, prefix int"
 
 
@@ -179,10 +183,11 @@ def _probe(percent: int):
     return run
 
 
-def _contested(seats: DataFrame) -> DataFrame:
-    """Keep the n-grams whose documents aren't all connected yet."""
-    open_ = seats.groupBy("gram").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("gram")
-    return seats.join(open_, "gram")
+def _contested(seats: DataFrame, percent: int) -> DataFrame:
+    """Keep n-grams whose documents aren't all connected yet, and documents that can reach the threshold there."""
+    kinds = seats.groupBy("gram").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("n").alias("least")).where("a < b")
+    able = F.lit(100 + percent) * F.col("rest") >= F.lit(percent) * (F.col("n") + F.col("least"))
+    return seats.join(kinds.select("gram", "least"), "gram").where(able).drop("least")
 
 
 def similar_links(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -193,30 +198,35 @@ def similar_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = sets.sparkSession
     parts = exchange.partition_count(spark)
-    seats = _contested(sets.select("doc", "n", F.col("doc").alias("label"),
-                                   F.explode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("gram"))).checkpoint()
+    # ``rest`` is how many n-grams of the document, this one included, an overlap from here on can have.
+    seats = (sets.select("doc", "n", F.col("doc").alias("label"), F.size("grams").alias("rest"),
+                         F.posexplode(F.slice("grams", F.lit(1), F.col("prefix"))).alias("at", "gram"))
+                 .withColumn("rest", F.col("rest") - F.col("at")).drop("at"))
+    seats = _contested(seats, percent).checkpoint()
     links = spark.createDataFrame([], "doc long, pivot long")
     turn = 0
     while not seats.isEmpty():
-        share = F.pmod(F.xxhash64("doc"), F.lit(1 << min(turn, 40)))
+        share = F.pmod(F.xxhash64("doc"), F.lit(1 << min(6 * turn, 60)))
         first = (seats.groupBy("gram", share.alias("share"))
-                      .agg(F.min(F.struct("doc", "n", "label")).alias("p"))
-                      .select("gram", F.col("p.doc").alias("pivot"), F.col("p.n").alias("m"), F.col("p.label").alias("other")))
-        close = F.lit(100) * F.least("n", "m") >= F.lit(percent) * F.greatest("n", "m")
+                      .agg(F.min(F.struct("doc", "n", "label", "rest")).alias("p"))
+                      .select("gram", F.col("p.doc").alias("pivot"), F.col("p.n").alias("m"),
+                              F.col("p.label").alias("other"), F.col("p.rest").alias("left")))
+        close = (F.lit(100 + percent) * F.least("rest", "left") >= F.lit(percent) * (F.col("n") + F.col("m")))
         pairs = (seats.join(first, "gram").where((F.col("label") != F.col("other")) & close)
                       .select("doc", "pivot", "label", "other").distinct()
                       .withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(parts))).checkpoint())
         body = sets.select("doc", "n", "grams")
-        probes = (pairs.select("pivot", "part").distinct().join(body.withColumnRenamed("doc", "pivot"), "pivot")
+        sent = F.broadcast if pairs.count() <= FEW_PAIRS else lambda rows: rows
+        probes = (sent(pairs.select("pivot", "part").distinct()).join(body.withColumnRenamed("doc", "pivot"), "pivot")
                        .select("pivot", "part", F.col("pivot").alias("doc"), F.lit(0).alias("kind"), "n", "grams"))
-        others = pairs.select("pivot", "part", "doc").join(body, "doc").select("pivot", "part", "doc", F.lit(1).alias("kind"), "n", "grams")
+        others = sent(pairs.select("pivot", "part", "doc")).join(body, "doc").select("pivot", "part", "doc", F.lit(1).alias("kind"), "n", "grams")
         found = (probes.unionByName(others).repartition(parts, "pivot", "part").sortWithinPartitions("pivot", "part", "kind")
                        .select("pivot", "doc", "kind", "n", "grams").mapInArrow(_probe(percent), "doc long, pivot long").checkpoint())
         links = links.unionByName(found)
         merged = (found.join(pairs, ["doc", "pivot"])
                        .groupBy(F.greatest("label", "other").alias("label")).agg(F.min(F.least("label", "other")).alias("to")))
         left = seats.join(first.select("gram", F.col("pivot").alias("doc")), ["gram", "doc"], "left_anti").join(merged, "label", "left")
-        seats = _contested(left.select("doc", "n", F.coalesce("to", "label").alias("label"), "gram")).checkpoint()
+        seats = _contested(left.select("doc", "n", F.coalesce("to", "label").alias("label"), "rest", "gram"), percent).checkpoint()
         turn += 1
     return links
 
@@ -239,6 +249,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                     .select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "grams", "prefix").checkpoint())
     links = similar_links(distinct, percent)
     reached = connected_components(distinct.select("doc"), links, "doc", "doc", "pivot")
-    return (sets.select("doc_id", *digest).join(kinds, digest, "left")
-                .join(reached.select(F.col("doc").alias("first"), "component"), "first", "left")
-                .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    grouped = (able.select("doc_id", *digest).join(kinds, digest)
+                   .join(reached.select(F.col("doc").alias("first"), "component"), "first")
+                   .select("doc_id", "n_shingles", F.col("component").alias("component_id")))
+    return grouped.unionByName(sets.where("prefix = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Texts are handled in pieces of about this many bytes, which bounds a task's memory.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
