@@ -208,9 +208,12 @@ def class_weight_table(train: DataFrame, run_cols: Sequence[str]) -> DataFrame:
 
 def weighted_cross_entropy(df: DataFrame, run_cols: Sequence[str], group: Sequence[str],
                            batch_size: int = 32) -> DataFrame:
-    """Class-weighted cross-entropy of logits, averaged over batches of ``batch_size``."""
+    """Class-weighted cross-entropy of logits, averaged over batches of ``batch_size``.
+
+    Class weights come from all train rows of a run, with logits or without.
+    """
     rows = df.where(F.col("logit_normal").isNotNull() & F.col("logit_congestion").isNotNull())
-    weights = class_weight_table(rows.where(F.col("split") == "train"), run_cols)
+    weights = class_weight_table(df.where(F.col("split") == "train"), run_cols)
     l0, l1 = F.col("logit_normal"), F.col("logit_congestion")
     m = F.greatest(l0, l1)
     lse = m + F.log(F.exp(l0 - m) + F.exp(l1 - m))

@@ -18,8 +18,8 @@ def minmax_fit(grid: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
 
 
 def minmax_transform(grid: DataFrame, scaler: DataFrame, out_col: str = "scaled") -> DataFrame:
-    """(value - lo) / (hi - lo), unclipped; a zero range divides by 1."""
-    joined = grid.join(scaler.select("meter", "lo", "hi"), "meter", "inner")
+    """(value - lo) / (hi - lo), unclipped; a zero range divides by 1, a meter without a range gives null."""
+    joined = grid.join(scaler.select("meter", "lo", "hi"), "meter", "left")
     rng = F.col("hi") - F.col("lo")
     scaled = F.when(rng == 0, F.col("value") - F.col("lo")).otherwise((F.col("value") - F.col("lo")) / rng)
     return joined.withColumn(out_col, scaled).drop("lo", "hi")

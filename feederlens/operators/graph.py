@@ -17,7 +17,6 @@ blocks of ``block_size`` series, each as long as the prefix.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +53,7 @@ def standardized_vectors(grid: DataFrame, nodes: DataFrame, prefix_hours, key: s
         F.transform(F.array_sort(F.collect_list(F.struct("t", "z"))), lambda e: e["z"]).alias("z"))
 
 
-def _block_products(dtype):
+def _block_products(dtype, least: float | None):
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == 0].sort_values("node_id")
         right = pdf[pdf["side"] == 1].sort_values("node_id")
@@ -74,34 +73,26 @@ def _block_products(dtype):
         dst = np.tile(ids_b, len(ids_a))
         vals = r.reshape(-1)
         keep = src < dst
+        if least is not None:
+            keep &= vals.astype("float32") >= np.float32(least)
         return pd.DataFrame({"src_id": src[keep].astype("int32"), "dst_id": dst[keep].astype("int32"),
                              "r": vals[keep].astype("float32")})
     return compute
 
 
-MAX_BLOCK = 256
+# Series per block: a task holds at most two blocks.
+MAX_BLOCK = 128
 
 
-def choose_block_size(n_nodes: int, parallelism: int) -> int:
-    """Nodes per block so that the nb(nb+1)/2 block pairs give about two tasks per core.
-
-    Capped at MAX_BLOCK so that a task holds at most two blocks of 256 series.
-    """
-    n_blocks = max(1, math.ceil(2 * math.sqrt(max(1, parallelism))))
-    return int(min(MAX_BLOCK, max(16, math.ceil(n_nodes / n_blocks))))
-
-
-def pairwise_pearson(vectors: DataFrame, block_size: int | None = None, exact: bool = True) -> DataFrame:
+def pairwise_pearson(vectors: DataFrame, block_size: int = MAX_BLOCK, exact: bool = True,
+                     least: float | None = None) -> DataFrame:
     """src_id < dst_id, r (float) for every pair of nodes.
 
     ``exact`` multiplies in double precision; otherwise in single precision,
     which halves the memory and the arithmetic of each block product and
-    keeps r within about 1e-6. Without ``block_size`` it is chosen from the
-    node count and the cluster's default parallelism.
+    keeps r within about 1e-6. With ``least``, weaker pairs never leave the task
+    that computes them.
     """
-    if block_size is None:
-        n_nodes = vectors.agg(F.max("node_id") + 1).first()[0] or 0
-        block_size = choose_block_size(int(n_nodes), vectors.sparkSession.sparkContext.defaultParallelism)
     vec = vectors.withColumn("block", (F.col("node_id") / F.lit(int(block_size))).cast("int"))
     blocks = vec.select("block").distinct()
     n_blocks = vec.agg(F.max("block") + 1).scalar()
@@ -112,7 +103,7 @@ def pairwise_pearson(vectors: DataFrame, block_size: int | None = None, exact: b
     right = (vec.join(pairs, vec["block"] == pairs["bj"]).where(F.col("bi") != F.col("bj"))
                 .select("bi", "bj", F.lit(1).alias("side"), "node_id", "z"))
     both = left.unionByName(right)
-    kernel = _block_products(np.float64 if exact else np.float32)
+    kernel = _block_products(np.float64 if exact else np.float32, least)
     return both.groupBy("bi", "bj").applyInPandas(kernel, schema=PAIR_SCHEMA)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feederlens.functions.quantiles import exact_quantiles
 from feederlens.operators.hourly import HourlyData
+from feederlens.session import checkpoint_root
 
 
 def percentile_threshold(totals: DataFrame, prefix_hours: Column, q: float = 0.95,
@@ -29,8 +30,13 @@ def label_above(value: Column, threshold: Column) -> Column:
 
 
 def congestion_hours(hourly: HourlyData, q: float = 0.95) -> DataFrame:
-    """Per grid hour: t, hour_ts, load_total, label."""
-    totals = hourly.totals()
+    """Per grid hour: t, hour_ts, load_total, label.
+
+    Totals are stored once (a row per hour): summed again, they could differ in
+    the last digit and move an hour across its own threshold.
+    """
+    checkpoint_root(hourly.means.sparkSession)
+    totals = hourly.totals().checkpoint()
     thr = percentile_threshold(totals, hourly.prefix_hours, q)
     return totals.select("t", "hour_ts", "load_total",
                          label_above(F.col("load_total"), thr).alias("label"))
@@ -47,12 +53,13 @@ def per_meter_labels(hourly: HourlyData, q: float = 0.95) -> DataFrame:
     """A threshold per meter: its own ``q`` percentile over the prefix hours.
 
     The percentile is a grouped aggregate per meter whose group holds one
-    value per prefix hour, bounded by the period length.
+    value per prefix hour, bounded by the period length. Without prefix hours
+    the threshold is null and no hour is labelled.
     """
     grid = hourly.grid()
     thr = (grid.where(F.col("t") < hourly.prefix_hours)
                .groupBy("meter").agg(F.percentile("value", F.lit(float(q))).alias("threshold")))
-    out = grid.join(thr, "meter", "inner")
+    out = grid.join(thr, "meter", "left")
     return out.select("meter", "t", "value", "threshold",
                       label_above(F.col("value"), F.col("threshold")).alias("label"))
 

@@ -13,7 +13,7 @@ GROUP = ["run_id", "split"]
 def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored predictions, a run exported twice counted once."""
     runs = read_table(spark, base_dir, "score_runs", required=["y_true", "y_pred", "prob_congestion"])
-    return runs.dropDuplicates(["run_id", "split", "sample_index"])
+    return runs.distinct()
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the prediction-evaluation plans, used by the tests."""
 
 RUNS_CTE = """
-WITH runs AS (SELECT DISTINCT ON (run_id, split, sample_index) * FROM score_runs),
+WITH runs AS (SELECT DISTINCT * FROM score_runs),
 groups AS (SELECT DISTINCT run_id, split FROM runs),
 conf AS (
   SELECT run_id, split,
@@ -132,7 +132,7 @@ WEIGHTED_CROSS_ENTROPY_SQL = RUNS_CTE + """
 , rows AS (SELECT * FROM runs WHERE logit_normal IS NOT NULL AND logit_congestion IS NOT NULL),
 w AS (
   SELECT run_id, count(*) AS n, count(*) FILTER (WHERE y_true = 0) AS n0, count(*) FILTER (WHERE y_true = 1) AS n1
-  FROM rows WHERE split = 'train' GROUP BY run_id),
+  FROM runs WHERE split = 'train' GROUP BY run_id),
 wt AS (
   SELECT run_id, CASE WHEN n0 = 0 OR n1 = 0 THEN 1.0 ELSE n / (2.0 * n0) END AS w0,
          CASE WHEN n0 = 0 OR n1 = 0 THEN 1.0 ELSE n / (2.0 * n1) END AS w1 FROM w),
@@ -145,7 +145,7 @@ b AS (SELECT run_id, split, batch, sum(wy * nll) / sum(wy) AS bl FROM per GROUP
 SELECT run_id, split, count(*) AS n_batches, avg(bl) AS loss FROM b GROUP BY ALL"""
 
 COMPARE_MODELS_SQL = """
-WITH runs AS (SELECT DISTINCT ON (run_id, split, sample_index) * FROM score_runs WHERE split = 'test'),
+WITH runs AS (SELECT DISTINCT * FROM score_runs WHERE split = 'test'),
 conf AS (
   SELECT run_id, any_value(model) AS model,
          count(*) FILTER (WHERE y_true = 0 AND y_pred = 0) AS tn, count(*) FILTER (WHERE y_true = 0 AND y_pred = 1) AS fp,

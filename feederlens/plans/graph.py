@@ -16,14 +16,14 @@ QUANTILES = (0.25, 0.50, 0.75, 0.85, 0.90)
 
 
 def build_graph(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
-                exact: bool = True) -> G.CorrelationGraph:
-    """Nodes and all pair correlations, checkpointed so that every later step reuses them."""
+                exact: bool = True, least: float | None = THRESHOLD) -> G.CorrelationGraph:
+    """Nodes and the pairs that correlate by ``least`` or more (None: all), stored for every later step."""
     checkpoint_root(spark)
     h = hourly(spark, base_dir)
     grid = h.grid()
     nodes = G.graph_nodes(grid, h.prefix_hours).checkpoint(eager=True)
     vectors = G.standardized_vectors(grid, nodes, h.prefix_hours)
-    pairs = G.pairwise_pearson(vectors, exact=exact).checkpoint(eager=True)
+    pairs = G.pairwise_pearson(vectors, exact=exact, least=least).checkpoint(eager=True)
     return G.CorrelationGraph(nodes, pairs, threshold)
 
 
@@ -36,12 +36,12 @@ def graph_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pairwise_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir)
+    g = build_graph(spark, base_dir, least=None)
     return g.named(g.pairs)
 
 
 def correlation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir)
+    g = build_graph(spark, base_dir, least=None)
     return G.correlation_summary(g.nodes, g.pairs)
 
 
@@ -95,7 +95,7 @@ def degree_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def correlation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact quantiles of all pair correlations, computed without gathering the pairs."""
-    g = build_graph(spark, base_dir)
+    g = build_graph(spark, base_dir, least=None)
     values = exact_quantiles(g.pairs, "r", QUANTILES)
     return _quantile_row(spark, values)
 
@@ -108,7 +108,7 @@ def _quantile_row(spark: SparkSession, values) -> DataFrame:
 
 def approx_correlation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantiles from a Greenwald-Khanna sketch (rank error at most 1/10,000 of the pairs)."""
-    g = build_graph(spark, base_dir)
+    g = build_graph(spark, base_dir, least=None)
     q = F.percentile_approx(F.col("r").cast("double"), list(QUANTILES), 10000)
     row = g.pairs.agg(q.alias("q"))
     return row.select(*[F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q85", "q90"])])
@@ -122,13 +122,13 @@ def approx_correlation_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir)
+    g = build_graph(spark, base_dir, least=min(G.sweep_thresholds()))
     return G.threshold_sweep(g.nodes, g.pairs, G.sweep_thresholds())
 
 
 def components_by_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components at each sweep threshold, all thresholds solved in the same rounds."""
-    g = build_graph(spark, base_dir)
+    g = build_graph(spark, base_dir, least=min(G.sweep_thresholds()))
     ths = G.sweep_thresholds()
     levels = spark.createDataFrame([(i, float(x)) for i, x in enumerate(ths)], "level int, threshold double")
     # A pair reaching k thresholds is an edge at levels 0 .. k-1.

@@ -35,6 +35,16 @@ def _params(**overrides) -> dict:
     return p
 
 
+def _with_input(spark: SparkSession, base_dir: str, params: dict) -> dict:
+    """Parameters and input of a stage: both must be unchanged for a stored stage to count as finished."""
+    return {**params, "input": storage.fingerprint(spark, storage.join(base_dir, "meter_readings.parquet"))}
+
+
+def _mark_open(spark: SparkSession, path: str) -> None:
+    """Take back an earlier run's mark before its tables are replaced."""
+    storage.write_text(spark, storage.join(path, "_PARAMS.json"), "{}")
+
+
 def _stage_ok(spark: SparkSession, path: str, params: dict) -> bool:
     """True when ``path`` holds a finished stage written with ``params``."""
     stored = storage.read_text(spark, storage.join(path, "_PARAMS.json"))
@@ -58,7 +68,9 @@ def preprocess_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, **ov
     """
     p = _params(**overrides)
     root = storage.join(out_dir, "preprocess")
-    if not _stage_ok(spark, root, p):
+    mark = _with_input(spark, base_dir, p)
+    if not _stage_ok(spark, root, mark):
+        _mark_open(spark, root)
         h = hourly_data(clean_readings(read_table(spark, base_dir, "meter_readings")), p["ratio"])
         labels = L.congestion_hours(h, p["q"])
         labels.write.mode("overwrite").parquet(storage.join(root, "hourly_labels"))
@@ -79,7 +91,7 @@ def preprocess_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, **ov
                     .join(labels.select("t", "label"), "t").join(split, "t")
                     .select("meter", "t", "hour_ts", "value", "scaled", "load_total", "label", "split"))
         scaled.write.mode("overwrite").partitionBy("split").parquet(storage.join(root, "scaled"))
-        _mark_done(spark, root, p)
+        _mark_done(spark, root, mark)
     out = spark.read.parquet(storage.join(root, "scaled"))
     return out.select("meter", "t", "hour_ts", "value", "scaled", "load_total", "label", "split")
 
@@ -157,14 +169,16 @@ def build_sequence_windows_job(spark: SparkSession, base_dir: str, out_dir: str,
     p = _params(**overrides)
     preprocess_hourly_job(spark, base_dir, out_dir, **overrides)
     win_root = storage.join(out_dir, "windows")
-    pending = [s for s in splits if not _stage_ok(spark, storage.join(win_root, f"split={s}"), p)]
+    mark = _with_input(spark, base_dir, p)
+    pending = [s for s in splits if not _stage_ok(spark, storage.join(win_root, f"split={s}"), mark)]
     if pending:
         table = _window_table(spark, out_dir, p)
         for s in pending:
             path = storage.join(win_root, f"split={s}")
+            _mark_open(spark, path)
             table.where(F.col("split") == s).drop("split").write.mode("overwrite").parquet(path)
-            _mark_done(spark, path, p)
-    done = [s for s in SP.SPLITS if _stage_ok(spark, storage.join(win_root, f"split={s}"), p)]
+            _mark_done(spark, path, mark)
+    done = [s for s in SP.SPLITS if _stage_ok(spark, storage.join(win_root, f"split={s}"), mark)]
     parts = [spark.read.parquet(storage.join(win_root, f"split={s}")).withColumn("split", F.lit(s)) for s in done]
     out = parts[0]
     for part in parts[1:]:
@@ -243,7 +257,7 @@ REPORT_GROUP = ["run_id", "split"]
 def prediction_report_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Headline metrics per run and split, with confusion, curves and histogram beside them."""
     preds = read_table(spark, base_dir, "score_runs", required=["y_true", "y_pred", "prob_congestion"])
-    preds = preds.dropDuplicates(["run_id", "split", "sample_index"])
+    preds = preds.distinct()
     root = storage.join(out_dir, "report")
     conf = E.confusion(preds, REPORT_GROUP)
     conf.write.mode("overwrite").parquet(storage.join(root, "confusion"))

@@ -81,7 +81,7 @@ def stratified_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    runs = read_table(spark, base_dir, "score_runs").dropDuplicates(["run_id", "split", "sample_index"])
+    runs = read_table(spark, base_dir, "score_runs").distinct()
     out = SP.assign_batches(runs, ["run_id", "split"], 32, SEED, epoch=1)
     return out.select("run_id", "split", "sample_index", "eval_batch", "train_batch")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 # A kW cell: optional minus, digits, optional decimal comma and digits.
 NUMBER_CELL = r"^-?[0-9]+(,[0-9]+)?$"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIME_CELL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
 def _lines(raw: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def parse_cells(raw: DataFrame) -> DataFrame:
     ts_text = F.regexp_replace(F.col("cells")[0], '"', "")
     exploded = cells.select(
         "file_name", "line_no",
-        F.try_to_timestamp(ts_text, F.lit(TIME_FORMAT)).cast("timestamp_ntz").alias("reading_ts"),
+        F.when(ts_text.rlike(TIME_CELL), ts_text.try_cast("timestamp_ntz")).alias("reading_ts"),
         F.posexplode(F.col("cells")).alias("pos", "raw"))
     exploded = exploded.where(F.col("pos") > 0)
     named = exploded.join(_header(lines), ["file_name", "pos"], "inner")

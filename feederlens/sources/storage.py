@@ -6,6 +6,8 @@ Paths may be URIs of any file system the cluster mounts (``hdfs://``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +38,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file under ``path`` is added, removed or rewritten."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or a parameter record), replacing it."""
     fs, p = _fs(spark, path)
