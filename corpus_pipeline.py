@@ -22,8 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group of near copies."""
-    first = ngram_join.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    copies = ngram_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def _with_length(changed: DataFrame, columns: list[str]) -> DataFrame:

@@ -60,13 +60,28 @@ def from_planes(data: bytes, kind: type = np.uint32) -> np.ndarray:
     return np.cumsum(steps, dtype=kind)
 
 
+def upper_bytes(hashes: np.ndarray, size: int) -> bytes:
+    """The upper ``size`` bytes of each fingerprint, which is less to send than all 8."""
+    return hashes.view(np.uint8).reshape(-1, 8)[:, 8 - size:].tobytes()
+
+
+def from_upper_bytes(data: bytes, size: int) -> np.ndarray:
+    """Fingerprints from ``upper_bytes``, with zeros for what was left out."""
+    if size == 8:
+        return np.frombuffer(data, np.uint64)
+    sent = np.frombuffer(data, np.uint8).reshape(-1, size)
+    out = np.zeros((len(sent), 8), np.uint8)
+    out[:, 8 - size:] = sent
+    return out.view(np.uint64).ravel()
+
+
 def record(*values: object) -> pa.RecordBatch:
     """One packed row: key, chunk, hashes, owners, about."""
     return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(values, ARROW, strict=True)], schema=ARROW)
 
 
-def packed(chunk: int, hashes: np.ndarray, owners: np.ndarray, keys: np.ndarray, about: bytes) -> pa.RecordBatch:
-    """Rows that carry ``hashes`` (with rising ``owners``) to the partitions chosen by their upper bits."""
+def packed(chunk: int, hashes: np.ndarray, owners: np.ndarray, keys: np.ndarray, about: bytes, size: int = 8) -> pa.RecordBatch:
+    """Rows that carry ``size`` bytes of ``hashes`` (with rising ``owners``) to the partitions chosen by their upper bits."""
     part = ((hashes >> np.uint64(32)) * np.uint64(len(keys))) >> np.uint64(32)
     part = part.astype(np.uint16 if len(keys) < 65536 else np.uint32)
     order = np.argsort(part, kind="stable")
@@ -74,17 +89,17 @@ def packed(chunk: int, hashes: np.ndarray, owners: np.ndarray, keys: np.ndarray,
     cuts = np.searchsorted(part[order], np.arange(len(keys) + 1))
     full = np.flatnonzero(cuts[1:] > cuts[:-1])
     columns = [keys[full], np.full(len(full), chunk),
-               [hashes[cuts[p]:cuts[p + 1]].tobytes() for p in full],
+               [upper_bytes(hashes[cuts[p]:cuts[p + 1]], size) for p in full],
                [planes(owners[cuts[p]:cuts[p + 1]].astype(np.uint32)) for p in full], [about] * len(full)]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ARROW, strict=True)], schema=ARROW)
 
 
-def received(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
+def received(batches: Iterator[pa.RecordBatch], size: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, bytes]]]:
     """All fingerprints of a partition, the parcel each came in, its owner, and (chunk, about) of every parcel."""
     hashes, owners, parcels = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], []
     for batch in batches:
         for chunk, h, o, about in zip(batch["chunk"].to_pylist(), batch["hashes"], batch["owners"], batch["about"], strict=True):
-            hashes.append(np.frombuffer(h.as_buffer(), np.uint64))
+            hashes.append(from_upper_bytes(h.as_buffer(), size))
             owners.append(from_planes(o.as_buffer()))
             parcels.append((chunk, about.as_py()))
     sizes = [len(h) for h in hashes[1:]]

@@ -15,7 +15,8 @@
    turn, so the turns end after a logarithmic number. Pairs that can't reach the
    threshold with the n-grams from their common one on aren't compared. Members of a hot n-gram are spread over tasks.
 
-Sets are compared by 64-bit fingerprints of their n-grams.
+Sets are compared by 56-bit fingerprints of their n-grams. Two documents of a
+thousand n-grams each share one by mistake with a chance below one in 10 ** 10.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from feederlens.session import checkpoint_root
 
 # Up to this many pairs (two ids each) are sent to the sets; more are joined by shuffling both.
 FEW_PAIRS = 500_000
+# Bytes of each fingerprint that are sent and compared.
+GRAM_BYTES = 7
 
 _SETS = "doc_id long, n_shingles long, low long, high long, grams array<long>, prefix int"
 
@@ -67,14 +70,14 @@ def _send(keys: np.ndarray, size: int):
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(grams, s), dtype=np.uint64)]) for s in (3, 5)]
             about = np.stack([batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), n,
                               *((s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums)]).tobytes()
-            yield exchange.packed(chunk, grams, rows, keys, b"")
+            yield exchange.packed(chunk, grams, rows, keys, b"", GRAM_BYTES)
             yield exchange.record(int(keys[chunk % len(keys)]), chunk, b"", b"", about)
     return run
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send back the n-grams that occur in several documents, with their number."""
-    grams, parcel, owners, parcels = exchange.received(batches)
+    grams, parcel, owners, parcels = exchange.received(batches, GRAM_BYTES)
     order = np.argsort(grams, kind="stable")
     ranked = grams[order]
     cuts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1], [True]])) if len(ranked) else np.zeros(1, int)
@@ -85,7 +88,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         s = slice(ends[k], ends[k + 1])
         keep = found[s] > 1
         if about or keep.any():
-            yield exchange.record(0, chunk, grams[s][keep].tobytes(), exchange.planes(owners[s][keep]),
+            yield exchange.record(0, chunk, exchange.upper_bytes(grams[s][keep], GRAM_BYTES), exchange.planes(owners[s][keep]),
                                   about or found[s][keep].tobytes())
 
 
@@ -95,7 +98,7 @@ def _collect(percent: int):
             grams, owners, found = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
             for h, o, about in zip(rows["hashes"], rows["owners"], rows["about"], strict=True):
                 if h.as_buffer().size:
-                    grams.append(np.frombuffer(h.as_buffer(), np.uint64))
+                    grams.append(exchange.from_upper_bytes(h.as_buffer(), GRAM_BYTES))
                     owners.append(exchange.from_planes(o.as_buffer()))
                     found.append(np.frombuffer(about.as_buffer(), np.uint32))
                 else:
@@ -234,22 +237,26 @@ def similar_links(sets: DataFrame, percent: int = 80) -> DataFrame:
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
-    Takes ``doc_id`` (unique) and ``text``; other columns are ignored. Words are
+    Takes ``doc_id`` and ``text``; other columns are ignored. Words are
     compared without regard to the case of A to Z. Returns per document
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that
     links reach. Texts with fewer words than ``size`` are one n-gram; null and
-    empty texts have none and stay alone. An empty table gives an empty result.
+    empty texts have none and stay alone. Repeated rows come out alike, and rows
+    without a doc_id with nulls. An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    sets = comparable_sets(docs, size, percent).checkpoint()
+    sets = comparable_sets(docs.where("doc_id is not null"), size, percent).checkpoint()
     digest = ["n_shingles", "low", "high"]
     able = sets.where("prefix > 0")
     kinds = able.groupBy(*digest).agg(F.min("doc_id").alias("first"))
     distinct = (able.join(kinds.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-                    .select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "grams", "prefix").checkpoint())
+                    .select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "grams", "prefix")
+                    .dropDuplicates(["doc"]).checkpoint())
     links = similar_links(distinct, percent)
     reached = connected_components(distinct.select("doc"), links, "doc", "doc", "pivot")
     grouped = (able.select("doc_id", *digest).join(kinds, digest)
                    .join(reached.select(F.col("doc").alias("first"), "component"), "first")
                    .select("doc_id", "n_shingles", F.col("component").alias("component_id")))
-    return grouped.unionByName(sets.where("prefix = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    alone = sets.where("prefix = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    unnamed = docs.where("doc_id is null").select(*(F.lit(None).cast("long").alias(c) for c in alone.columns))
+    return grouped.unionByName(alone).unionByName(unnamed)

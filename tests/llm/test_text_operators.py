@@ -39,6 +39,13 @@ def test_similarity_join_equals_brute_force(docs, rows, percent):
     assert got == _groups(rows, percent=percent)
 
 
+def test_similarity_join_keeps_repeated_and_unnamed_rows(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(3, text), (3, text), (5, text.upper()), (None, text), (9, None)], "doc_id long, text string")
+    got = sorted(map(str, map(tuple, ngram_join.similar_documents(docs).collect())))
+    assert got == ["(3, 4, 3)", "(3, 4, 3)", "(5, 4, 3)", "(9, 0, 9)", "(None, None, None)"]
+
+
 def test_passages_are_removed_as_by_brute_force(docs, rows):
     seen, expected = set(), {}
     for i, text in rows:
