@@ -138,6 +138,25 @@ def edge_index(edges: DataFrame, fail_if_empty: bool = True) -> DataFrame:
     return both
 
 
+def adjacency_rows(nodes: DataFrame, edges: DataFrame, width: int = 1024) -> DataFrame:
+    """The 0/1 adjacency matrix, each node's row cut into blocks of ``width`` columns.
+
+    Returns node_id, first_id (the node of the block's first column) and ``row``,
+    one flag per column. A block looks only at the neighbours inside it, so
+    neither a hub node nor a large graph makes a single value large.
+    """
+    n = nodes.count()
+    near = (edge_index(edges, fail_if_empty=False)
+            .groupBy(F.col("src_id").alias("node_id"), (F.col("dst_id") - F.col("dst_id") % width).alias("first_id"))
+            .agg(F.collect_set("dst_id").alias("near")))
+    firsts = F.sequence(F.lit(0), F.lit(max(n - 1, 0)), F.lit(width))
+    blocks = nodes.select("node_id", F.explode(firsts.cast("array<int>")).alias("first_id")).join(near, ["node_id", "first_id"], "left")
+    columns = F.sequence("first_id", F.least(F.col("first_id") + width, F.lit(n)) - 1)
+    known = F.coalesce("near", F.array().cast("array<int>"))
+    return blocks.select("node_id", "first_id",
+                         F.transform(columns.cast("array<int>"), lambda j: F.array_contains(known, j).cast("tinyint")).alias("row"))
+
+
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node_id, meter, degree (0 for isolated nodes)."""
     ends = edges.select(F.col("src_id").alias("node_id")).unionByName(edges.select(F.col("dst_id").alias("node_id")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlens.functions import normalize_code
@@ -33,13 +33,28 @@ def orphan_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return unregistered.unionByName(silent)
 
 
-def feeder_hourly_load(grid: DataFrame, register: DataFrame) -> DataFrame:
+def registration_periods(meters: DataFrame) -> DataFrame:
+    """Per normalised code and registration: ``feeder_code`` and the days [valid_from, valid_until) it is in force.
+
+    A registration ends when the next one of its meter begins. Of several that
+    begin on one day, the one with the largest id counts. A null ``valid_from``
+    means from the beginning, a null ``valid_until`` until today.
+    """
+    keyed = meters.select(normalize_code("meter_code").alias("meter"), "valid_from", "meter_id", "feeder_code")
+    best = keyed.groupBy("meter", "valid_from").agg(F.max(F.struct("meter_id", "feeder_code")).alias("b"))
+    later = F.lead("valid_from").over(Window.partitionBy("meter").orderBy(F.col("valid_from").asc_nulls_first()))
+    return best.select("meter", "valid_from", later.alias("valid_until"), "b.feeder_code")
+
+
+def feeder_hourly_load(grid: DataFrame, periods: DataFrame) -> DataFrame:
     """Per feeder and grid hour: summed meter values and the number of meters.
 
-    Meters are placed on feeders by the registration in force; a meter with no
-    registration or no known feeder falls under a null feeder.
+    Every hour of a meter is placed on the feeder of the registration in force
+    at that hour. Hours without one (before the first registration, say), or
+    with no known feeder, fall under a null feeder.
     """
-    feeders = register.select(F.col("meter_code").alias("meter"), "feeder_code")
-    placed = grid.join(feeders, "meter", "left")
-    return placed.groupBy("feeder_code", "t", "hour_ts").agg(
-        F.sum("value").alias("load_total"), F.count(F.lit(1)).alias("n_meters"))
+    began = F.col("p.valid_from").isNull() | (F.col("g.hour_ts") >= F.col("p.valid_from").cast("timestamp_ntz"))
+    lasts = F.col("p.valid_until").isNull() | (F.col("g.hour_ts") < F.col("p.valid_until").cast("timestamp_ntz"))
+    placed = grid.alias("g").join(periods.alias("p"), (F.col("g.meter") == F.col("p.meter")) & began & lasts, "left")
+    return placed.groupBy("p.feeder_code", "g.t", "g.hour_ts").agg(
+        F.sum("g.value").alias("load_total"), F.count(F.lit(1)).alias("n_meters"))

@@ -9,34 +9,56 @@ from feederlens.functions.quantiles import exact_quantiles
 from feederlens.operators import graph as G
 from feederlens.operators import components as CC
 from feederlens.plans.common import hourly
-from feederlens.session import checkpoint_root
+from feederlens.session import work_dir
+from feederlens.sources import storage
 
 THRESHOLD = 0.85
 QUANTILES = (0.25, 0.50, 0.75, 0.85, 0.90)
 
 
-def build_graph(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
-                exact: bool = True, least: float | None = THRESHOLD) -> G.CorrelationGraph:
-    """Nodes and the pairs that correlate by ``least`` or more (None: all), stored for every later step."""
-    checkpoint_root(spark)
-    h = hourly(spark, base_dir)
-    grid = h.grid()
-    nodes = G.graph_nodes(grid, h.prefix_hours).checkpoint(eager=True)
-    vectors = G.standardized_vectors(grid, nodes, h.prefix_hours)
-    pairs = G.pairwise_pearson(vectors, exact=exact, least=least).checkpoint(eager=True)
-    return G.CorrelationGraph(nodes, pairs, threshold)
+def stored(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table under ``folder`` and read it back."""
+    path = storage.join(folder, name)
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def graph_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
-    h = hourly(spark, base_dir)
-    nodes = G.graph_nodes(h.grid(), h.prefix_hours)
+def some_nodes(nodes: DataFrame) -> DataFrame:
+    """The node list itself; it is an error if it is empty."""
     if nodes.isEmpty():
         raise ValueError("the graph has no node: every meter is constant over the prefix")
     return nodes
 
 
-def pairwise_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir, least=None)
+def store_edges(g: G.CorrelationGraph, folder: str) -> DataFrame:
+    """The named edge table, stored as ``edges``, with the 0/1 matrix beside it as ``adjacency``."""
+    edges = stored(g.named(g.edges()), folder, "edges")
+    stored(G.adjacency_rows(g.nodes, edges), folder, "adjacency")
+    return edges
+
+
+def build_graph(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD, exact: bool = True,
+                least: float | None = THRESHOLD, folder: str | None = None, ratio: float = 0.7) -> G.CorrelationGraph:
+    """Nodes and the pairs that correlate by ``least`` or more (None: all), for every later step.
+
+    They are stored as ``nodes`` and ``pairs`` under ``folder``, a new work folder if not given.
+    """
+    folder = folder or work_dir(spark, "graph")
+    h = hourly(spark, base_dir, ratio)
+    nodes = stored(G.graph_nodes(h.grid(), h.prefix_hours), folder, "nodes")
+    vectors = G.standardized_vectors(h.grid(), nodes, h.prefix_hours)
+    return G.CorrelationGraph(nodes, stored(G.pairwise_pearson(vectors, exact=exact, least=least), folder, "pairs"), threshold)
+
+
+def graph_nodes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The graph's nodes, stored as ``nodes``."""
+    h = hourly(spark, base_dir)
+    return some_nodes(stored(G.graph_nodes(h.grid(), h.prefix_hours), folder or work_dir(spark, "graph"), "nodes"))
+
+
+def pairwise_correlations(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Correlations of all pairs of nodes, stored as ``pairs``."""
+    g = build_graph(spark, base_dir, least=None, folder=folder)
     return g.named(g.pairs)
 
 
@@ -45,9 +67,10 @@ def correlation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.correlation_summary(g.nodes, g.pairs)
 
 
-def correlation_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir)
-    return g.named(g.edges())
+def correlation_edges(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """The graph's edges, stored as ``edges`` with the 0/1 matrix as ``adjacency``."""
+    folder = folder or work_dir(spark, "graph")
+    return store_edges(build_graph(spark, base_dir, folder=folder), folder)
 
 
 def edge_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,9 +88,11 @@ def isolated_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.isolated_nodes(g.nodes, g.edges())
 
 
-def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir)
-    return G.graph_summary(g.nodes, g.edges(), THRESHOLD)
+def graph_summary(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Five figures about the graph, stored as ``summary``."""
+    folder = folder or work_dir(spark, "graph")
+    g = build_graph(spark, base_dir, folder=folder)
+    return stored(G.graph_summary(g.nodes, g.edges(), THRESHOLD), folder, "summary")
 
 
 def connected_components(spark: SparkSession, base_dir: str) -> DataFrame:

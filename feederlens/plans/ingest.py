@@ -132,17 +132,17 @@ def orphan_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feeder_hourly_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly load of every feeder, from the hourly grid and the current register."""
-    register = RG.current_register(read_table(spark, base_dir, "meters"))
-    return RG.feeder_hourly_load(hourly(spark, base_dir).grid(), register).select(
+    """Hourly load of every feeder, from the hourly grid and the registrations in force."""
+    periods = RG.registration_periods(read_table(spark, base_dir, "meters"))
+    return RG.feeder_hourly_load(hourly(spark, base_dir).grid(), periods).select(
         "feeder_code", "t", "hour_ts", "load_total", "n_meters")
 
 
 def feeder_congestion_hours(spark: SparkSession, base_dir: str, q: float = 0.95) -> DataFrame:
     """Per feeder: its own q-percentile threshold over the first 70 % of hours, and 0/1 labels."""
     h = hourly(spark, base_dir)
-    register = RG.current_register(read_table(spark, base_dir, "meters"))
-    loads = RG.feeder_hourly_load(h.grid(), register)
+    periods = RG.registration_periods(read_table(spark, base_dir, "meters"))
+    loads = RG.feeder_hourly_load(h.grid(), periods)
     thr = (loads.where(F.col("t") < h.prefix_hours).groupBy("feeder_code")
                 .agg(F.percentile("load_total", F.lit(float(q))).alias("threshold")))
     out = loads.join(thr, loads["feeder_code"].eqNullSafe(thr["feeder_code"]), "inner").drop(thr["feeder_code"])

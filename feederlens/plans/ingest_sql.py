@@ -86,14 +86,17 @@ SELECT hour_ts, sum(value) AS load_total, count(*) AS n_meters FROM per_meter GR
 
 FEEDER_CTES = HOURLY_CTES + r"""
 , reg AS (
-  SELECT code AS meter, feeder_code FROM (
-    SELECT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS code, feeder_code,
-           row_number() OVER (PARTITION BY upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g'))
-                              ORDER BY valid_from DESC, meter_id DESC) AS rn
-    FROM meters) WHERE rn = 1),
+  SELECT meter, feeder_code, valid_from,
+         lead(valid_from) OVER (PARTITION BY meter ORDER BY valid_from NULLS FIRST) AS valid_until
+  FROM (SELECT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS meter, feeder_code, valid_from,
+               row_number() OVER (PARTITION BY upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')), valid_from
+                                  ORDER BY meter_id DESC) AS rn
+        FROM meters) WHERE rn = 1),
 floads AS (
   SELECT r.feeder_code, g.t, g.hour_ts, sum(g.value) AS load_total, count(*) AS n_meters
-  FROM grid g LEFT JOIN reg r USING (meter) GROUP BY 1, 2, 3)
+  FROM grid g LEFT JOIN reg r ON g.meter = r.meter AND (r.valid_from IS NULL OR g.hour_ts >= r.valid_from)
+                              AND (r.valid_until IS NULL OR g.hour_ts < r.valid_until)
+  GROUP BY 1, 2, 3)
 """
 
 FEEDER_HOURLY_LOAD_SQL = FEEDER_CTES + "SELECT feeder_code, t, hour_ts, load_total, n_meters FROM floads"

@@ -21,6 +21,7 @@ from feederlens.operators import splits as SP
 from feederlens.operators import summaries as S
 from feederlens.operators.components import connected_components, with_component_sizes
 from feederlens.operators.hourly import hourly_data
+from feederlens.plans.graph import build_graph, some_nodes, store_edges, stored
 from feederlens.sources import storage
 from feederlens.sources.readings import clean_readings
 from feederlens.sources.tables import read_table
@@ -209,39 +210,15 @@ def graph_topology_job(spark: SparkSession, base_dir: str, out_dir: str, thresho
     stored form of the matrix; the edge table is its sparse form.
     """
     root = storage.join(out_dir, "graph")
-    h = hourly_data(clean_readings(read_table(spark, base_dir, "meter_readings")), ratio)
-    grid = h.grid()
-    nodes_path = storage.join(root, "nodes")
-    G.graph_nodes(grid, h.prefix_hours).write.mode("overwrite").parquet(nodes_path)
-    nodes = spark.read.parquet(nodes_path)
-    if nodes.isEmpty():
-        raise ValueError("the graph has no node: every meter is constant over the prefix")
-    pairs_path = storage.join(root, "pairs")
-    G.pairwise_pearson(G.standardized_vectors(grid, nodes, h.prefix_hours)).write.mode("overwrite").parquet(pairs_path)
-    g = G.CorrelationGraph(nodes, spark.read.parquet(pairs_path), threshold)
-    edges_path = storage.join(root, "edges")
-    g.named(g.edges()).write.mode("overwrite").parquet(edges_path)
-    edges = spark.read.parquet(edges_path)
-    n = nodes.agg(F.count(F.lit(1))).scalar()
-    both = G.edge_index(edges, fail_if_empty=False)
-    neigh = both.groupBy("src_id").agg(F.collect_set("dst_id").alias("nb"))
-    adjacency = (nodes.select(F.col("node_id").alias("src_id")).join(neigh, "src_id", "left")
-                      .withColumn("ids", F.sequence(F.lit(0), (n - 1).cast("int")))
-                      .withColumn("nb", F.coalesce("nb", F.array().cast("array<int>"))))
-    adjacency = adjacency.select(
-        F.col("src_id").alias("node_id"),
-        F.transform("ids", lambda j: F.when(F.array_contains("nb", j), 1).otherwise(0).cast("tinyint")).alias("row"))
-    adjacency.write.mode("overwrite").parquet(storage.join(root, "adjacency"))
-    G.graph_summary(nodes, edges, threshold).write.mode("overwrite").parquet(storage.join(root, "summary"))
-    degrees = G.node_degrees(nodes, edges)
-    degrees.write.mode("overwrite").parquet(storage.join(root, "degrees"))
-    comp = with_component_sizes(connected_components(nodes.select("node_id", "meter"), edges))
-    comp.write.mode("overwrite").parquet(storage.join(root, "components"))
-    stats = spark.read.parquet(storage.join(root, "degrees")).agg(
-        F.avg("degree").alias("mean_degree"), F.max("degree").alias("max_degree"), F.min("degree").alias("min_degree"))
-    comps = spark.read.parquet(storage.join(root, "components")).agg(
-        F.count_distinct("component").alias("n_components"), F.max("size").alias("largest"))
-    stats.join(comps, how="inner").write.mode("overwrite").parquet(storage.join(root, "report"))
+    g = build_graph(spark, base_dir, threshold, least=None, folder=root, ratio=ratio)
+    some_nodes(g.nodes)
+    edges = store_edges(g, root)
+    stored(G.graph_summary(g.nodes, edges, threshold), root, "summary")
+    degrees = stored(G.node_degrees(g.nodes, edges), root, "degrees")
+    comp = stored(with_component_sizes(connected_components(g.nodes.select("node_id", "meter"), edges)), root, "components")
+    stats = degrees.agg(F.avg("degree").alias("mean_degree"), F.max("degree").alias("max_degree"), F.min("degree").alias("min_degree"))
+    comps = comp.agg(F.count_distinct("component").alias("n_components"), F.max("size").alias("largest"))
+    stored(stats.join(comps, how="inner"), root, "report")
     return edges.select("src_id", "dst_id", "src_meter", "dst_meter", "r")
 
 
