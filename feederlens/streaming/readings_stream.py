@@ -1,22 +1,19 @@
-"""Streaming ingest of head-end readings with keyed upserts.
-
-The stream keeps, in Spark's state store, the winning version of every
-(meter, reading_ts) key (a streaming aggregate of the same version key the
-batch cleaning uses) and runs in update mode, so each micro-batch emits
-only the keys whose winner changed. ``foreachBatch`` writes those rows to a
-change-log folder named after the batch id; a batch replayed after a failure
-rewrites the same folder with the same rows, so the log is exactly-once
-together with the checkpoint. The clean table is the latest logged version
-per key.
-
-The hourly-load stream reuses the same state, counts only rows received
-within the lateness allowance of their hour, and at every batch writes the
-hours whose allowance has passed on the arrival clock, each exactly once.
+"""Streaming ingest of head-end readings, without state in the stream.
+
+Every micro-batch is first logged as it came, in a folder named after the batch
+id; a batch replayed after a failure rewrites the same folder with the same rows.
+What is derived from the log then depends on nothing else, so a stop at any point
+loses and doubles nothing, and nothing has to be remembered between batches:
+
+* the clean table is rebuilt for the reading days that the batch touches;
+* the hourly load tests every row by itself for lateness, so a meter whose clock
+  is wrong can't make others late. An hour is written once, by the batch in which
+  its allowance passes on the arrival clock.
 """
 
 from __future__ import annotations
 
-import datetime
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,157 +21,110 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feederlens.functions import hour_index, hour_start
 from feederlens.sources import storage
-from feederlens.sources.readings import latest_versions, normalized_readings, version_key
-from feederlens.sources.schemas import CLEAN_READINGS, METER_READINGS
+from feederlens.sources.readings import latest_versions, normalized_readings
+from feederlens.sources.schemas import METER_READINGS
 
 CLEAN_COLUMNS = ["meter", "reading_ts", "kw", "quality", "received_at"]
+DAY_SCHEMA = "meter string, reading_ts timestamp_ntz, kw double, quality string, received_at timestamp_ntz, reading_day date"
+LOG_SCHEMA = DAY_SCHEMA + ", epoch int"
 
 
-def _stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(METER_READINGS)
-                 .option("maxFilesPerTrigger", int(files_per_batch))
-                 .parquet(source_dir))
-
-
-def _upsert_state(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("meter", "reading_ts").agg(F.max(version_key()).alias("_v"))
-    return best.select("meter", "reading_ts", F.col("_v.kw").alias("kw"), F.col("_v.quality").alias("quality"),
-                       F.col("_v.received_at").alias("received_at"))
+def _start(spark: SparkSession, source_dir: str, target_dir: str, files_per_batch: int, available_now: bool, write) -> StreamingQuery:
+    files = spark.readStream.schema(METER_READINGS).option("maxFilesPerTrigger", int(files_per_batch)).parquet(source_dir)
+    writer = (normalized_readings(files).writeStream
+              .option("checkpointLocation", storage.join(target_dir, "_checkpoint")).foreachBatch(write))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 
-# The change log: one folder per micro-batch (epoch=N), partitioned by reading day.
-LOG_SCHEMA = ("meter string, reading_ts timestamp_ntz, kw double, quality string, received_at timestamp_ntz, "
-              "batch long, reading_day date")
-ROOT_LOG_SCHEMA = LOG_SCHEMA + ", epoch int"
+def _log(batch: DataFrame, batch_id: int, target_dir: str) -> DataFrame:
+    """Store a micro-batch in its own folder, by reading day, and read it back."""
+    path = storage.join(target_dir, "log", f"epoch={int(batch_id):09d}")
+    (batch.select(*CLEAN_COLUMNS).withColumn("reading_day", F.to_date("reading_ts"))
+          .write.mode("overwrite").partitionBy("reading_day").parquet(path))
+    return batch.sparkSession.read.schema(DAY_SCHEMA).parquet(path)
 
 
-def _batch_folder(log_dir: str, batch_id: int) -> str:
-    return storage.join(log_dir, f"epoch={int(batch_id):09d}")
-
-
-def _log_writer(log_dir: str):
-    """Write a micro-batch's changed keys to its own folder, partitioned by reading day."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-              .withColumn("reading_day", F.to_date("reading_ts"))
-              .write.mode("overwrite").partitionBy("reading_day").parquet(_batch_folder(log_dir, batch_id)))
-    return write
+def _logged(spark: SparkSession, target_dir: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(storage.join(target_dir, "log"))
 
 
 def start_upsert_stream(spark: SparkSession, source_dir: str, target_dir: str,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start (or resume from its checkpoint) the upsert stream of ``source_dir`` into ``target_dir``."""
-    rows = normalized_readings(_stream(spark, source_dir, files_per_batch))
-    writer = (_upsert_state(rows).writeStream.outputMode("update")
-              .option("checkpointLocation", storage.join(target_dir, "_checkpoint"))
-              .foreachBatch(_log_writer(storage.join(target_dir, "changes"))))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = [r[0] for r in _log(batch, batch_id, target_dir).select("reading_day").distinct().collect()]
+        touched = _logged(batch.sparkSession, target_dir).where(F.col("reading_day").isin(days))
+        (latest_versions(touched).withColumn("reading_day", F.to_date("reading_ts"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("reading_day").parquet(storage.join(target_dir, "readings")))
+    return _start(spark, source_dir, target_dir, files_per_batch, available_now, write)
 
 
 def read_upserted(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The clean table: for every key, the version logged by the latest batch."""
-    log = storage.join(target_dir, "changes")
-    if not storage.list_names(spark, log):
-        return spark.createDataFrame([], CLEAN_READINGS)
-    changes = spark.read.schema(ROOT_LOG_SCHEMA).parquet(log)
-    best = changes.groupBy("meter", "reading_ts").agg(
-        F.max(F.struct("batch", "kw", "quality", "received_at")).alias("b"))
-    return best.select("meter", "reading_ts", F.col("b.kw").alias("kw"), F.col("b.quality").alias("quality"),
-                       F.col("b.received_at").alias("received_at"))
+    """The clean table: the winning version of every (meter, reading_ts)."""
+    path = storage.join(target_dir, "readings")
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], DAY_SCHEMA).select(*CLEAN_COLUMNS)
+    return spark.read.schema(DAY_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def run_upsert_stream(spark: SparkSession, source_dir: str, target_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Process everything available in ``source_dir`` and return the clean table."""
-    q = start_upsert_stream(spark, source_dir, target_dir, files_per_batch)
-    q.awaitTermination()
+    start_upsert_stream(spark, source_dir, target_dir, files_per_batch).awaitTermination()
     return read_upserted(spark, target_dir)
 
 
-# ---------------------------------------------------------------- hourly load
+def _closes(allowance_hours: int) -> F.Column:
+    """When the allowance of a reading's hour has passed."""
+    return F.timestamp_add("HOUR", F.lit(int(allowance_hours) + 1), hour_start(hour_index("reading_ts")))
 
-def _allowed(rows: DataFrame, allowance_hours: int) -> DataFrame:
-    h = hour_index("reading_ts")
-    close = F.timestamp_add("HOUR", F.lit(int(allowance_hours) + 1), hour_start(h))
-    return rows.where(F.col("received_at") < close)
 
+def hourly_load(readings: DataFrame, allowance_hours: int = 2) -> DataFrame:
+    """hour_ts, load_total and n_meters from normalised readings that arrived within the allowance.
 
-def hourly_from_clean(clean: DataFrame) -> DataFrame:
-    """hour_ts, load_total, n_meters from counted clean rows (mean per meter and hour, null as 0)."""
+    Of several versions of a reading, the latest that was in time counts. The
+    load sums the mean of every meter, a null reading as 0.
+    """
+    clean = latest_versions(readings.where(F.col("received_at") < _closes(allowance_hours)))
     per_meter = (clean.withColumn("h", hour_index("reading_ts")).groupBy("h", "meter")
                       .agg(F.avg(F.coalesce("kw", F.lit(0.0))).alias("value")))
-    per_hour = per_meter.groupBy("h").agg(F.sum("value").alias("load_total"),
-                                          F.count(F.lit(1)).alias("n_meters"))
+    per_hour = per_meter.groupBy("h").agg(F.sum("value").alias("load_total"), F.count(F.lit(1)).alias("n_meters"))
     return per_hour.select(hour_start("h").alias("hour_ts"), "load_total", "n_meters")
 
 
-def _parse_clock(text: str) -> datetime.datetime:
-    """Parse a stored clock value back into a datetime."""
-    return datetime.datetime.fromisoformat(text)
-
-
-def _hourly_writer(spark: SparkSession, target_dir: str, allowance_hours: int):
-    log_dir = storage.join(target_dir, "changes")
-    closed_dir = storage.join(target_dir, "closed_hours")
-    clocks = storage.join(target_dir, "_clocks")
+def start_hourly_load_stream(spark: SparkSession, source_dir: str, target_dir: str, allowance_hours: int = 2,
+                             files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start (or resume) the stream that writes each hour's load to ``closed_hours`` once its allowance has passed."""
+    clock_path = lambda batch_id: storage.join(target_dir, "_clocks", f"{int(batch_id):09d}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _log_writer(log_dir)(batch, batch_id)
-        prev_text = storage.read_text(spark, storage.join(clocks, f"{int(batch_id) - 1:09d}"))
-        # The latest arrival of the batch always wins its key, so the changed
-        # rows carry the arrival clock.
-        batch_max = (spark.read.schema(LOG_SCHEMA).parquet(_batch_folder(log_dir, batch_id))
-                          .agg(F.max("received_at")).first()[0])
-        prev = None if prev_text in (None, "None") else prev_text
-        clock = max(x for x in (batch_max, prev and _parse_clock(prev)) if x is not None) if (batch_max or prev) else None
-        storage.write_text(spark, storage.join(clocks, f"{int(batch_id):09d}"), str(clock))
-        if clock is None:
+        session = batch.sparkSession
+        latest = _log(batch, batch_id, target_dir).agg(F.max("received_at")).first()[0]
+        text = storage.read_text(session, clock_path(batch_id - 1))
+        before = dt.datetime.fromisoformat(text) if text else None
+        clock = max((x for x in (before, latest) if x is not None), default=None)
+        storage.write_text(session, clock_path(batch_id), clock.isoformat() if clock else "")
+        if clock == before:
             return
-        gap = int(allowance_hours) + 1
-        hi = F.timestamp_add("HOUR", F.lit(-gap), F.lit(str(clock)).cast("timestamp_ntz"))
-        # Only the hours closing in this batch are read; the day filter prunes
-        # the log's reading-day partitions.
-        upper = F.timestamp_add("HOUR", F.lit(1), hi)
-        changes = spark.read.schema(ROOT_LOG_SCHEMA).parquet(log_dir).where(
-            (F.col("reading_ts") < upper) & (F.col("reading_day") <= F.to_date(upper)))
-        if prev is not None:
-            lo = F.timestamp_add("HOUR", F.lit(-gap), F.lit(prev).cast("timestamp_ntz"))
-            changes = changes.where((F.col("reading_ts") >= lo) & (F.col("reading_day") >= F.to_date(lo)))
-        best = changes.groupBy("meter", "reading_ts").agg(
-            F.max(F.struct("batch", "kw", "quality", "received_at")).alias("b"))
-        clean = best.select("meter", "reading_ts", F.col("b.kw").alias("kw"))
-        closes = F.timestamp_add("HOUR", F.lit(gap), F.col("hour_ts"))
-        newly = hourly_from_clean(clean).where(closes <= F.lit(str(clock)).cast("timestamp_ntz"))
-        if prev is not None:
-            newly = newly.where(closes > F.lit(prev).cast("timestamp_ntz"))
-        newly.write.mode("overwrite").parquet(storage.join(closed_dir, f"batch={int(batch_id):09d}"))
-    return write
+        at = lambda moment: F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+        gap = dt.timedelta(hours=allowance_hours + 1)
+        due = _logged(session, target_dir).where((F.col("reading_day") <= F.lit((clock - gap).date())) & (_closes(allowance_hours) <= at(clock)))
+        if before:
+            due = due.where((F.col("reading_day") >= F.lit((before - gap).date())) & (_closes(allowance_hours) > at(before)))
+        hourly_load(due, allowance_hours).write.mode("overwrite").parquet(
+            storage.join(target_dir, "closed_hours", f"batch={int(batch_id):09d}"))
+    return _start(spark, source_dir, target_dir, files_per_batch, available_now, write)
 
 
 def run_hourly_load_stream(spark: SparkSession, source_dir: str, target_dir: str,
                            allowance_hours: int = 2, files_per_batch: int = 1) -> DataFrame:
-    """Streaming hourly network load with a lateness allowance after each hour.
-
-    Rows received at or after the end of their hour plus the allowance are
-    dropped, with their corrections. The watermark on the hour (allowance
-    plus one hour behind the latest hour seen) lets the state store drop
-    keys of closed hours. Returns the hourly loads over everything processed.
-    """
-    rows = _allowed(normalized_readings(_stream(spark, source_dir, files_per_batch)), allowance_hours)
-    # Watermarks need a zoned timestamp; the session zone is UTC, so the cast keeps the wall time.
-    rows = rows.withColumn("hour_wm", hour_start(hour_index("reading_ts")).cast("timestamp"))
-    rows = rows.withWatermark("hour_wm", f"{int(allowance_hours) + 1} hours")
-    best = rows.groupBy("hour_wm", "meter", "reading_ts").agg(F.max(version_key()).alias("_v"))
-    state = best.select("meter", "reading_ts", F.col("_v.kw").alias("kw"), F.col("_v.quality").alias("quality"),
-                        F.col("_v.received_at").alias("received_at"))
-    q = (state.writeStream.outputMode("update")
-              .option("checkpointLocation", storage.join(target_dir, "_checkpoint"))
-              .foreachBatch(_hourly_writer(spark, target_dir, allowance_hours))
-              .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return hourly_from_clean(read_upserted(spark, target_dir))
+    """Process everything available and return the load of every hour so far, those still open included."""
+    start_hourly_load_stream(spark, source_dir, target_dir, allowance_hours, files_per_batch).awaitTermination()
+    if not storage.exists(spark, storage.join(target_dir, "log")):
+        return hourly_load(spark.createDataFrame([], DAY_SCHEMA), allowance_hours)
+    return hourly_load(_logged(spark, target_dir), allowance_hours)
 
 
 def batch_hourly_load(raw: DataFrame, allowance_hours: int = 2) -> DataFrame:
-    """The same hourly loads computed in one batch, for checking the stream."""
-    return hourly_from_clean(latest_versions(_allowed(normalized_readings(raw), allowance_hours)))
+    """The same hourly loads computed in one batch from raw readings."""
+    return hourly_load(normalized_readings(raw), allowance_hours)

@@ -72,6 +72,23 @@ def test_hourly_stream_matches_batch(spark):
     assert emitted.where("count > 1").count() == 0
 
 
+def test_a_clock_set_ahead_makes_no_other_meter_late(spark):
+    """Also stops and restarts the stream; every closed hour is written once, with its final load."""
+    ahead = T0 + dt.timedelta(days=30)
+    rows = sorted([*_rows(), ("MT_9", ahead, 5.0, "A", T0 + dt.timedelta(minutes=20))], key=lambda r: r[4])
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    drop, target = os.path.join(base, "drop"), os.path.join(base, "target")
+    _write_slices(spark, drop, rows[:60], 0, 2)
+    run_hourly_load_stream(spark, os.path.join(drop, "*"), target)
+    _write_slices(spark, drop, rows[60:], 2, 2)
+    got = {r.hour_ts: (r.load_total, r.n_meters) for r in run_hourly_load_stream(spark, os.path.join(drop, "*"), target).collect()}
+    assert got == {r.hour_ts: (r.load_total, r.n_meters) for r in batch_hourly_load(spark.createDataFrame(rows, METER_READINGS)).collect()}
+    assert len(got) == 11 and got[ahead] == (5.0, 1)
+    closed = [(r.hour_ts, (r.load_total, r.n_meters)) for r in spark.read.parquet(os.path.join(target, "closed_hours")).collect()]
+    arrived = max(r[4] for r in rows)
+    assert sorted(closed) == sorted((h, v) for h, v in got.items() if h + dt.timedelta(hours=3) <= arrived)
+
+
 def test_merge_is_idempotent_and_equals_clean_load(spark):
     from feederlens.plans.ingest import read_store, upsert_readings
     from feederlens.sources.readings import normalized_readings
