@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederlens.functions import safe_div
+from feederlens.functions import EPOCH_NTZ, safe_div
 
 SCORE = "prob_congestion"
 
@@ -239,3 +239,60 @@ def compare_models(df: DataFrame, run_cols: Sequence[str] = ("run_id", "model"))
         F.avg(F.when(F.col("model") == "gbt", F.col("v"))).alias("gbt"),
         F.avg(F.when(F.col("model") == "gcn", F.col("v"))).alias("gcn"))
     return wide.select("metric", "gbt", "gcn", (F.col("gcn") - F.col("gbt")).alias("diff"))
+
+
+def _cut_off_scores(hit: Column, positive: Column) -> tuple[Column, Column, Column]:
+    """Precision, recall and F1 of the prediction ``hit`` as aggregates; 0 where nothing can be counted."""
+    tp, fp, fn = F.count_if(hit & positive), F.count_if(hit & ~positive), F.count_if(~hit & positive)
+    return safe_div(tp, tp + fp), safe_div(tp, tp + fn), safe_div(2 * tp, 2 * tp + fp + fn)
+
+
+def tuned_thresholds(df: DataFrame, score: str = SCORE) -> DataFrame:
+    """Per run: the score cut-off with the best F1 on val, and how it does on test beside a cut-off of 0.5.
+
+    Every score of val is a candidate, and the higher one wins a tie. Without a
+    positive in val there is no cut-off; without test rows the test columns are null.
+    """
+    positive = F.coalesce(F.col("y_true") == 1, F.lit(False))
+    rows = df.where(F.col(score).isNotNull() & ~F.isnan(score)).select("run_id", "split", F.col(score).alias("s"), positive.alias("y"))
+    points = (rows.where("split = 'val'").groupBy("run_id", "s")
+                  .agg(F.count_if("y").alias("pos"), F.count(F.lit(1)).alias("n")))
+    above, all_ = _cum(["run_id"], F.desc("s")), Window.partitionBy("run_id")
+    points = points.select("run_id", "s", F.sum("pos").over(all_).alias("P"),
+                           (2 * F.sum("pos").over(above) / (F.sum("n").over(above) + F.sum("pos").over(all_))).alias("f1"))
+    best = points.where("P > 0").groupBy("run_id").agg(F.max(F.struct("f1", "s")).alias("b"))
+    best = best.select("run_id", F.col("b.s").alias("threshold"), F.col("b.f1").alias("val_f1"))
+    tuned = _cut_off_scores(F.col("s") >= F.col("threshold"), F.col("y"))
+    test = (rows.where("split = 'test'").join(best.select("run_id", "threshold"), "run_id", "left").groupBy("run_id", "threshold")
+                .agg(*(c.alias(n) for c, n in zip(tuned, ("p", "r", "f"), strict=True)),
+                     _cut_off_scores(F.col("s") > 0.5, F.col("y"))[2].alias("test_f1_half")))
+    known = lambda c: F.when(F.col("threshold").isNotNull(), F.col(c))
+    return (rows.select("run_id").distinct().join(best, "run_id", "left").join(test.drop("threshold"), "run_id", "left")
+                .select("run_id", "threshold", "val_f1", known("p").alias("test_precision"), known("r").alias("test_recall"),
+                        known("f").alias("test_f1"), "test_f1_half"))
+
+
+def split_leakage(df: DataFrame, hours: int = 24) -> DataFrame:
+    """Per network run and held-out split: samples whose window of ``hours`` hours overlaps one of train.
+
+    Time is cut into spans as long as a window. Two samples of one span always
+    overlap, and of the spans beside it only the nearest train sample matters,
+    so train shrinks to a first and last instant per span before the join.
+    """
+    width = int(hours) * 3_600_000_000
+    at = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), F.col("sample_ts"))
+    samples = (df.where("model = 'gcn'").groupBy("run_id", "split", "sample_index").agg(F.min(at).alias("at"))
+                 .withColumn("span", F.floor(F.col("at") / width)))
+    train = samples.where("split = 'train'")
+    spans = train.where("at is not null").groupBy("run_id", "span").agg(F.min("at").alias("lo"), F.max("at").alias("hi"))
+    near = (spans.select("run_id", "lo", "hi", "span", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("step"))
+                 .groupBy("run_id", (F.col("span") + F.col("step")).alias("span"))
+                 .agg(F.max(F.when(F.col("step") == 1, F.col("hi"))).alias("before"), F.count_if(F.col("step") == 0).alias("same"),
+                      F.min(F.when(F.col("step") == -1, F.col("lo"))).alias("after")))
+    overlaps = (F.col("same") > 0) | (F.col("at") - F.col("before") < width) | (F.col("after") - F.col("at") < width)
+    held = samples.where("split in ('val', 'test')").join(near, ["run_id", "span"], "left").groupBy("run_id", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(overlaps).alias("n_overlap"), F.min("at").alias("first"))
+    last = train.groupBy("run_id").agg(F.max("at").alias("last"))
+    return held.join(last, "run_id", "left").select(
+        "run_id", "split", "n", "n_overlap", (F.col("n_overlap") / F.col("n")).alias("share_overlap"),
+        (F.col("first") > F.col("last")).alias("after_train"))

@@ -33,17 +33,17 @@ def orphan_readings(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return unregistered.unionByName(silent)
 
 
-def registration_periods(meters: DataFrame) -> DataFrame:
-    """Per normalised code and registration: ``feeder_code`` and the days [valid_from, valid_until) it is in force.
+def registration_periods(meters: DataFrame, columns: tuple[str, ...] = ("feeder_code",)) -> DataFrame:
+    """Per normalised code and registration: ``columns`` and the days [valid_from, valid_until) it is in force.
 
     A registration ends when the next one of its meter begins. Of several that
     begin on one day, the one with the largest id counts. A null ``valid_from``
     means from the beginning, a null ``valid_until`` until today.
     """
-    keyed = meters.select(normalize_code("meter_code").alias("meter"), "valid_from", "meter_id", "feeder_code")
-    best = keyed.groupBy("meter", "valid_from").agg(F.max(F.struct("meter_id", "feeder_code")).alias("b"))
+    keyed = meters.select(normalize_code("meter_code").alias("meter"), "valid_from", "meter_id", *columns)
+    best = keyed.groupBy("meter", "valid_from").agg(F.max(F.struct("meter_id", *columns)).alias("b"))
     later = F.lead("valid_from").over(Window.partitionBy("meter").orderBy(F.col("valid_from").asc_nulls_first()))
-    return best.select("meter", "valid_from", later.alias("valid_until"), "b.feeder_code")
+    return best.select("meter", "valid_from", later.alias("valid_until"), "b.meter_id", *(f"b.{c}" for c in columns))
 
 
 def feeder_hourly_load(grid: DataFrame, periods: DataFrame) -> DataFrame:
@@ -58,3 +58,18 @@ def feeder_hourly_load(grid: DataFrame, periods: DataFrame) -> DataFrame:
     placed = grid.alias("g").join(periods.alias("p"), (F.col("g.meter") == F.col("p.meter")) & began & lasts, "left")
     return placed.groupBy("p.feeder_code", "g.t", "g.hour_ts").agg(
         F.sum("g.value").alias("load_total"), F.count(F.lit(1)).alias("n_meters"))
+
+
+def contracted_power_breaches(means: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per registration: its hours with readings, the highest, and how many are above the contracted power.
+
+    ``means`` holds meter, hour_ts and value. An hour belongs to the registration
+    in force on its day; hours before a meter's first one are left out.
+    """
+    periods = registration_periods(meters.where("valid_from is not null"), ("contracted_kw",)).alias("p")
+    day = F.to_date("m.hour_ts")
+    in_force = (day >= F.col("p.valid_from")) & (F.col("p.valid_until").isNull() | (day < F.col("p.valid_until")))
+    hours = means.alias("m").join(periods, (F.col("m.meter") == F.col("p.meter")) & in_force)
+    over = F.when(F.col("contracted_kw").isNotNull(), F.count_if(F.col("value") > F.col("contracted_kw")))
+    return hours.groupBy("meter_id", "p.meter", "contracted_kw").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.max("value").alias("peak_kw"), over.alias("n_over"))

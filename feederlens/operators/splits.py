@@ -159,3 +159,18 @@ def assign_batches(samples: DataFrame, group_cols: list[str], batch_size: int =
     return (ranked.withColumn("eval_batch", F.floor(F.col(index_col) / F.lit(batch_size)).cast("long"))
                   .withColumn("train_batch", F.floor(F.col("_pos") / F.lit(batch_size)).cast("long"))
                   .drop("_h", "_pos"))
+
+
+def epoch_batches(samples: DataFrame, runs: DataFrame) -> DataFrame:
+    """The shuffled training batch of every sample in every epoch of a run.
+
+    ``samples`` holds run_id and sample_index, ``runs`` a row per run with epochs,
+    batch_size and random_state. The order is a hash seeded by run and epoch.
+    """
+    runs = runs.where("epochs >= 1 and batch_size >= 1").select(
+        "run_id", "batch_size", "random_state", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
+    keyed = samples.select("run_id", "sample_index").distinct().join(runs, "run_id").withColumn(
+        "_h", F.xxhash64("random_state", "epoch", "run_id", "sample_index"))
+    ranked = bucketed_rank(keyed, ["_h", "sample_index"], hash_bucket("_h"), ["run_id", "epoch"], name="position")
+    return ranked.select("run_id", "epoch", "sample_index", "position",
+                         F.floor(F.col("position") / F.col("batch_size")).cast("long").alias("batch"))

@@ -95,6 +95,19 @@ def gbt_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return gbt_search_job(spark, base_dir, work_dir(spark, "gbt_search"))
 
 
+def preset_importance_job(spark: SparkSession, base_dir: str, out_dir: str, params: dict | None = None) -> DataFrame:
+    """Which meters drive the classifier with the preset settings; also stored under ``out_dir``."""
+    feats, names = _features(spark, base_dir, out_dir)
+    model = B.fit(feats.where(F.col("split") == "train"), params or B.PRESET)
+    path = storage.join(out_dir, "importances")
+    B.importances(model, names, spark).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("meter", "importance", "rank")
+
+
+def preset_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return preset_importance_job(spark, base_dir, work_dir(spark, "preset_importance"))
+
+
 def feature_importance_job(spark: SparkSession, base_dir: str, out_dir: str, **kwargs) -> DataFrame:
     """Importances of the refit model written by the baseline job."""
     gbt_baseline_job(spark, base_dir, out_dir, **kwargs)

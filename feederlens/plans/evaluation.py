@@ -62,3 +62,11 @@ def weighted_cross_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.compare_models(predictions(spark, base_dir))
+
+
+def tuned_decision_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.tuned_thresholds(predictions(spark, base_dir))
+
+
+def split_leakage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return E.split_leakage(predictions(spark, base_dir))

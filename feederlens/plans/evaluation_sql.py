@@ -185,3 +185,36 @@ SELECT m.run_id, m.split, n, CASE WHEN n = 0 THEN 0.0 ELSE (tp + tn) / n END AS
        CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1,
        wins.auc AS roc_auc
 FROM m LEFT JOIN wins USING (run_id, split)"""
+
+TUNED_DECISION_THRESHOLD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM score_runs),
+k AS (SELECT run_id, split, prob_congestion AS s, coalesce(y_true = 1, false) AS y FROM r
+      WHERE prob_congestion IS NOT NULL AND NOT isnan(prob_congestion)),
+c AS (SELECT DISTINCT run_id, s FROM k WHERE split = 'val'),
+f AS (
+  SELECT c.run_id, c.s, count(*) FILTER (WHERE k.y) AS p,
+         2 * count(*) FILTER (WHERE k.y AND k.s >= c.s) / (count(*) FILTER (WHERE k.s >= c.s) + count(*) FILTER (WHERE k.y)) AS f1
+  FROM c JOIN k ON k.run_id = c.run_id AND k.split = 'val' GROUP BY c.run_id, c.s),
+best AS (SELECT run_id, s, f1 FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, s DESC) AS rn FROM f WHERE p > 0)
+         WHERE rn = 1),
+t AS (
+  SELECT k.run_id, count(*) FILTER (WHERE y AND k.s >= b.s) AS tp, count(*) FILTER (WHERE k.s >= b.s) AS hits,
+         count(*) FILTER (WHERE y) AS p, count(*) FILTER (WHERE y AND k.s > 0.5) AS tp5, count(*) FILTER (WHERE k.s > 0.5) AS hits5
+  FROM k LEFT JOIN best b ON b.run_id = k.run_id WHERE k.split = 'test' GROUP BY k.run_id)
+SELECT g.run_id, b.s AS threshold, b.f1 AS val_f1,
+       CASE WHEN b.s IS NOT NULL AND t.p IS NOT NULL THEN coalesce(tp / nullif(hits, 0), 0) END AS test_precision,
+       CASE WHEN b.s IS NOT NULL AND t.p IS NOT NULL THEN coalesce(tp / nullif(p, 0), 0) END AS test_recall,
+       CASE WHEN b.s IS NOT NULL AND t.p IS NOT NULL THEN coalesce(2 * tp / nullif(hits + p, 0), 0) END AS test_f1,
+       CASE WHEN t.p IS NOT NULL THEN coalesce(2 * tp5 / nullif(hits5 + p, 0), 0) END AS test_f1_half
+FROM (SELECT DISTINCT run_id FROM k) g LEFT JOIN best b USING (run_id) LEFT JOIN t USING (run_id)"""
+
+SPLIT_LEAKAGE_SQL = """
+WITH s AS (SELECT run_id, split, sample_index, min(sample_ts) AS ts FROM score_runs WHERE model = 'gcn' GROUP BY ALL),
+tr AS (SELECT DISTINCT run_id, ts FROM s WHERE split = 'train'),
+h AS (
+  SELECT s.*, EXISTS (SELECT 1 FROM tr WHERE tr.run_id = s.run_id AND tr.ts > s.ts - INTERVAL 24 HOUR
+                                         AND tr.ts < s.ts + INTERVAL 24 HOUR) AS near
+  FROM s WHERE split IN ('val', 'test'))
+SELECT h.run_id, h.split, count(*) AS n, count(*) FILTER (WHERE near) AS n_overlap, count(*) FILTER (WHERE near) / count(*) AS share_overlap,
+       min(h.ts) > any_value(l.last) AS after_train
+FROM h LEFT JOIN (SELECT run_id, max(ts) AS last FROM tr GROUP BY run_id) l USING (run_id) GROUP BY h.run_id, h.split"""

@@ -7,8 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feederlens.functions import hour_start
 from feederlens.operators import register as RG
-from feederlens.operators.labels import label_above
+from feederlens.operators.hourly import HourlyData, resample_mean
+from feederlens.operators.labels import congestion_hours, label_above
 from feederlens.plans.common import hourly
 from feederlens.sources import legacy as LG
 from feederlens.sources import storage
@@ -17,6 +19,7 @@ from feederlens.sources.readings import (
     feed_counts,
     latest_versions,
     normalized_readings,
+    superseded_estimates,
     write_clean_readings,
 )
 from feederlens.sources.schemas import CLEAN_READINGS
@@ -148,3 +151,46 @@ def feeder_congestion_hours(spark: SparkSession, base_dir: str, q: float = 0.95)
     out = loads.join(thr, loads["feeder_code"].eqNullSafe(thr["feeder_code"]), "inner").drop(thr["feeder_code"])
     return out.select("feeder_code", "t", "hour_ts", "load_total", "threshold",
                       label_above(F.col("load_total"), F.col("threshold")).alias("label"))
+
+
+def contracted_power_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meters that draw more than their contracted power, per registration."""
+    means = hourly(spark, base_dir).means.withColumn("hour_ts", hour_start("h"))
+    return RG.contracted_power_breaches(means, read_table(spark, base_dir, "meters"))
+
+
+def meter_hour_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return superseded_estimates(read_table(spark, base_dir, "meter_readings"))
+
+
+def refresh_hourly(spark: SparkSession, out_dir: str, incoming: DataFrame) -> DataFrame:
+    """Merge normalised ``incoming`` rows into the stored readings, hourly cells and congestion labels.
+
+    Only the days that the rows touch are cleaned and averaged again. A repeated
+    refresh leaves all tables as they are. Returns the stored labels.
+    """
+    store, cells, labels = (storage.join(out_dir, name) for name in ("readings", "hourly_cells", "hourly_labels"))
+    upsert_readings(store, incoming, spark)
+    days = [r["day"] for r in incoming.select(F.to_date("reading_ts").alias("day")).distinct().collect()]
+    touched = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("reading_day").isin(days))
+    (resample_mean(touched).withColumn("day", F.to_date(hour_start("h")))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(cells))
+    stored = spark.read.schema("meter string, h long, value double, n_readings long, day date").parquet(cells)
+    congestion_hours(HourlyData(stored)).write.mode("overwrite").parquet(labels)
+    return spark.read.parquet(labels)
+
+
+def refresh_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, cutoff: str = "2025-04-05 00:00:00") -> DataFrame:
+    """Loads and labels as of ``cutoff``, refreshed with what arrived later; per hour, both versions."""
+    rows = normalized_readings(read_table(spark, base_dir, "meter_readings"))
+    late = F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    version = lambda labels, name: labels.select("hour_ts", F.col("load_total").alias(f"load_{name}"), F.col("label").alias(f"label_{name}"))
+    # Stored apart: the refresh replaces the labels.
+    before = storage.join(out_dir, "labels_before")
+    version(refresh_hourly(spark, out_dir, rows.where(~late)), "before").write.mode("overwrite").parquet(before)
+    after = version(refresh_hourly(spark, out_dir, rows.where(late)), "after")
+    return after.join(spark.read.parquet(before), "hour_ts", "left").select("hour_ts", "load_before", "label_before", "load_after", "label_after")
+
+
+def refresh_hourly_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh_hourly_job(spark, base_dir, work_dir(spark, "refresh_hourly"))

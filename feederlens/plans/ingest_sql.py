@@ -107,3 +107,33 @@ FEEDER_CONGESTION_HOURS_SQL = FEEDER_CTES + """
 SELECT f.feeder_code, f.t, f.hour_ts, f.load_total, fthr.threshold,
        CAST(f.load_total > fthr.threshold AS TINYINT) AS label
 FROM floads f JOIN fthr ON f.feeder_code IS NOT DISTINCT FROM fthr.feeder_code"""
+
+CONTRACTED_POWER_BREACHES_SQL = HOURLY_CTES + r"""
+, m AS (SELECT DISTINCT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS meter, valid_from, meter_id, contracted_kw FROM meters),
+placed AS (
+  SELECT x.meter, x.value, m.meter_id, m.contracted_kw,
+         row_number() OVER (PARTITION BY x.meter, x.hour_ts ORDER BY m.valid_from DESC, m.meter_id DESC) AS rn
+  FROM means x JOIN m ON m.meter = x.meter AND m.valid_from <= CAST(x.hour_ts AS DATE))
+SELECT meter_id, meter, contracted_kw, count(*) AS n_hours, max(value) AS peak_kw,
+       CASE WHEN contracted_kw IS NOT NULL THEN count(*) FILTER (WHERE value > contracted_kw) END AS n_over
+FROM placed WHERE rn = 1 GROUP BY meter_id, meter, contracted_kw"""
+
+METER_HOUR_QUALITY_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT upper(regexp_replace(meter_code, '^\s+|\s+$', '', 'g')) AS meter, reading_ts,
+         CASE WHEN isnan(kw) THEN NULL ELSE kw END AS kw, quality, received_at FROM meter_readings),
+e AS (
+  SELECT *, EXISTS (SELECT 1 FROM r a WHERE a.quality = 'A' AND a.meter = r.meter AND a.reading_ts = r.reading_ts
+                                        AND a.received_at > r.received_at) AS gone
+  FROM r WHERE quality = 'E')
+SELECT meter, date_trunc('hour', reading_ts) AS hour_ts, count(*) AS n_estimated,
+       count(*) FILTER (WHERE gone) AS n_superseded, count(*) FILTER (WHERE gone) / count(*) AS share_superseded
+FROM e GROUP BY 1, 2"""
+
+REFRESH_HOURLY_SQL = f"""
+WITH before AS (
+  {HOURLY_CTES.replace("FROM meter_readings)", "FROM meter_readings WHERE received_at < TIMESTAMP '2025-04-05 00:00:00')")}
+  SELECT * FROM labels),
+after AS ({HOURLY_CTES} SELECT * FROM labels)
+SELECT a.hour_ts, b.load_total AS load_before, b.label AS label_before, a.load_total AS load_after, a.label AS label_after
+FROM after a LEFT JOIN before b USING (hour_ts)"""

@@ -86,6 +86,15 @@ def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("run_id", "split", "sample_index", "eval_batch", "train_batch")
 
 
+def epoch_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training batches of every network run, in every epoch it trained for."""
+    samples = read_table(spark, base_dir, "score_runs").where("model = 'gcn' and split = 'train' and sample_index is not null")
+    config = F.struct("started_at", F.col("config.epochs").alias("epochs"), F.col("config.batch_size").alias("batch_size"),
+                      F.coalesce("config.random_state", F.lit(SEED)).alias("random_state"))
+    runs = read_table(spark, base_dir, "training_runs").groupBy("run_id").agg(F.max(config).alias("c"))
+    return SP.epoch_batches(samples, runs.select("run_id", "c.*"))
+
+
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     h, lab = _labels(spark, base_dir)
     return FE.feature_vectors(h.grid(), lab)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlens.functions import nan_to_null, normalize_code
+from feederlens.functions import hour_index, hour_start, nan_to_null, normalize_code
 
 
 def normalized_readings(raw: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def version_key() -> F.Column:
 def latest_versions(readings: DataFrame, keys: tuple[str, ...] = ("meter", "reading_ts")) -> DataFrame:
     """Keep the winning version per key among normalised readings.
 
-    A hash aggregate with partial (map-side) aggregation: resent batches and
+    Aggregated partially before the shuffle: resent batches and
     repeated estimates collapse before the shuffle, so a key holding many
     copies never lands whole in one task.
     """
@@ -85,6 +85,19 @@ def feed_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def superseded_estimates(raw: DataFrame) -> DataFrame:
+    """Per meter and hour with estimates: how many there are, and how many an actual reading replaced later.
+
+    Exact repeats count once; several differing estimates of one instant count each.
+    """
+    rows = normalized_readings(raw)
+    actual = rows.where("quality = 'A'").groupBy("meter", "reading_ts").agg(F.max("received_at").alias("replaced_at"))
+    estimates = rows.where("quality = 'E'").distinct().join(actual, ["meter", "reading_ts"], "left")
+    per_hour = estimates.groupBy("meter", hour_start(hour_index("reading_ts")).alias("hour_ts")).agg(
+        F.count(F.lit(1)).alias("n_estimated"), F.count_if(F.col("replaced_at") > F.col("received_at")).alias("n_superseded"))
+    return per_hour.withColumn("share_superseded", F.col("n_superseded") / F.col("n_estimated"))
+
+
 def write_clean_readings(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store clean readings partitioned by reading day.
 

@@ -109,5 +109,5 @@ def test_prediction_report_requires_prediction_columns(spark, tmp_path):
     spark.createDataFrame([(1, "gbt", "test", 0, 0, 0)],
                           "run_id long, model string, split string, sample_index long, y_true tinyint, y_pred tinyint") \
         .write.parquet(str(tmp_path / "score_runs.parquet"))
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="prob_congestion"):
         JB.prediction_report_job(spark, str(tmp_path), str(tmp_path / "out")).collect()

@@ -104,5 +104,5 @@ def test_node_without_series_is_named(spark):
 
 def test_missing_prediction_column_fails(spark, tmp_path):
     spark.createDataFrame([(1, 0)], "run_id long, y_true int").write.parquet(str(tmp_path / "preds.parquet"))
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="prob_congestion"):
         read_table(spark, str(tmp_path), "preds", required=["y_true", "y_pred", "prob_congestion"])
