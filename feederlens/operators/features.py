@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Hours whose window lines one task builds.
+BLOCK_HOURS = 240
 
 
 def minmax_fit(grid: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
@@ -71,25 +73,19 @@ def _six_decimals(x):
 def flat_window_lines(grid: DataFrame, width: int = 24, value_col: str = "value") -> DataFrame:
     """One text line per target hour: the window of every meter, time-major.
 
-    Each hour's meter vector (in code order) is copied to the ``width``
-    targets it belongs to and regrouped by target, so every line is built in
-    its own group and no task sees all hours.
+    Each hour becomes one text of all meters in code order. Hours are dealt in
+    blocks, and a block also gets the ``width`` hours before it, so few hours
+    are sent twice and every line is joined inside its own block.
     """
-    per_hour = grid.groupBy("t").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("meter"), _six_decimals(F.col(value_col)).alias("s"))))
-         .alias("cells"))
-    vec = per_hour.select("t", F.transform("cells", lambda c: c["s"]).alias("vec"))
-    copies = vec.select(F.explode(F.sequence(F.lit(1), F.lit(int(width)))).alias("k"), "t", "vec")
-    copies = copies.select((F.col("t") + F.col("k")).alias("target"),
-                           (F.lit(int(width)) - F.col("k")).alias("step"), "vec")
-    n_hours = grid.agg(F.max("t") + 1).scalar()
-    copies = copies.where(F.col("target") < n_hours)
-    lines = copies.groupBy("target").agg(
-        F.array_sort(F.collect_list(F.struct("step", "vec"))).alias("steps"),
-        F.count(F.lit(1)).alias("n_steps"))
-    lines = lines.where(F.col("n_steps") == int(width))
-    return lines.select(F.col("target").alias("t"),
-                        F.array_join(F.flatten(F.transform("steps", lambda s: s["vec"])), ",").alias("line"))
+    size = max(BLOCK_HOURS, int(width))
+    cells = F.array_sort(F.collect_list(F.struct(F.col("meter"), _six_decimals(F.col(value_col)).alias("s"))))
+    hours = grid.groupBy("t").agg(cells.alias("cells")).select(
+        "t", F.array_join(F.transform("cells", lambda c: c["s"]), ",").alias("text"), F.floor(F.col("t") / size).alias("own"))
+    late = F.col("t") % size >= size - int(width)
+    rows = hours.withColumn("block", F.explode(F.when(late, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))))
+    past = Window.partitionBy("block").orderBy("t").rowsBetween(-int(width), -1)
+    return (rows.withColumn("line", F.array_join(F.collect_list("text").over(past), ","))
+                .where((F.col("block") == F.col("own")) & (F.col("t") >= int(width))).select("t", "line"))
 
 
 def encode_attributes(meters: DataFrame, text_cols: list[str], date_cols: dict[str, str],

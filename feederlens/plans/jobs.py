@@ -102,28 +102,33 @@ def preprocess_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_hourly_tables_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Wide export: one column per meter plus the total, and the labels, as gzip CSV.
+    """Wide export: a value per meter and the total of every hour, and the labels, as gzip CSV.
 
-    The meter list becomes the pivot's column list (one name per meter,
-    collected as metadata); the rows are pivoted by Spark. Returns the wide
-    loads table read back from the export.
+    The loads are written as lines of text, since a plan with a column per meter
+    doesn't carry a million meters. Part files follow each other in time, and the
+    first one starts with the header. Returns the loads read back from the export.
     """
     h = hourly_data(clean_readings(read_table(spark, base_dir, "meter_readings")))
     labels = L.congestion_hours(h)
-    meters = [r["meter"] for r in h.means.select("meter").distinct().orderBy("meter").collect()]
-    wide = (h.grid().groupBy("hour_ts").pivot("meter", meters).agg(F.first("value"))
-              .join(labels.select("hour_ts", F.col("load_total").alias("load_total_kw")), "hour_ts")
-              .withColumnRenamed("hour_ts", "datetime"))
-    # A global sort range-partitions the hours, so each task writes one part
-    # file of consecutive hours and the parts concatenate in time order.
+    hours = FE.feature_vectors(h.grid(), labels).join(labels.select("t", "load_total"), "t")
+    text = lambda name, kind="string": F.col(name).cast(kind)
+    lines = hours.select("t", F.concat_ws(",", text("hour_ts"), text("features", "array<string>"), text("load_total")).alias("line"))
+    names = h.means.agg(F.concat_ws(",", F.lit("datetime"), F.array_sort(F.collect_set("meter")), F.lit("load_total_kw")).alias("line"))
     loads = storage.join(out_dir, "hourly_loads_csv")
-    (wide.orderBy("datetime").write.mode("overwrite")
-         .option("header", True).option("compression", "gzip").csv(loads))
+    (lines.unionByName(names.select(F.lit(-1).cast("long").alias("t"), "line")).orderBy("t").select("line")
+          .write.mode("overwrite").option("compression", "gzip").text(loads))
     (labels.select(F.col("hour_ts").alias("datetime"), F.col("load_total").alias("load_total_kw"), "label")
            .orderBy("datetime").write.mode("overwrite")
            .option("header", True).option("compression", "gzip").csv(storage.join(out_dir, "hourly_labels_csv")))
-    schema = "datetime timestamp_ntz, " + ", ".join(f"`{m}` double" for m in meters) + ", load_total_kw double"
-    return spark.read.schema(schema).option("header", True).csv(loads)
+    return read_hourly_loads(spark, loads)
+
+
+def read_hourly_loads(spark: SparkSession, path: str) -> DataFrame:
+    """Exported loads: datetime, ``kw`` (a value per meter, in the order of the header) and load_total_kw."""
+    cells = spark.read.text(path).where("not startswith(value, 'datetime,')").select(F.split("value", ",").alias("c"))
+    return cells.select(F.col("c")[0].cast("timestamp_ntz").alias("datetime"),
+                        F.slice("c", F.lit(2), F.size("c") - 2).cast("array<double>").alias("kw"),
+                        F.element_at("c", -1).cast("double").alias("load_total_kw"))
 
 
 def write_hourly_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -108,8 +108,8 @@ def sliding_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_flat_windows_job(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Flat window lines, also written as headerless text per window split.
 
-    Each split's folder holds part files of consecutive target hours (the
-    lines are globally sorted by t), so no single task writes a split.
+    Each split's folder holds part files of consecutive target hours, so no
+    single task writes a split.
     """
     h, lab = _labels(spark, base_dir)
     lines = FE.flat_window_lines(h.grid(), WIDTH)
@@ -118,7 +118,8 @@ def export_flat_windows_job(spark: SparkSession, base_dir: str, out_dir: str) ->
     stored = storage.join(out_dir, "flat_window_lines")
     lines.join(wsplit, "t").write.mode("overwrite").parquet(stored)
     lines = spark.read.parquet(stored)
-    (lines.orderBy("t").select("split", "line")
+    # The lines carry no hour: files follow each other in time, and so do the lines of a split in a file.
+    (lines.repartitionByRange("t").sortWithinPartitions("split", "t").select("split", "line")
           .write.mode("overwrite").partitionBy("split").text(storage.join(out_dir, "flat_windows")))
     return lines.select("t", "line")
 

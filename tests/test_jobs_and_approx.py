@@ -1,8 +1,10 @@
 """Jobs and approximate queries checked against exact values, stated bounds and round trips."""
 
+import gzip
 import math
 import os
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -61,15 +63,29 @@ def test_scaler_law(spark, sf001):
     assert all(grid[0] <= r["lo"] <= r["hi"] <= grid[1] for r in fit)
 
 
-def test_wide_export_round_trip(spark, sf001):
-    wide = JB.write_hourly_tables(spark, sf001)
-    grid = HP.fill_hour_gaps(spark, sf001)
-    meters = [c for c in wide.columns if c not in ("datetime", "load_total_kw")]
-    long = wide.unpivot(["datetime"], meters, "meter", "value")
-    a = long.select(F.col("datetime").alias("hour_ts"), "meter", "value")
-    b = grid.select("hour_ts", "meter", "value")
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0
+def _lines(folder, opener=open):
+    """Lines of a folder's part files, one after the other."""
+    return [line.rstrip("\n") for path in sorted(Path(folder).glob("part-*")) for line in opener(path, "rt")]
+
+
+def test_wide_export_round_trip(spark, sf001, tmp_path):
+    wide = JB.write_hourly_tables_job(spark, sf001, str(tmp_path)).collect()
+    first, *_, total = header = _lines(tmp_path / "hourly_loads_csv", gzip.open)[0].split(",")
+    assert (first, total) == ("datetime", "load_total_kw")
+    got = {(r["datetime"], m): v for r in wide for m, v in zip(header[1:-1], r["kw"], strict=True)}
+    grid = HP.fill_hour_gaps(spark, sf001).collect()
+    assert got == {(r["hour_ts"], r["meter"]): r["value"] for r in grid}
+    assert all(sum(r["kw"]) == pytest.approx(r["load_total_kw"]) for r in wide)
+    times = [line.split(",")[0] for line in _lines(tmp_path / "hourly_loads_csv", gzip.open)[1:]]
+    assert times == sorted(times) and len(times) == len(wide)
+
+
+def test_window_files_are_in_time_order(spark, sf001, tmp_path):
+    lines = SPL.export_flat_windows_job(spark, sf001, str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "flat_window_lines")).orderBy("t").collect()
+    assert lines.count() == len(stored) > 0
+    for split in ("train", "val", "test"):
+        assert _lines(tmp_path / "flat_windows" / f"split={split}") == [r["line"] for r in stored if r["split"] == split]
 
 
 def test_resumed_windows_equal_one_run(spark, sf001):
