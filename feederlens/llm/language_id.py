@@ -73,12 +73,14 @@ def learn_languages(labelled: DataFrame, s: KernelSettings = KernelSettings()) -
     """Languages and the matrix that scores n-gram presence, from rows of doc_id, text and lang.
 
     Learns from at most ``s.rows`` texts per language. Only their n-gram
-    presence, a fixed 2 ** bits bits each, comes to the driver.
+    presence, a fixed 2 ** bits bits each, comes to the driver. Rows without a
+    doc_id, a language or a text teach nothing, and a repeated row counts once.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    named = labelled.where("lang is not null and length(text) > 0")
+    named = labelled.where("doc_id is not null and lang is not null and length(text) > 0")
     ranks = named.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= s.rows)
-    chosen = {r["doc_id"]: (r["lang"], r["n"] <= s.landmarks) for r in ranks.collect()}
+    # The first of a document's repeated rows comes last here, so it decides.
+    chosen = {r["doc_id"]: (r["lang"], r["n"] <= s.landmarks) for r in sorted(ranks.collect(), key=lambda r: (-r["n"], r["lang"]))}
     if not chosen:
         return [], np.zeros((1 << s.bits, 0), np.float32)
     ids = np.array(sorted(chosen), dtype=np.int64)
@@ -90,7 +92,7 @@ def learn_languages(labelled: DataFrame, s: KernelSettings = KernelSettings()) -
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(packed, pa.binary())], names=["doc_id", "bits"])
 
     rows = sorted({r["doc_id"]: bytes(r["bits"]) for r in
-                   named.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+                   named.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                         .mapInArrow(bits, "doc_id long, bits binary").collect()}.items())
     matrix = np.unpackbits(np.frombuffer(b"".join(b for _, b in rows), np.uint8).reshape(len(rows), -1), axis=1)
     return _learn(matrix, np.array([chosen[i][0] for i, _ in rows]), np.array([chosen[i][1] for i, _ in rows]), s)

@@ -162,3 +162,15 @@ def test_empty_tables_give_empty_results(spark, docs):
                 resampling.importance_sample(none, ids, 0.5), bpe.encode_texts(none, ranks), packing.pack_documents(none, ranks),
                 language_id.identify_languages(none, none.withColumn("lang", F.lit("x"))), surrogates.replace_personal_data(none, b"a key only for tests")):
         assert out.count() == 0
+
+
+def test_unnamed_and_repeated_rows_come_out_of_every_operator(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(None, text, "en"), (None, None, None), (4, text, "en"), (6, "", "de"), (6, None, "de"), (7, "12", "")] + [(5, text, "en")] * 80
+    odd, ranks = spark.createDataFrame(rows, "doc_id long, text string, lang string"), os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken")
+    ids = odd.select("doc_id")
+    for out in (ngram_join.similar_documents(odd), substring_dedup.remove_repeats(odd), quality_rules.quality_verdicts(odd, ids),
+                resampling.importance_sample(odd, ids, 0.5), bpe.encode_texts(odd, ranks), packing.pack_documents(odd, ranks),
+                language_id.identify_languages(odd, odd), language_id.identify_languages(odd, odd.where("doc_id = 5")),
+                surrogates.replace_personal_data(odd, b"a key only for tests")):
+        assert sorted(str(r.doc_id) for r in out.collect()) == sorted(str(r[0]) for r in rows)
