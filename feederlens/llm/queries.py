@@ -70,9 +70,10 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words of every document are in passages that occur earlier, and a digest of the rest."""
+    """How many words of every document are in passages that occur earlier, and a digest of the other words, joined by single spaces."""
     kept = substring_dedup.remove_repeats(table(spark, base_dir, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

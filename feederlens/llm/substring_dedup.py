@@ -11,6 +11,7 @@ found everywhere sends one entry per task, not one per document.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from feederlens.llm import exchange
 from feederlens.llm.text import map_columns, pieces, sequences, split_words
 
 _CUTS = "doc_id long, cuts array<int>"
+_WORD = re.compile(rb"[^\x09-\x0D ]+")
 
 
 def _send(keys: np.ndarray, length: int):
@@ -130,16 +132,22 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
 def _cut(batch: pa.RecordBatch) -> list[pa.Array]:
     texts, counts, removed = [], [], []
     for text, cuts in zip(batch["text"], batch["_cuts"].to_pylist(), strict=True):
-        words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+        raw = text.as_buffer().to_pybytes() if text.is_valid else b""
+        if not cuts:
+            counts.append(len(raw.split()))
+            removed.append(0)
+            texts.append(text.as_py())
+            continue
+        words = [m.span() for m in _WORD.finditer(raw)]
+        kept, at, byte, gone = [], 0, 0, 0
+        for a, b in sorted(zip(cuts[::2], cuts[1::2], strict=True)):
+            a, b = max(a, at), min(b, len(words))
+            if a < b:
+                kept.append(raw[byte:words[a][0]])
+                at, byte, gone = b, words[b - 1][1], gone + b - a
         counts.append(len(words))
-        if cuts:
-            kept, at = [], 0
-            for a, b in sorted(zip(cuts[::2], cuts[1::2], strict=True)):
-                kept += words[at:a]
-                at = max(at, b)
-            words = kept + words[at:]
-        removed.append(counts[-1] - len(words))
-        texts.append(b" ".join(words).decode())
+        removed.append(gone)
+        texts.append(b"".join([*kept, raw[byte:]]).decode())
     return [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
 
 
@@ -147,9 +155,10 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """Remove each word covered by a run of ``length`` words that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or before in the same
-    one. Runs are judged on the input, so one pass finds all. ``text`` becomes
-    the words that stay, joined by one space (empty for null), ``n_words`` and
-    ``n_removed`` are added, and other columns pass through. Texts shorter than
+    one. Runs are judged on the input, so one pass finds all. A passage is cut
+    from its first word to its last; line breaks, indentation and all else around
+    it stay, and a text without cuts stays as it is. ``n_words`` and ``n_removed``
+    are added, and other columns pass through. Texts shorter than
     ``length`` words keep all their words, as do rows without a doc_id. Repeated
     rows of one doc_id count as one document and come out alike.
     """

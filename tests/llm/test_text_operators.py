@@ -1,5 +1,6 @@
 """Text operators against brute force, exact round trips and held-out accuracy."""
 
+import hashlib
 import os
 import re
 from collections import Counter, defaultdict
@@ -9,7 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feederlens.llm import bpe, language_id, ngram_join, packing, quality_rules, resampling, substring_dedup, surrogates
+from feederlens.llm import bpe, language_id, ngram_join, packing, quality_rules, queries, resampling, substring_dedup, surrogates
 
 VOCABULARY = os.environ["TOKENIZER_DIR"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,12 +57,32 @@ def test_passages_are_removed_as_by_brute_force(docs, rows):
             if window in seen:
                 gone[j:j + 20] = [True] * 20
             seen.add(window)
-        expected[i] = (" ".join(w for w, g in zip(words, gone, strict=True) if not g), len(words), sum(gone))
+        spans = [m.span() for m in WORD.finditer(text or "")]
+        left = list(text or "")
+        for j in range(len(words)):
+            if gone[j]:
+                stop = spans[j + 1][0] if j + 1 < len(words) and gone[j + 1] else spans[j][1]
+                left[spans[j][0]:stop] = [""] * (stop - spans[j][0])
+        expected[i] = (None if text is None else "".join(left), len(words), sum(gone))
     got = substring_dedup.remove_repeats(docs)
     assert {r.doc_id: (r.text, r.n_words, r.n_removed) for r in got.collect()} == expected
     assert {"label", "score"} <= set(got.columns)
 
 
+def test_lines_around_a_removed_passage_stay(spark):
+    passage = "\n".join(f"w{i}" for i in range(20))
+    data = [(1, f"def f():\n    return 1\n\n{passage}\n"), (2, f"# Title\n\n  {passage}\n\n- end\n")]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(data, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: data[0][1], 2: "# Title\n\n  \n\n- end\n"}
+
+
+def test_digest_of_kept_words_ignores_spacing(spark, tmp_path):
+    data = [(1, " one\n\ttwo  three\n"), (2, None)]
+    spark.createDataFrame(data, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.kept_sha256 for r in queries.passages_removed(spark, str(tmp_path)).collect()}
+    assert got == {1: hashlib.sha256(b"one two three").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
 def test_repeated_rows_of_a_document_do_not_remove_each_other(spark, rows):
     twice = [r for r in rows if r[0] == 7] * 2
     got = substring_dedup.remove_repeats(spark.createDataFrame(twice, "doc_id long, text string")).collect()
