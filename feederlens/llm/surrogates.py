@@ -23,13 +23,24 @@ from pyspark.sql import functions as F
 from feederlens.llm.text import map_columns
 
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Господин|Госпожа"
+_IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
+# Usual spellings of a card number; whatever number follows one isn't part of it.
+_CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?!\d)"
+# A phone number ends before an address, card or local phone number, and once parted by dashes or dots, at a space.
+_NEXT = rf" (?:{_IP}|{_CARD}(?![ -]\d)|\d{{3}}-\d{{3}}-\d{{4}}(?!\d)|\d{{3}}-\d{{2}}-\d{{4}}(?!\d))"
+_SPACED, _PARTED, _MORE = rf"(?:(?!{_NEXT}) ?\d{{2,4}})", r"[.-]\d{2,4}", r"(?:[.-]?\d{2,4})"
+# Two to four groups of digits.
+_GROUPS = (rf"(?:{_PARTED}{_MORE}{{1,3}}|{_SPACED}{_PARTED}{_MORE}{{0,2}}|{_SPACED}{{2}}{_PARTED}{_MORE}?"
+           rf"|{_SPACED}{{3}}{_PARTED}|{_SPACED}{{2,4}})")
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
     "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b)\s*[=:]\s*[\"']?[^\s\"']{6,}",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?![\d])",
+    "ip": _IP,
+    "phone": r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+             rf"|\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}}){_GROUPS}(?!\d)"
+             r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
+    "card": rf"{_CARD}|(?<![\d.])\d(?:(?! {_IP})[ -]?\d){{12,18}}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "person": rf"\b(?:{_TITLES})\b\.? [^\W\d_a-zà-ÿ]\w+(?:[ -][^\W\d_a-zà-ÿ]\w+)?",
 }

@@ -176,6 +176,18 @@ def test_surrogates_keep_format_distinctness_and_reference(spark):
     assert sorted(surrogates.permute(i, 99, b"k") for i in range(99)) == list(range(99))
 
 
+@pytest.mark.parametrize("values", [
+    # Made-up phone, card and network numbers.
+    ["+1 (826) 555-4081", "190.137.223.204"], ["+1 826 555 4081", "190"], ["+44 20 7946 0958", "190.137.223.204"],
+    ["+49 30 1234-5678", "2024"], ["+44 20 7946 0958", "4012 8888 8888 1881"], ["+1 (826) 555-4081", "4012888888881881"],
+    ["4012888888881881", "190.137.223.204"], ["4012-8888-8888-1881", "190"], ["+33 1 23 45 67 89", "+1 (826) 555-4081"],
+    ["+44 20 7946 0958", "826-555-4081"], ["190.137.223.204", "+49 89 123456"], ["+1-826-555-4081", "078-05-1120"]])
+def test_adjacent_numbers_are_told_apart(spark, values):
+    docs = spark.createDataFrame([(1, " ".join(values))], "doc_id long, text string")
+    found = surrogates.replace_personal_data(docs, b"a key only for tests").first().found
+    assert [docs.first().text[f.start:f.end] for f in found] == [v for v in values if len(v) > 4]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, ranks = docs.limit(0), os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken")
     ids = none.select("doc_id")
