@@ -6,7 +6,8 @@ stay valid addresses, card numbers keep a right check digit. A permutation can't
 map two values to one, so distinct people stay distinct without a table of what
 was given out, and the same value gets the same surrogate in every document.
 Names are mapped word by word, so "Ms. Anna Berg" and "Ms. Berg" still match;
-title and last letter stay, and with them the gender.
+title and last letter stay, and with them the gender. The words of a name found
+after a title are replaced wherever else they stand in the same document.
 """
 
 from __future__ import annotations
@@ -42,9 +43,10 @@ _PATTERNS = {
              r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "card": rf"{_CARD}|(?<![\d.])\d(?:(?! {_IP})[ -]?\d){{12,18}}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"\b(?:{_TITLES})\b\.? [^\W\d_a-zà-ÿ]\w+(?:[ -][^\W\d_a-zà-ÿ]\w+)?",
+    "person": rf"\b(?:(?:{_TITLES})\b\.? )+(?!(?:{_TITLES})\b)[^\W\d_a-zà-ÿ]\w+(?:[ -][^\W\d_a-zà-ÿ]\w+)?",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_TITLED = re.compile(rf"(?:(?:{_TITLES})\b\.? )+")
 # Texts without any of these hold nothing to replace.
 _HINT = re.compile(rf"\d|@|[=:]|\b(?:{_TITLES})\b")
 
@@ -124,8 +126,10 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "card":
         return _card(text, key)
     if kind == "person":
-        title, *words = re.split(r"([ -])", text)
-        return title + "".join(w if w in " -" else reshape(w, key, lambda i, w=w: i == len(w) - 1) for w in words)
+        titled = _TITLED.match(text)
+        start = titled.end() if titled else 0
+        return text[:start] + "".join(w if w in " -" else reshape(w, key, lambda i, w=w: i == len(w) - 1)
+                                      for w in re.split(r"([ -])", text[start:]))
     return reshape(text, key)
 
 
@@ -134,11 +138,28 @@ def _remembered(kind: str, text: str, key: bytes) -> str:
     return surrogate(kind, text, key)
 
 
+def _values(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of each value, in order."""
+    found = [(m.start(), m.end(), m.lastgroup) for m in _ANY.finditer(text)]
+    names = {w for a, b, kind in found if kind == "person" for w in re.split("[ -]", text[_TITLED.match(text, a).end():b])}
+    if not names:
+        return found
+    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b(?:[ -](?:{'|'.join(map(re.escape, sorted(names)))})\b)*")
+    more, at = [], 0
+    for a, b, _ in [*found, (len(text), len(text), "")]:
+        more += [(m.start(), m.end(), "person") for m in mention.finditer(text, at, a)]
+        at = b
+    return sorted(found + more)
+
+
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace every detected value in ``text`` by its surrogate, the same one everywhere.
 
     Adds ``found``: kind, place in the old text and surrogate of each value, in
     order. Other columns pass through; null and empty texts stay as they are.
+    Not detected: names of people who have no title anywhere in the document,
+    third and later words of a titled name, names in lower case, and names in
+    scripts without capitals.
     Keep ``key`` (16 bytes or more) secret: who has it can undo the replacement.
     """
     if len(key) < 16:
@@ -150,16 +171,16 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             found: list[dict] = []
             if text and _HINT.search(text):
                 out, at = [], 0
-                for m in _ANY.finditer(text):
-                    new = _remembered(m.lastgroup, m[0], key)
-                    found.append({"kind": m.lastgroup, "start": m.start(), "end": m.end(), "surrogate": new})
-                    out += [text[at:m.start()], new]
-                    at = m.end()
+                for start, end, kind in _values(text):
+                    new = _remembered(kind, text[start:end], key)
+                    found.append({"kind": kind, "start": start, "end": end, "surrogate": new})
+                    out += [text[at:start], new]
+                    at = end
                 text = "".join([*out, text[at:]])
             texts.append(text)
             lists.append(found)
-        kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string())])
-        return [pa.array(texts, pa.string()), pa.array(lists, pa.list_(kind))]
+        value = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string())])
+        return [pa.array(texts, pa.string()), pa.array(lists, pa.list_(value))]
 
     return map_columns(docs, work, "text string, found array<struct<kind: string, start: int, end: int, surrogate: string>>")
 

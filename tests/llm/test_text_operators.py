@@ -188,6 +188,18 @@ def test_adjacent_numbers_are_told_apart(spark, values):
     assert [docs.first().text[f.start:f.end] for f in found] == [v for v in values if len(v) > 4]
 
 
+def test_names_are_replaced_wherever_the_document_repeats_them(spark):
+    # Made-up people.
+    old = ["Berg's car. Mrs. Anna Berg called. Berg said that Anna Berg left Bergen, Herr Dr. Lee-Moss too. Moss!", "Berg without a title"]
+    docs = spark.createDataFrame(list(enumerate(old)), "doc_id long, text string")
+    new = surrogates.replace_personal_data(docs, b"a key only for tests")
+    text = {r.doc_id: r.text for r in new.collect()}
+    anna, berg, lee, moss = re.search(r"Mrs\. (\w+) (\w+) called.*Dr\. (\w+)-(\w+)", text[0]).groups()
+    assert not {"Anna", "Berg", "Lee", "Moss"} & {anna, berg, lee, moss}
+    assert text[0] == f"{berg}'s car. Mrs. {anna} {berg} called. {berg} said that {anna} {berg} left Bergen, Herr Dr. {lee}-{moss} too. {moss}!"
+    assert text[1] == old[1] and surrogates.collisions(docs, new).isEmpty()
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, ranks = docs.limit(0), os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken")
     ids = none.select("doc_id")
