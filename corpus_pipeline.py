@@ -20,10 +20,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return judged.where("kept").select(docs.columns)
 
 
+def _row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, the same for repeated rows only.
+
+    That is doc_id where it names every row. If rows lack one or different texts
+    share one, it is a fingerprint of doc_id and text for all rows.
+    """
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    return docs.withColumn("_row", F.col("doc_id").cast("long") if unclear.isEmpty() else F.xxhash64("doc_id", "text"))
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of each group of near copies."""
-    copies = ngram_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, of those with the smallest doc_id, of each group of near copies; rows without a doc_id come last."""
+    rows = _row_keys(docs)
+    groups = ngram_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("first")
+    first = (groups.join(rows.select("_row", "doc_id").distinct(), "_row")
+                   .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    return rows.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(docs.columns)
 
 
 def _with_length(changed: DataFrame, columns: list[str]) -> DataFrame:
@@ -31,9 +46,10 @@ def _with_length(changed: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that occur earlier; those with no words left go."""
-    cut = substring_dedup.remove_repeats(docs)
-    return _with_length(cut.where("n_words > n_removed"), docs.columns)
+    """Documents with one place left of each repeated passage; those with no words left go."""
+    rows = _row_keys(docs).withColumnsRenamed({"doc_id": "_id", "_row": "doc_id"})
+    cut = substring_dedup.remove_repeats(rows).where("n_words > n_removed").drop("doc_id").withColumnRenamed("_id", "doc_id")
+    return _with_length(cut, docs.columns)
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

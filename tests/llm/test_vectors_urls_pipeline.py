@@ -54,3 +54,17 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf01, tmp_path)
     left = docs.select("doc_id").distinct().join(clean, "doc_id").count()
     assert left > 0.8 * clean.count()
     assert docs.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+
+
+def test_copies_and_passages_are_judged_by_row(spark, tmp_path):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    copy, other, shared = words("a", 40), words("b", 40), words("s", 25)
+    data = [(1, copy), (2, copy), (2, other), (3, words("c", 40)), (3, words("c", 40)), (None, copy), (None, words("d", 40)), (None, words("d", 40)),
+            (4, f"{shared} {words('e', 30)}"), (4, f"{shared} {words('f', 30)}"), (None, f"{shared} {words('g', 30)}")]
+    spark.createDataFrame([(i, t, len(t)) for i, t in data], "doc_id long, text string, n_chars long").write.parquet(str(tmp_path / "0"))
+    corpus_pipeline.keep_distinct(spark, spark.read.parquet(str(tmp_path / "0")), "").write.parquet(str(tmp_path / "1"))
+    kept = spark.read.parquet(str(tmp_path / "1"))
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, [data[0], *data[2:4], data[6], *data[8:]]))
+    cut = corpus_pipeline.cut_repeats(spark, kept, "").collect()
+    assert len(cut) == 7 and sum(shared in r.text for r in cut) == 1
+    assert {(r.doc_id, r.text.split()[-1]) for r in cut} == {(r.doc_id, r.text.split()[-1]) for r in kept.collect()}
