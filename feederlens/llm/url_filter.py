@@ -46,13 +46,33 @@ def decided(places: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.verdict")
 
 
+def _without_dots(path: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` segments resolved."""
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    step = lambda done, part: (F.when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+                                .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.array_join(F.aggregate(F.slice(parts, 2, F.size(parts)), F.array(F.lit("")), step), "/")
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The whole URL that a link ``target`` on the page ``url`` means; null if it isn't a web address."""
+    path, rest = F.regexp_extract(target, "^([^?#]*)", 1), F.regexp_extract(target, "^[^?#]*(.*)$", 1)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), "^/(.*/)", 1))
+    root = F.concat(F.lit("http://"), url_host(url))
+    return (F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+             .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+             .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:") | (url_host(url) == ""), None)
+             .when(target.startswith("#"), url)
+             .when(target.startswith("?"), F.concat(root, url_path(url), target))
+             .when(target.startswith("/"), F.concat(root, _without_dots(path), rest))
+             .otherwise(F.concat(root, _without_dots(F.concat(folder, path)), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(source, target) addresses of canonical links and refresh redirects in the pages' HTML."""
+    """(source, target) addresses of canonical links and refresh redirects in the pages' HTML; ``<base>`` isn't considered."""
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
     found = pages.select("url", target.alias("to")).where("url is not null and to != ''")
-    whole = F.when(F.col("to").contains("://"), F.col("to")).when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to"))
-    whole = whole.when(F.col("to").startswith("/"), F.concat(F.lit("http://"), url_host("url"), "to"))
-    return found.select(_address("url").alias("source"), _address(whole).alias("target")).where("target is not null and source != target")
+    return found.select(_address("url").alias("source"), _address(resolved(F.col("to"), F.col("url"))).alias("target")).where("target is not null and source != target")
 
 
 def filter_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:

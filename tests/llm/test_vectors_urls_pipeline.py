@@ -42,6 +42,20 @@ def test_rules_and_aliases_decide_pages(spark):
     assert url_filter.filter_pages(pages.limit(0), rules).count() == 0
 
 
+def test_relative_targets_are_resolved_and_carry_a_block(spark):
+    page = "http://A.net/x/y/z.html?q=1"
+    targets = {"login.html": "a.net/x/y/login.html", "../w": "a.net/x/w", "../../../w?u=http://b.biz/": "a.net/w?u=http://b.biz/", "./": "a.net/x/y/", "..": "a.net/x/",
+               "?p=1": "a.net/x/y/z.html?p=1", "/r/../s": "a.net/s", "//b.biz/t": "b.biz/t", "https://b.biz/u": "b.biz/u"}
+    none = ["#top", "mailto:x@b.biz"]
+    pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{t}">') for t in [*targets, *none]], "url string, html string")
+    assert sorted(r.target for r in url_filter.page_links(pages).collect()) == sorted(targets.values())
+    bare = spark.createDataFrame([("http://c.biz", "<meta http-equiv=refresh content='0; url=in'>")], "url string, html string")
+    assert [tuple(r) for r in url_filter.page_links(bare).collect()] == [("c.biz", "c.biz/in")]
+    rules = spark.createDataFrame([("c.biz", "/bad/", "block")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://c.biz/ok/1", "<link rel=canonical href=../bad/1>"), (2, "http://c.biz/ok/2", "")], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_filter.filter_pages(pages, rules).collect()} == {1: "block", 2: "allow"}
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf01, tmp_path):
     docs = first = spark.read.parquet(f"{sf01}/documents.parquet")
     for n, (_, stage) in enumerate(corpus_pipeline.STAGES):
