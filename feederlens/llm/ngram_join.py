@@ -14,6 +14,9 @@
    that has probed leaves the n-gram, and there are 64 times as many probes each
    turn, so the turns end after a logarithmic number. Pairs that can't reach the
    threshold with the n-grams from their common one on aren't compared. Members of a hot n-gram are spread over tasks.
+4. On request, count every link. All links lie inside the connected groups, so
+   the sets of each group are compared all with all, in blocks, and a task
+   returns sums per document, not pairs.
 
 Sets are compared by 56-bit fingerprints of their n-grams. Two documents of a
 thousand n-grams each share one by mistake with a chance below one in 10 ** 10.
@@ -35,6 +38,8 @@ from feederlens.session import checkpoint_root
 
 # Up to this many pairs (two ids each) are sent to the sets; more are joined by shuffling both.
 FEW_PAIRS = 500_000
+# Blocks in which links are counted hold about this many sets and n-grams at most.
+BLOCK_SETS, BLOCK_GRAMS = 2_000, 1 << 20
 # Bytes of each fingerprint that are sent and compared.
 GRAM_BYTES = 7
 
@@ -234,7 +239,67 @@ def similar_links(sets: DataFrame, percent: int = 80) -> DataFrame:
     return links
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def overlaps(grams: np.ndarray, owner: np.ndarray, sets: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each set of ``left`` has in common with each of ``right``; ``owner`` numbers the ``sets``."""
+    order = np.argsort(grams, kind="stable")
+    new = np.diff(grams[order], prepend=grams[order[:1]]) != 0
+    column, owner = np.cumsum(new), owner[order]
+    often = np.bincount(column)[column] > 1
+    column, owner = column[often], owner[often]
+    column = np.cumsum(np.diff(column, prepend=column[:1]) != 0)
+    both = np.zeros((len(left), len(right)), np.float32)
+    width = 1024
+    cuts = np.searchsorted(column, np.arange(0, (int(column[-1]) if len(column) else -1) + 1 + width, width))
+    for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        has = np.zeros((sets, width), np.float32)
+        has[owner[a:b], column[a:b] - k * width] = 1
+        both += has[left] @ has[right].T
+    return both
+
+
+def _count_links(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in exchange.grouped(batches, "task"):
+            side, n, copies = (rows[c].to_numpy().astype(np.int64) for c in ("side", "n", "copies"))
+            lists = rows["grams"].combine_chunks()
+            owner = np.repeat(np.arange(len(n)), np.diff(lists.offsets.to_numpy()))
+            within = side[0] == 2
+            left = np.arange(len(n)) if within else np.flatnonzero(side == 0)
+            right = left if within else np.flatnonzero(side == 1)
+            both = overlaps(lists.flatten().to_numpy(), owner, len(n), left, right)
+            linked = (100 + percent) * both.astype(np.int64) >= percent * (n[left][:, None] + n[right])
+            if within:
+                np.fill_diagonal(linked, False)
+            found = np.zeros(len(n), np.int64)
+            found[left] = linked @ copies[right]
+            if not within:
+                found[right] = copies[left] @ linked
+            yield pa.RecordBatch.from_arrays([rows["doc"].combine_chunks(), pa.array(found)], names=["doc", "found"])
+    return run
+
+
+def link_counts(sets: DataFrame, groups: DataFrame, percent: int = 80) -> DataFrame:
+    """Number of documents (``found``) whose set differs from that of ``doc`` but is similar; those without any may be missing.
+
+    ``sets`` is as for ``similar_links``; ``groups`` has the component of each
+    set and ``copies``, the number of documents that have it. A group of several
+    blocks sends each set once per block.
+    """
+    parts = exchange.partition_count(sets.sparkSession)
+    sized = groups.join(sets.select("doc", F.size("grams").alias("size")), "doc")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int")
+    shared = sized.groupBy("component").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("members > 1")
+    seats = (sized.join(shared, "component").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("doc", "copies", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+                          F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1).alias("side")).checkpoint())
+    sent = F.broadcast(seats) if seats.count() <= FEW_PAIRS else seats
+    return (sent.join(sets.select("doc", "n", "grams"), "doc").select("task", "side", "doc", "n", "copies", "grams")
+                .repartition(parts, "task").sortWithinPartitions("task").mapInArrow(_count_links(percent), "doc long, found long")
+                .groupBy("doc").agg(F.sum("found").alias("found")))
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, count_links: bool = False) -> DataFrame:
     """Groups of documents whose n-gram sets have a Jaccard similarity of ``percent`` or more.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Words are
@@ -243,6 +308,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     links reach. Texts with fewer words than ``size`` are one n-gram; null and
     empty texts have none and stay alone. Repeated rows come out alike, and rows
     without a doc_id with nulls. An empty table gives an empty result.
+    ``count_links`` adds ``n_links``, the number of other documents that are similar.
     """
     checkpoint_root(docs.sparkSession)
     sets = comparable_sets(docs.where("doc_id is not null"), size, percent).checkpoint()
@@ -254,9 +320,18 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
                     .dropDuplicates(["doc"]).checkpoint())
     links = similar_links(distinct, percent)
     reached = connected_components(distinct.select("doc"), links, "doc", "doc", "pivot")
-    grouped = (able.select("doc_id", *digest).join(kinds, digest)
-                   .join(reached.select(F.col("doc").alias("first"), "component"), "first")
-                   .select("doc_id", "n_shingles", F.col("component").alias("component_id")))
-    alone = sets.where("prefix = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    reached = reached.select(F.col("doc").alias("first"), "component")
+    grouped = able.select("doc_id", *digest).join(kinds, digest).join(reached, "first")
+    columns = ["doc_id", "n_shingles", F.col("component").alias("component_id")]
+    if count_links:
+        copies = able.select("doc_id", *digest).distinct().groupBy(*digest).agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+        groups = copies.select("first", "copies").join(reached, "first").withColumnRenamed("first", "doc").checkpoint()
+        found = groups.join(link_counts(distinct, groups, percent), "doc", "left")
+        total = F.col("copies") - 1 + F.coalesce("found", F.lit(0))
+        grouped = grouped.join(found.select(F.col("doc").alias("first"), total.alias("n_links")), "first")
+        columns.append("n_links")
+    grouped = grouped.select(*columns)
+    alone = sets.where("prefix = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"),
+                                            *([F.lit(0).cast("long").alias("n_links")] if count_links else []))
     unnamed = docs.where("doc_id is null").select(*(F.lit(None).cast("long").alias(c) for c in alone.columns))
     return grouped.unionByName(alone).unionByName(unnamed)

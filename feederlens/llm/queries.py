@@ -36,8 +36,8 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Groups of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
-    return ngram_join.similar_documents(table(spark, base_dir, "documents"))
+    """Links and groups of documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return ngram_join.similar_documents(table(spark, base_dir, "documents"), count_links=True)
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

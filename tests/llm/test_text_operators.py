@@ -40,6 +40,18 @@ def test_similarity_join_equals_brute_force(docs, rows, percent):
     assert got == _groups(rows, percent=percent)
 
 
+@pytest.mark.parametrize("block", [2000, 4])
+def test_every_link_is_counted(docs, rows, block, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
+    sets = {}
+    for i, text in rows:
+        words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        sets[i] = {tuple(words[j:j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
+    links = {i: sum(i != j and bool(a) and 100 * len(a & b) >= 60 * len(a | b) for j, b in sets.items()) for i, a in sets.items()}
+    got = {r.doc_id: r.n_links for r in ngram_join.similar_documents(docs, percent=60, count_links=True).collect()}
+    assert max(links.values()) > 10 and got == links
+
+
 def test_similarity_join_keeps_repeated_and_unnamed_rows(spark):
     text = "one two three four five six seven eight"
     docs = spark.createDataFrame([(3, text), (3, text), (5, text.upper()), (None, text), (9, None)], "doc_id long, text string")
