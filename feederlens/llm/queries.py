@@ -13,7 +13,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlens.llm import language_id, ngram_join, packing, quality_rules, resampling, substring_dedup, surrogates, url_filter, vector_dedup
+from feederlens.llm import language_id, middle_filling, mixing, ngram_join, packing, quality_rules, resampling, substring_dedup, surrogates
+from feederlens.llm import url_filter, vector_dedup, whitening
 from feederlens.llm.bpe import decode_ids, encode_texts
 
 # Host, start of the path, verdict.
@@ -104,3 +105,21 @@ def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced by surrogates."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key(spark))
+
+
+def middles_moved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for learning to fill in its middle, with digests of the output and of the text rebuilt from it."""
+    return middle_filling.rearranged_digests(table(spark, base_dir, "documents"))
+
+
+def whitened_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding in up to 32 uncorrelated components of variance 1, a row per component."""
+    white = whitening.whitened_vectors(table(spark, base_dir, "embeddings"))
+    each = white.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.col("explained")[F.col("at")].alias("explained"), "identity_error")
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 5, 2, 1 and so on."""
+    mixed = mixing.mix_sources(table(spark, base_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
