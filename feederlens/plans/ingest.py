@@ -19,6 +19,7 @@ from feederlens.sources.readings import (
     feed_counts,
     latest_versions,
     normalized_readings,
+    of_days,
     superseded_estimates,
     write_clean_readings,
 )
@@ -100,7 +101,7 @@ def upsert_readings(store_path: str, incoming: DataFrame, spark: SparkSession) -
     days = [r["reading_day"] for r in inc.select("reading_day").distinct().collect()]
     if not days:
         return
-    stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("reading_day").isin(days))
+    stored = of_days(spark.read.schema(STORE_SCHEMA).parquet(store_path), days)
     merged = latest_versions(stored.select(*CLEAN_COLUMNS).unionByName(inc.select(*CLEAN_COLUMNS)))
     staging = storage.join(store_path + "_staging", uuid.uuid4().hex)
     (merged.withColumn("reading_day", F.to_date("reading_ts"))
@@ -172,7 +173,7 @@ def refresh_hourly(spark: SparkSession, out_dir: str, incoming: DataFrame) -> Da
     store, cells, labels = (storage.join(out_dir, name) for name in ("readings", "hourly_cells", "hourly_labels"))
     upsert_readings(store, incoming, spark)
     days = [r["day"] for r in incoming.select(F.to_date("reading_ts").alias("day")).distinct().collect()]
-    touched = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("reading_day").isin(days))
+    touched = of_days(spark.read.schema(STORE_SCHEMA).parquet(store), days)
     (resample_mean(touched).withColumn("day", F.to_date(hour_start("h")))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(cells))
     stored = spark.read.schema("meter string, h long, value double, n_readings long, day date").parquet(cells)

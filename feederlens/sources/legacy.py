@@ -77,27 +77,41 @@ def unify(feed_clean: DataFrame, legacy: DataFrame) -> DataFrame:
     return best.select("meter", "reading_ts", F.col("b.kw").alias("kw"), F.col("b.source").alias("source"))
 
 
+def _wide_lines(spark, path: str) -> DataFrame:
+    """Data lines of wide files: ``names`` from the header of the line's own file, and ``cells``, both by position.
+
+    The header is the first line of each file; a line that repeats it is dropped.
+    """
+    read = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("order"), F.regexp_replace("value", "\r$", "").alias("line")).where("line != ''")
+    heads = read.where("block = 0").groupBy("file").agg(F.min_by("line", "order").alias("head"))
+    cells = lambda line: F.split(F.translate(line, '"', ""), ";")
+    return (read.join(heads, "file").where("line != head")
+                .select(cells("head").alias("names"), cells("line").alias("cells")))
+
+
 def read_load_csv(spark, path: str, series_prefix: str | None = None) -> DataFrame:
     """Read wide load files (``;`` separator, decimal comma) into long readings.
 
     The first column is the time, whatever its name; every other column is a
-    series (or only those starting with ``series_prefix``). Cells are read as
-    text and converted explicitly: a decimal-comma number becomes a double,
-    an empty cell is null, and any other text raises an error naming a bad
-    cell, because a silent null would later be filled as zero.
+    series (or only those starting with ``series_prefix``). Files may name other
+    series, or the same ones in another order: each is read by its own header.
+    A decimal-comma number becomes a double, an empty or missing cell is null, and
+    any other text, or a number without a series, raises an error naming a bad
+    cell, because a silent null would later be filled as zero. Cells hold no ``;``.
     Columns: ts, series_id, value.
     """
-    wide = spark.read.option("header", True).option("sep", ";").option("inferSchema", False).csv(path)
-    time_col, *series = wide.columns
+    lines = _wide_lines(spark, path)
+    time = F.to_timestamp_ntz(F.col("cells")[0], F.lit(TIME_FORMAT)).alias("ts")
+    pairs = F.arrays_zip("names", "cells")
+    long = (lines.select(time, F.posexplode(pairs).alias("pos", "pair")).where("pos > 0")
+                 .select("ts", F.col("pair")["names"].alias("series_id"), F.coalesce(F.col("pair")["cells"], F.lit("")).alias("raw")))
     if series_prefix is not None:
-        series = [c for c in series if c.startswith(series_prefix)]
-    long = wide.unpivot([time_col], series, "series_id", "raw")
-    parsed = long.select(
-        F.to_timestamp_ntz(F.col(f"`{time_col}`"), F.lit(TIME_FORMAT)).alias("ts"), "series_id", "raw",
-        F.when(F.col("raw").isNull() | (F.col("raw") == ""), F.lit(None).cast("double"))
-         .when(F.col("raw").rlike(NUMBER_CELL), F.regexp_replace("raw", ",", ".").cast("double"))
-         .alias("value"))
-    bad = parsed.where(F.col("raw").isNotNull() & (F.col("raw") != "") & F.col("value").isNull()).limit(1).collect()
+        long = long.where(F.col("series_id").startswith(series_prefix))
+    value = F.when(F.col("raw").rlike(NUMBER_CELL), F.regexp_replace("raw", ",", ".").cast("double")).alias("value")
+    parsed = long.select("ts", "series_id", "raw", value)
+    bad = parsed.where("raw != '' and (value is null or series_id is null)").limit(1).collect()
     if bad:
-        raise ValueError(f"cell {bad[0]['raw']!r} of series {bad[0]['series_id']} is not a number")
-    return parsed.select("ts", "series_id", "value")
+        raise ValueError(f"cell {bad[0]['raw']!r} of series {bad[0]['series_id']} is not a number of a named series")
+    return parsed.where("series_id is not null").select("ts", "series_id", "value")

@@ -9,6 +9,9 @@ the larger kW wins, a null kW counting lowest.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +59,13 @@ def latest_versions(readings: DataFrame, keys: tuple[str, ...] = ("meter", "read
     )
 
 
+def of_days(readings: DataFrame, days: Collection[dt.date | None]) -> DataFrame:
+    """Readings whose ``reading_day`` is one of ``days``; None selects those without a day. Prunes partitions."""
+    known = [d for d in days if d is not None]
+    chosen = F.col("reading_day").isin(known)
+    return readings.where(chosen | F.col("reading_day").isNull() if None in days else chosen)
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """One clean reading per (meter, reading_ts) from raw head-end rows."""
     return latest_versions(normalized_readings(raw))

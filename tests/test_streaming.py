@@ -7,11 +7,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from feederlens.sources.readings import clean_readings
+from feederlens.sources.readings import clean_readings, normalized_readings
 from feederlens.sources.schemas import METER_READINGS
 from feederlens.streaming.readings_stream import (
     batch_hourly_load,
+    read_closed_hours,
     run_hourly_load_stream,
+    run_upsert_stream,
     start_upsert_stream,
     read_upserted,
 )
@@ -107,3 +109,37 @@ def test_merge_is_idempotent_and_equals_clean_load(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again.collect()))
     ref = clean_readings(raw)
     assert again.count() == ref.count() and again.exceptAll(ref).count() == 0
+
+
+def test_a_timely_reading_in_a_late_file_counts_in_its_closed_hour(spark, tmp_path):
+    at = lambda hour: T0 + dt.timedelta(hours=hour)
+    drop, target = str(tmp_path / "drop"), str(tmp_path / "target")
+    files = [[("MT_1", at(0.5), 1.0, "A", at(1))], [("MT_1", at(9.5), 2.0, "A", at(10))],
+             [("MT_2", at(0.5), 5.0, "A", at(2)), ("MT_3", at(0.5), 9.0, "A", at(8))], [("MT_1", at(20), 4.0, "A", at(20.5))]]
+    for n, rows in enumerate(files):
+        _write_slices(spark, drop, rows, n, 1)
+        got = run_hourly_load_stream(spark, os.path.join(drop, "*"), target)
+        batch = batch_hourly_load(spark.createDataFrame([r for f in files[:n + 1] for r in f], METER_READINGS))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.collect()))
+    closed = {r.hour_ts: r.load_total for r in read_closed_hours(spark, target).collect()}
+    assert closed == {at(0): 6.0, at(9): 2.0}
+
+
+def test_readings_without_an_instant_survive_merge_refresh_and_stream(spark, tmp_path):
+    from feederlens.plans.ingest import read_store, refresh_hourly, upsert_readings
+
+    first = [("MT_1", None, 1.0, "A", T0), ("MT_2", None, 2.0, "A", T0), ("MT_1", T0, 3.0, "A", T0)]
+    second = [("MT_1", None, 4.0, "A", T0 + dt.timedelta(hours=1)), ("MT_3", T0 + dt.timedelta(days=1), 5.0, "A", T0)]
+    frame = lambda rows: spark.createDataFrame(rows, METER_READINGS)
+    want = sorted(map(str, clean_readings(frame(first + second)).collect()))
+    assert len(want) == 4
+    upsert_readings(str(tmp_path / "store"), normalized_readings(frame(first)), spark)
+    upsert_readings(str(tmp_path / "store"), normalized_readings(frame(second)), spark)
+    assert sorted(map(str, read_store(spark, str(tmp_path / "store")).collect())) == want
+    for part in (first, second):
+        labels = refresh_hourly(spark, str(tmp_path / "refreshed"), normalized_readings(frame(part))).collect()
+    assert sorted(map(str, read_store(spark, str(tmp_path / "refreshed/readings")).collect())) == want
+    assert len(labels) == 25 and sum(r.load_total for r in labels) == 8.0
+    _write_slices(spark, str(tmp_path / "drop"), first, 0, 1)
+    _write_slices(spark, str(tmp_path / "drop"), second, 1, 1)
+    assert sorted(map(str, run_upsert_stream(spark, str(tmp_path / "drop" / "*"), str(tmp_path / "target")).collect())) == want

@@ -170,6 +170,20 @@ def test_read_load_csv_decimal_comma(spark, tmp_path):
         LG.read_load_csv(spark, str(bad))
 
 
+def test_wide_files_with_other_columns_keep_their_meters(spark, tmp_path):
+    # Made-up files: swapped columns, one more meter, a repeated header, carriage returns and a short line.
+    (tmp_path / "a.txt").write_text('"";"MT_1";"MT_2"\n"2011-01-01 00:15:00";1;2\n')
+    (tmp_path / "b.txt").write_text('"t";"MT_2";"MT_1";"MT_3"\r\n"2011-01-01 00:30:00";20;10;30;\r\n"t";"MT_2";"MT_1";"MT_3"\r\n"2011-01-01 00:45:00";200\r\n\r\n')
+    got = LG.read_load_csv(spark, str(tmp_path / "*.txt"))
+    want = {("MT_1", 15, 1.0), ("MT_2", 15, 2.0), ("MT_1", 30, 10.0), ("MT_2", 30, 20.0), ("MT_3", 30, 30.0), ("MT_2", 45, 200.0), ("MT_1", 45, None), ("MT_3", 45, None)}
+    assert {(r.series_id, r.ts.minute, r.value) for r in got.collect()} == want and got.count() == len(want)
+    assert "MT_" not in got._jdf.queryExecution().toString()
+    assert LG.read_load_csv(spark, str(tmp_path / "b.txt"), "MT_3").count() == 2
+    (tmp_path / "c.txt").write_text('"";"MT_1"\n"2011-01-01 00:15:00";1;2\n')
+    with pytest.raises(ValueError):
+        LG.read_load_csv(spark, str(tmp_path / "c.txt"))
+
+
 def test_select_and_align(spark):
     df = spark.createDataFrame([("MT_1", 0), ("XX_2", 0), ("MT_3", 1)], "meter string, t long")
     assert sorted(r["meter"] for r in FE.select_series(df, "MT_", ("MT_3",)).collect()) == ["MT_1"]
