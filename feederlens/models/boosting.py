@@ -17,7 +17,7 @@ from __future__ import annotations
 import concurrent.futures as cf
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -32,6 +32,7 @@ BASELINE = {"max_depth": 6, "learning_rate": 0.1, "n_estimators": 100, "subsampl
 PRESET = {"max_depth": 7, "learning_rate": 0.05, "n_estimators": 200, "subsample": 0.9,
           "colsample_bytree": 0.85, "min_child_weight": 1, "gamma": 1.0}
 SEED = 42
+SEARCHED = ("max_depth", "learning_rate", "subsample", "colsample_bytree", "min_child_weight", "gamma")
 
 
 def hour_features(scaled: DataFrame, value_col: str = "scaled") -> DataFrame:
@@ -126,8 +127,7 @@ def search(train: DataFrame, val: DataFrame, n_trials: int = 50, n_estimators: i
         cv = cross_validate(train, p, k, seed, parallelism=1)
         cv_f1 = sum(f["weighted_f1"] for f in cv) / len(cv)
         val_f1 = _scores(predict(fit(train, p, seed), val))["f1"]
-        rec = {"trial": i, **{key: p[key] for key in ("max_depth", "learning_rate", "subsample",
-                                                      "colsample_bytree", "min_child_weight", "gamma")},
+        rec = {"trial": i, **{name: p[name] for name in SEARCHED},
                "cv_f1": cv_f1, "val_f1": val_f1, "score": (cv_f1 + val_f1) / 2}
         if on_trial is not None:
             on_trial(rec)
@@ -137,11 +137,65 @@ def search(train: DataFrame, val: DataFrame, n_trials: int = 50, n_estimators: i
         return list(pool.map(one, range(int(n_trials))))
 
 
+def race_score(fold_f1: Sequence[float], val_f1: float | None, k: int) -> float:
+    """(Mean fold score + validation F1) / 2, where a score not measured yet counts as 1, the best it can be."""
+    folds = sum([*fold_f1, *[1.0] * (k - len(fold_f1))]) / k
+    return (folds + (1.0 if val_f1 is None else val_f1)) / 2
+
+
+def race(train: DataFrame, val: DataFrame, n_trials: int = 50, n_estimators: int = 150, k: int = 5,
+         seed: int = SEED, parallelism: int = 8, on_round: Callable[[list[dict]], None] | None = None) -> list[dict]:
+    """The trials of ``search``, each stopped as soon as it can't win any more.
+
+    All trials are first scored on the validation hours. The best of them goes
+    through all folds; the others follow fold by fold, as long as they would still win
+    with 1 for every missing score. So the winner is the one that a full search
+    finds, the earliest trial on a tie. ``on_round`` gets all trials after each round
+    of fits. Returns a record per trial: its parameters, ``fold_f1`` of the folds it
+    finished, ``val_f1``, ``score`` (null unless it finished all) and ``is_winner``.
+    """
+    rng = random.Random(seed)
+    params = [sample_params(rng, n_estimators) for _ in range(int(n_trials))]
+    folds = stratified_folds(train.select("t", "label"), k).select("t", "fold")
+    data = train.join(folds, "t").cache()
+    trials = [{"trial": i, **{name: p[name] for name in SEARCHED}, "fold_f1": [], "val_f1": None} for i, p in enumerate(params)]
+
+    def on_val(trial: dict) -> None:
+        trial["val_f1"] = _scores(predict(fit(train, params[trial["trial"]], seed), val))["f1"]
+
+    def on_fold(trial: dict, i: int) -> float:
+        model = fit(data.where(F.col("fold") != i), params[trial["trial"]], seed)
+        return _scores(predict(model, data.where(F.col("fold") == i)))["weighted_f1"]
+
+    def rank(trial: dict) -> tuple[float, int]:
+        return race_score(trial["fold_f1"], trial["val_f1"], k), -trial["trial"]
+
+    def report() -> None:
+        if on_round is not None:
+            on_round(trials)
+
+    with cf.ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
+        list(pool.map(on_val, trials))
+        report()
+        leader = max(trials, key=rank)
+        leader["fold_f1"] = list(pool.map(lambda i: on_fold(leader, i), range(k)))
+        report()
+        for i in range(k):
+            running = [t for t in trials if t is not leader and len(t["fold_f1"]) == i and rank(t) > rank(leader)]
+            for trial, f1 in zip(running, pool.map(lambda t: on_fold(t, i), running), strict=True):
+                trial["fold_f1"].append(f1)
+            if running:
+                report()
+    data.unpersist()
+    finished = [t for t in trials if len(t["fold_f1"]) == k]
+    winner = max(finished, key=rank)
+    return [{**t, "score": race_score(t["fold_f1"], t["val_f1"], k) if t in finished else None, "is_winner": t is winner} for t in trials]
+
+
 def best_params(trials: Sequence[dict], n_estimators: int = 200) -> dict:
     """Winning trial's parameters (earliest trial on ties), refit size ``n_estimators``."""
     best = max(trials, key=lambda r: (r["score"], -r["trial"]))
-    p = {key: best[key] for key in ("max_depth", "learning_rate", "subsample", "colsample_bytree",
-                                    "min_child_weight", "gamma")}
+    p = {name: best[name] for name in SEARCHED}
     p["n_estimators"] = int(n_estimators)
     return p
 

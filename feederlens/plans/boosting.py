@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -15,6 +16,8 @@ from feederlens.session import work_dir
 
 TRIAL_SCHEMA = ("trial int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "
                 "min_child_weight int, gamma double, cv_f1 double, val_f1 double, score double")
+RACE_SCHEMA = ("trial int, max_depth int, learning_rate double, subsample double, colsample_bytree double, "
+               "min_child_weight int, gamma double, fold_f1 array<double>, val_f1 double")
 
 
 def _features(spark: SparkSession, base_dir: str, out_dir: str):
@@ -55,6 +58,36 @@ def gbt_search_job(spark: SparkSession, base_dir: str, out_dir: str, n_trials: i
     return spark.read.schema(TRIAL_SCHEMA).parquet(log_dir).select(*[c.split()[0] for c in TRIAL_SCHEMA.split(", ")])
 
 
+def racing_search_job(spark: SparkSession, base_dir: str, out_dir: str, n_trials: int = 50, n_estimators: int = 150,
+                      refit_trees: int = 200, parallelism: int = 8) -> DataFrame:
+    """Search tree settings, stopping each trial once it can't win; refit the winner on the train hours.
+
+    Writes the trials after every round of fits under ``rounds``, so that a long
+    search can be followed, then ``trials``, the refit ``model``, and its train and
+    validation scores as ``metrics.json``. Returns the trials.
+    """
+    feats, _ = _features(spark, base_dir, out_dir)
+    train, val = (feats.where(F.col("split") == split).cache() for split in ("train", "val"))
+    rounds = itertools.count()
+    table = lambda trials, schema: spark.createDataFrame([tuple(t[c.split()[0]] for c in schema.split(", ")) for t in trials], schema)
+    log = lambda trials: table(trials, RACE_SCHEMA).write.parquet(storage.join(out_dir, "rounds", f"round={next(rounds):03d}"))
+    trials = B.race(train, val, n_trials, n_estimators, parallelism=parallelism, on_round=log)
+    params = dict(next(t for t in trials if t["is_winner"]), n_estimators=refit_trees)
+    model = B.fit(train, params)
+    model.write().overwrite().save(storage.join(out_dir, "model"))
+    report = {"params": {name: params[name] for name in (*B.SEARCHED, "n_estimators")},
+              "splits": {name: B._scores(B.predict(model, part)) for name, part in (("train", train), ("val", val))}}
+    storage.write_text(spark, storage.join(out_dir, "metrics.json"), json.dumps(report, sort_keys=True))
+    path = storage.join(out_dir, "trials")
+    table(trials, f"{RACE_SCHEMA}, score double, is_winner boolean").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def short_racing_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A racing search that takes minutes: 12 settings of 12 trees, the winner refit with 50."""
+    return racing_search_job(spark, base_dir, work_dir(spark, "racing_search"), n_trials=12, n_estimators=12, refit_trees=50)
+
+
 def gbt_baseline_job(spark: SparkSession, base_dir: str, out_dir: str, n_trials: int = 50,
                      search_trees: int = 150, refit_trees: int = 200, parallelism: int = 8) -> DataFrame:
     """Baseline fit, search, refit of the winner on train, and scoring of every split.
