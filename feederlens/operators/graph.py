@@ -5,29 +5,18 @@ Nodes are meters that are not constant over the calibration prefix, numbered
 unscaled hourly values over the prefix, rounded to single precision, and an
 undirected edge joins a pair whose correlation reaches the threshold
 (compared in single precision, so a strong negative correlation never makes
-an edge and there are no self-loops).
-
-All-pairs correlation is computed as block Gram products: each node's
-prefix values are standardised to unit length, nodes are cut into blocks of
-``block_size``, every pair of blocks (I <= J) is formed by two equi-joins on
-the block number, and one Arrow-batched task multiplies the two blocks. The
-work is spread over nb(nb+1)/2 independent groups; a group holds at most two
-blocks of ``block_size`` series, each as long as the prefix.
+an edge and there are no self-loops). ``operators.correlation`` computes them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlens.functions.ranking import range_rank
 
-PAIR_SCHEMA = "src_id int, dst_id int, r float"
-
 
 def graph_nodes(grid: DataFrame, prefix_hours, key: str = "meter") -> DataFrame:
     """node_id, meter, lo, hi for meters whose prefix values are not all equal."""
@@ -38,75 +27,6 @@ def graph_nodes(grid: DataFrame, prefix_hours, key: str = "meter") -> DataFrame:
     return ranked.select(F.col("node_id").cast("int").alias("node_id"), key, "lo", "hi")
 
 
-def standardized_vectors(grid: DataFrame, nodes: DataFrame, prefix_hours, key: str = "meter") -> DataFrame:
-    """Per node: node_id and z, its prefix values centred and scaled to unit length.
-
-    The dot product of two such vectors is their Pearson correlation.
-    """
-    prefix = grid.where(F.col("t") < prefix_hours).join(nodes.select(key, "node_id"), key, "inner")
-    moments = prefix.groupBy("node_id").agg(F.avg("value").alias("mu"))
-    centred = prefix.join(moments, "node_id").select(
-        "node_id", "t", (F.col("value") - F.col("mu")).alias("c"))
-    norms = centred.groupBy("node_id").agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("norm"))
-    z = centred.join(norms, "node_id").select("node_id", "t", (F.col("c") / F.col("norm")).alias("z"))
-    return z.groupBy("node_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("t", "z"))), lambda e: e["z"]).alias("z"))
-
-
-def _block_products(dtype, least: float | None):
-    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["side"] == 0].sort_values("node_id")
-        right = pdf[pdf["side"] == 1].sort_values("node_id")
-        a = np.stack(left["z"].to_numpy()).astype(dtype) if len(left) else np.zeros((0, 0), dtype)
-        ids_a = left["node_id"].to_numpy()
-        if len(right):
-            b = np.stack(right["z"].to_numpy()).astype(dtype)
-            ids_b = right["node_id"].to_numpy()
-        else:
-            b, ids_b = a, ids_a
-        if len(ids_a) == 0 or len(ids_b) == 0:
-            return pd.DataFrame({"src_id": [], "dst_id": [], "r": []}).astype(
-                {"src_id": "int32", "dst_id": "int32", "r": "float32"})
-        r = np.clip(a @ b.T, -1.0, 1.0)
-        r = np.nan_to_num(r, nan=0.0)
-        src = np.repeat(ids_a, len(ids_b))
-        dst = np.tile(ids_b, len(ids_a))
-        vals = r.reshape(-1)
-        keep = src < dst
-        if least is not None:
-            keep &= vals.astype("float32") >= np.float32(least)
-        return pd.DataFrame({"src_id": src[keep].astype("int32"), "dst_id": dst[keep].astype("int32"),
-                             "r": vals[keep].astype("float32")})
-    return compute
-
-
-# Series per block: a task holds at most two blocks.
-MAX_BLOCK = 128
-
-
-def pairwise_pearson(vectors: DataFrame, block_size: int = MAX_BLOCK, exact: bool = True,
-                     least: float | None = None) -> DataFrame:
-    """src_id < dst_id, r (float) for every pair of nodes.
-
-    ``exact`` multiplies in double precision; otherwise in single precision,
-    which halves the memory and the arithmetic of each block product and
-    keeps r within about 1e-6. With ``least``, weaker pairs never leave the task
-    that computes them.
-    """
-    vec = vectors.withColumn("block", (F.col("node_id") / F.lit(int(block_size))).cast("int"))
-    blocks = vec.select("block").distinct()
-    n_blocks = vec.agg(F.max("block") + 1).scalar()
-    pairs = blocks.select(F.col("block").alias("bi"),
-                          F.explode(F.sequence(F.col("block"), n_blocks - 1)).alias("bj"))
-    left = vec.join(pairs, vec["block"] == pairs["bi"]).select(
-        "bi", "bj", F.lit(0).alias("side"), "node_id", "z")
-    right = (vec.join(pairs, vec["block"] == pairs["bj"]).where(F.col("bi") != F.col("bj"))
-                .select("bi", "bj", F.lit(1).alias("side"), "node_id", "z"))
-    both = left.unionByName(right)
-    kernel = _block_products(np.float64 if exact else np.float32, least)
-    return both.groupBy("bi", "bj").applyInPandas(kernel, schema=PAIR_SCHEMA)
-
-
 @dataclass
 class CorrelationGraph:
     """Nodes and all pair correlations of a correlation graph."""
@@ -171,15 +91,14 @@ def isolated_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return nodes.select("node_id", "meter").join(ends, "node_id", "left_anti")
 
 
-def correlation_summary(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """n_nodes, min_r, max_r, mean_r of the matrix with a zero diagonal."""
+def correlation_summary(nodes: DataFrame, totals: DataFrame) -> DataFrame:
+    """n_nodes, min_r, max_r, mean_r of the matrix with a zero diagonal, from the ``pair_totals``."""
     n = nodes.agg(F.count(F.lit(1))).scalar()
-    agg = pairs.agg(F.min("r").alias("mn"), F.max("r").alias("mx"), F.sum(F.col("r").cast("double")).alias("s"))
-    return agg.select(
+    return totals.select(
         n.alias("n_nodes"),
-        F.when(n > 0, F.least(F.coalesce(F.col("mn").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("min_r"),
-        F.when(n > 0, F.greatest(F.coalesce(F.col("mx").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("max_r"),
-        F.when(n > 0, F.lit(2.0) * F.coalesce(F.col("s"), F.lit(0.0)) / (n * n)).alias("mean_r"))
+        F.when(n > 0, F.least(F.coalesce(F.col("low").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("min_r"),
+        F.when(n > 0, F.greatest(F.coalesce(F.col("high").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("max_r"),
+        F.when(n > 0, F.lit(2.0) * F.coalesce(F.col("total"), F.lit(0.0)) / (n * n)).alias("mean_r"))
 
 
 def graph_summary(nodes: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:

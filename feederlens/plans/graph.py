@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlens.functions.quantiles import exact_quantiles
 from feederlens.operators import graph as G
 from feederlens.operators import components as CC
+from feederlens.operators import correlation as R
 from feederlens.plans.common import hourly
 from feederlens.session import work_dir
 from feederlens.sources import storage
@@ -37,6 +37,13 @@ def store_edges(g: G.CorrelationGraph, folder: str) -> DataFrame:
     return edges
 
 
+def node_vectors(spark: SparkSession, base_dir: str, folder: str | None = None, ratio: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """The nodes, stored as ``nodes`` under ``folder``, and their standardised series."""
+    h = hourly(spark, base_dir, ratio)
+    nodes = stored(G.graph_nodes(h.grid(), h.prefix_hours), folder or work_dir(spark, "graph"), "nodes")
+    return nodes, R.standardized_vectors(h.grid(), nodes, h.prefix_hours)
+
+
 def build_graph(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD, exact: bool = True,
                 least: float | None = THRESHOLD, folder: str | None = None, ratio: float = 0.7) -> G.CorrelationGraph:
     """Nodes and the pairs that correlate by ``least`` or more (None: all), for every later step.
@@ -44,10 +51,8 @@ def build_graph(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD
     They are stored as ``nodes`` and ``pairs`` under ``folder``, a new work folder if not given.
     """
     folder = folder or work_dir(spark, "graph")
-    h = hourly(spark, base_dir, ratio)
-    nodes = stored(G.graph_nodes(h.grid(), h.prefix_hours), folder, "nodes")
-    vectors = G.standardized_vectors(h.grid(), nodes, h.prefix_hours)
-    return G.CorrelationGraph(nodes, stored(G.pairwise_pearson(vectors, exact=exact, least=least), folder, "pairs"), threshold)
+    nodes, vectors = node_vectors(spark, base_dir, folder, ratio)
+    return G.CorrelationGraph(nodes, stored(R.pairwise_pearson(vectors, exact=exact, least=least), folder, "pairs"), threshold)
 
 
 def graph_nodes(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -63,8 +68,8 @@ def pairwise_correlations(spark: SparkSession, base_dir: str, folder: str | None
 
 
 def correlation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    g = build_graph(spark, base_dir, least=None)
-    return G.correlation_summary(g.nodes, g.pairs)
+    nodes, vectors = node_vectors(spark, base_dir)
+    return G.correlation_summary(nodes, R.pair_totals(vectors))
 
 
 def correlation_edges(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
@@ -119,10 +124,8 @@ def degree_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correlation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact quantiles of all pair correlations, computed without gathering the pairs."""
-    g = build_graph(spark, base_dir, least=None)
-    values = exact_quantiles(g.pairs, "r", QUANTILES)
-    return _quantile_row(spark, values)
+    """Exact quantiles of all pair correlations, computed without storing a pair."""
+    return _quantile_row(spark, R.pair_quantiles(node_vectors(spark, base_dir)[1], QUANTILES))
 
 
 def _quantile_row(spark: SparkSession, values) -> DataFrame:
@@ -133,9 +136,9 @@ def _quantile_row(spark: SparkSession, values) -> DataFrame:
 
 def approx_correlation_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quantiles from a Greenwald-Khanna sketch (rank error at most 1/10,000 of the pairs)."""
-    g = build_graph(spark, base_dir, least=None)
+    pairs = R.pairwise_pearson(node_vectors(spark, base_dir)[1])
     q = F.percentile_approx(F.col("r").cast("double"), list(QUANTILES), 10000)
-    row = g.pairs.agg(q.alias("q"))
+    row = pairs.agg(q.alias("q"))
     return row.select(*[F.col("q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75", "q85", "q90"])])
 
 

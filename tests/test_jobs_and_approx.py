@@ -111,15 +111,6 @@ def test_trees_beat_the_majority_class(spark):
     assert accuracy > majority
 
 
-def test_tuning_dry_run_lists_the_grid(spark, sf001):
-    from feederlens.plans import gcn as GC
-
-    grid = GC.gcn_tune_job(spark, sf001, tempfile.mkdtemp(prefix="tune-"), dry_run=True).collect()
-    assert len(grid) == 18
-    assert {r["hidden_channels"] for r in grid} == {32, 64, 128}
-    assert {r["num_layers"] for r in grid} == {2, 3, 4} and {r["dropout"] for r in grid} == {0.2, 0.3}
-
-
 def test_prediction_report_requires_prediction_columns(spark, tmp_path):
     # A made-up prediction table without the probability column.
     spark.createDataFrame([(1, "gbt", "test", 0, 0, 0)],

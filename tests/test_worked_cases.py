@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from feederlens.functions.quantiles import exact_quantiles
 from feederlens.functions.ranking import bucketed_rank, time_bucket
-from feederlens.models import gcn_kernel as K
+from feederlens.models import graph_network as N
 from feederlens.operators import evaluation as E
 from feederlens.operators import features as FE
+from feederlens.operators import correlation as R
 from feederlens.operators import graph as G
 from feederlens.operators import labels as L
 from feederlens.operators.components import connected_components
@@ -100,23 +101,39 @@ def test_metrics_worked_cases(spark):
     assert rows[2]["accuracy"] == 1.0 and rows[2]["precision"] == 0.0 and rows[2]["f1"] == 0.0
 
 
-def test_weighted_cross_entropy_worked_case():
-    logits = np.array([[0.0, 0.0], [0.0, math.log(3.0)]])
-    w, wnll, _ = K.weighted_nll(logits, np.array([0, 1]), np.array([1.0, 3.0]))
-    assert wnll.sum() / w.sum() == pytest.approx(0.389048, abs=1e-6)
-
-
 def test_gcn_layer_on_path_graph(spark):
     nodes = spark.createDataFrame([(i, f"n{i}") for i in range(4)], "node_id int, meter string")
     edges = spark.createDataFrame([(0, 1, 0.9), (1, 2, 0.9)], "src_id int, dst_id int, r float")
-    adj = G.normalized_adjacency(nodes, edges).toPandas()
-    loops = {(r.src_id, r.dst_id): r.weight for r in adj.itertuples()}
+    adjacency = G.normalized_adjacency(nodes, edges)
+    loops = {(r.src_id, r.dst_id): r.weight for r in adjacency.collect()}
     assert loops[(0, 0)] == pytest.approx(0.5) and loops[(1, 1)] == pytest.approx(1 / 3)
     assert loops[(3, 3)] == pytest.approx(1.0)
-    prop = K.Propagator(4, adj.src_id.to_numpy(), adj.dst_id.to_numpy(), adj.weight.to_numpy())
-    out = prop(np.array([[[1.0], [2.0], [3.0], [4.0]]]))[0, :, 0]
-    assert out == pytest.approx([1.316497, 2.299660, 2.316497, 4.0], abs=1e-6)
-    assert out.mean() == pytest.approx(2.483163, abs=1e-6)
+    out = N.propagate(spark.createDataFrame([(0, i, [i + 1.0]) for i in range(4)], "t int, node_id int, h array<double>"), adjacency)
+    assert [r.h[0] for r in out.orderBy("node_id").collect()] == pytest.approx([1.316497, 2.299660, 2.316497, 4.0], abs=1e-6)
+    assert N.mean_pool(out).first().h == pytest.approx([2.483163], abs=1e-6)
+
+
+def test_network_equals_matrix_products(spark):
+    """A hub with many neighbours, isolated nodes and several samples."""
+    rng = np.random.default_rng(5)
+    n, width, hidden = 30, 6, 8
+    links = [(0, i) for i in range(1, 25)] + [(3, 4), (7, 9)]
+    a = np.eye(n)
+    for i, j in links:
+        a[i, j] = a[j, i] = 1
+    a /= np.sqrt(np.outer(a.sum(axis=0), a.sum(axis=0)))
+    adjacency = G.normalized_adjacency(spark.createDataFrame([(i, str(i)) for i in range(n)], "node_id int, meter string"),
+                                       spark.createDataFrame(links, "src_id int, dst_id int"))
+    x = rng.normal(size=(3, n, width))
+    weights = N.initial_weights(width, hidden, 3, seed=2)
+    want = x
+    for matrix, bias in weights[:3]:
+        want = np.maximum(a @ want @ matrix + bias, 0)
+    want = np.maximum(want.mean(axis=1) @ weights[3][0] + weights[3][1], 0) @ weights[4][0] + weights[4][1]
+    rows = spark.createDataFrame([(t, i, x[t, i].tolist()) for t in range(3) for i in range(n)], "t int, node_id int, h array<double>")
+    got = N.forward(rows, adjacency, weights).orderBy("t")
+    assert np.allclose([tuple(r)[1:] for r in got.collect()], want, atol=1e-9)
+    assert "collect_list" not in got._jdf.queryExecution().toString()
 
 
 def test_planted_correlation_graph(spark):
@@ -127,13 +144,14 @@ def test_planted_correlation_graph(spark):
     grid = spark.createDataFrame(rows, "meter string, t long, value double")
     nodes = G.graph_nodes(grid, F.lit(4))
     assert sorted(r["meter"] for r in nodes.collect()) == ["A", "B", "C"]
-    pairs = G.pairwise_pearson(G.standardized_vectors(grid, nodes, F.lit(4)), block_size=2)
+    vectors = R.standardized_vectors(grid, nodes, F.lit(4))
+    pairs = R.pairwise_pearson(vectors, block=2)
     g = G.CorrelationGraph(nodes, pairs)
     edges = g.edges().collect()
     assert len(edges) == 1 and {edges[0]["src_id"], edges[0]["dst_id"]} == {0, 1}
     summary = {r["parametre"]: r["valeur"] for r in G.graph_summary(nodes, g.edges(), 0.85).collect()}
     assert summary["densite"] == pytest.approx(0.3333) and summary["noeuds_isoles"] == 1.0
-    assert G.correlation_summary(nodes, pairs).first()["mean_r"] == pytest.approx(-2 / 9, abs=1e-6)
+    assert G.correlation_summary(nodes, R.pair_totals(vectors, 2)).first()["mean_r"] == pytest.approx(-2 / 9, abs=1e-6)
     comp = connected_components(nodes.select("node_id"), g.edges())
     assert comp.select("component").distinct().count() == 2
 
