@@ -33,12 +33,18 @@ BLOCK, SLICE, COEFFICIENTS = 1024, 256, 16
 def standardized_vectors(grid: DataFrame, nodes: DataFrame, prefix_hours, key: str = "meter") -> DataFrame:
     """Per node: node_id and z, its prefix values centred and scaled to unit length, in time order."""
     prefix = grid.where(F.col("t") < prefix_hours).join(nodes.select(key, "node_id"), key)
-    values = prefix.groupBy("node_id").agg(F.array_sort(F.collect_list(F.struct("t", "value"))).alias("cells"))
-    total = lambda cells, of: F.aggregate(cells, F.lit(0.0), lambda sum_, x: sum_ + of(x))
-    centred = values.withColumn("mean", total("cells", lambda c: c["value"]) / F.size("cells")).select(
-        "node_id", F.transform("cells", lambda c: c["value"] - F.col("mean")).alias("c"))
-    return centred.withColumn("norm", F.sqrt(total("c", lambda x: x * x))).select(
-        "node_id", F.transform("c", lambda x: x / F.col("norm")).alias("z"))
+    cells = F.array_sort(F.collect_list(F.struct("t", "value")))
+    series = prefix.groupBy("node_id").agg(F.transform(cells, lambda c: c["value"]).alias("z"))
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                z = _matrix(pa.chunked_array([batch["z"]]))
+                z = z - z.mean(axis=1, keepdims=True)
+                z /= np.maximum(np.linalg.norm(z, axis=1, keepdims=True), np.finfo(float).tiny)
+                yield pa.RecordBatch.from_arrays([batch["node_id"], pa.array(list(z))], names=["node_id", "z"])
+
+    return series.mapInArrow(scale, "node_id int, z array<double>")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.Table]]:
