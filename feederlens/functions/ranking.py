@@ -11,6 +11,8 @@ depend on partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,3 +69,24 @@ def range_rank(df: DataFrame, order_col: str, name: str = "rank", n_parts: int |
                 .withColumn("_pid", F.spark_partition_id())
                 .checkpoint(eager=True))
     return bucketed_rank(ranged, [order_col], F.col("_pid"), name=name).drop("_pid")
+
+
+def running_sums(df: DataFrame, partition_cols: Sequence[str], bucket: Column, order: Column, sums: dict[str, str]) -> DataFrame:
+    """Add running totals within ``partition_cols`` without ordering a whole partition in one task.
+
+    For each ``name: column`` of ``sums``, ``name`` is the sum of the column over the rows up
+    to this one in ``order``, and ``name_total`` that over all rows. ``bucket`` must never
+    decrease along ``order``: sums per bucket become offsets, and only buckets are put in order.
+    Null is a partition of its own.
+    """
+    parts = list(partition_cols)
+    rows = df.withColumn("_bucket", bucket)
+    before = Window.partitionBy(*parts).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = rows.groupBy(*parts, "_bucket").agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+    offsets = per_bucket.select(
+        *(F.col(c).alias(f"_of_{c}") for c in [*parts, "_bucket"]), *(F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_{name}") for name in sums),
+        *(F.sum(name).over(Window.partitionBy(*parts)).alias(f"{name}_total") for name in sums))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*parts, "_bucket"]))
+    inside = Window.partitionBy(*parts, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(offsets, same).select(
+        *df.columns, *((F.col(f"_{name}") + F.sum(column).over(inside)).alias(name) for name, column in sums.items()), *(f"{name}_total" for name in sums))

@@ -3,20 +3,24 @@
 Every function takes a prediction table with ``y_true``, ``y_pred`` and, where
 needed, a score column, plus the grouping columns (for example run and
 split). Curves are built from one row per group and distinct score (a
-partial aggregate, so tied scores collapse before any window), then prefix
-sums over each group's distinct scores.
+partial aggregate, so tied scores collapse before any window), then running
+sums over buckets of scores, so that one large run is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlens.functions import EPOCH_NTZ, safe_div
+from feederlens.functions.ranking import running_sums
 
 SCORE = "prob_congestion"
+SCORE_BUCKETS = 1024
 
 
 def confusion(df: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -53,41 +57,42 @@ def weighted_f1(conf: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def score_points(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame:
-    """One row per group and distinct score: pos, neg counts, plus group totals P and N."""
+    """One row per group and distinct score ``s``, from the top.
+
+    ``pos`` and ``neg`` have that score, ``tp`` and ``fp`` that or a higher one, and
+    ``place`` numbers the scores from 1; ``*_total`` hold for the whole group.
+    """
     pts = (df.where(F.col(score).isNotNull())
              .groupBy(*group, F.col(score).alias("s"))
              .agg(F.count_if(F.col("y_true") == 1).alias("pos"), F.count_if(F.col("y_true") != 1).alias("neg")))
-    tot = Window.partitionBy(*group)
-    return pts.withColumn("P", F.sum("pos").over(tot)).withColumn("N", F.sum("neg").over(tot))
+    return _from_the_top(pts.withColumn("one", F.lit(1)), group, {"tp": "pos", "fp": "neg", "place": "one"}).drop("one")
 
 
-def _cum(group, order: Column, frame_end: int = 0):
-    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+def _from_the_top(points: DataFrame, group: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Running sums by falling score; probabilities spread over ``SCORE_BUCKETS`` tasks' worth of buckets."""
+    bucket = -F.floor(F.greatest(F.least("s", F.lit(1.0)), F.lit(0.0)) * SCORE_BUCKETS)
+    return running_sums(points, group, bucket, F.desc("s"), sums)
 
 
 def roc_curve(df: DataFrame, group: Sequence[str], score: str = SCORE,
               drop_intermediate: bool = True) -> DataFrame:
     """Points 0.. of the ROC curve per group, starting at (0, 0) with a null threshold."""
     g = list(group)
-    pts = score_points(df, g, score)
-    w = _cum(g, F.desc("s"))
-    cur = pts.withColumn("fp", F.sum("neg").over(w)).withColumn("tp", F.sum("pos").over(w))
-    o = Window.partitionBy(*g).orderBy(F.desc("s"))
-    cur = (cur.withColumn("fp_prev", F.lag("fp").over(o)).withColumn("fp_next", F.lead("fp").over(o))
-              .withColumn("tp_prev", F.lag("tp").over(o)).withColumn("tp_next", F.lead("tp").over(o)))
+    kept = pts = score_points(df, g, score)
     if drop_intermediate:
-        interior = F.col("fp_prev").isNotNull() & F.col("fp_next").isNotNull()
-        flat = ((F.col("fp_prev") - 2 * F.col("fp") + F.col("fp_next")) == 0) & \
-               ((F.col("tp_prev") - 2 * F.col("tp") + F.col("tp_next")) == 0)
-        cur = cur.where(~(interior & flat))
-    kept = cur.withColumn("point", F.row_number().over(o).cast("int"))
-    first = pts.groupBy(*g).agg(F.first("P").alias("P"), F.first("N").alias("N")).select(
-        *g, F.lit(0).alias("point"), F.lit(None).cast("double").alias("s"),
-        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"), "P", "N")
-    allp = first.unionByName(kept.select(*g, "point", "s", "fp", "tp", "P", "N"))
-    return allp.select(*g, "point", F.col("s").alias("threshold"),
-                       F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
-                       F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"))
+        # A point lies on the line between its neighbours if the next score holds as many of each class.
+        follow = pts.select(*(F.col(c).alias(f"_{c}") for c in g), (F.col("place") - 1).alias("_place"), F.struct("pos", "neg").alias("_next"))
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*g, "place"]))
+        straight = (F.col("place") > 1) & F.struct("pos", "neg").eqNullSafe(F.col("_next"))
+        kept = pts.join(follow, same, "left").where(~straight).select(*pts.columns)
+    kept = _from_the_top(kept.withColumn("one", F.lit(1)), g, {"point": "one"})
+    first = pts.where("place = 1").select(
+        *g, F.lit(0).cast("long").alias("point"), F.lit(None).cast("double").alias("s"),
+        F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"), "tp_total", "fp_total")
+    points = first.unionByName(kept.select(first.columns))
+    return points.select(*g, F.col("point").cast("int").alias("point"), F.col("s").alias("threshold"),
+                         F.when(F.col("fp_total") > 0, F.col("fp") / F.col("fp_total")).alias("fpr"),
+                         F.when(F.col("tp_total") > 0, F.col("tp") / F.col("tp_total")).alias("tpr"))
 
 
 def _grouped(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -100,11 +105,10 @@ def _grouped(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str],
 def roc_auc(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame:
     """Probability a positive outscores a negative, ties counting half; null for one class."""
     df, g, added = _grouped(df, group)
-    pts = score_points(df, g, score)
-    below = pts.withColumn("neg_below", F.coalesce(F.sum("neg").over(_cum(g, F.asc("s"), -1)), F.lit(0)))
-    agg = below.groupBy(*g).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("wins"),
-        F.first("P").alias("P"), F.first("N").alias("N"))
+    lower = F.col("fp_total") - F.col("fp")
+    agg = score_points(df, g, score).groupBy(*g).agg(
+        F.sum(F.col("pos") * (lower + 0.5 * F.col("neg"))).alias("wins"),
+        F.first("tp_total").alias("P"), F.first("fp_total").alias("N"))
     groups = df.select(*g).distinct()
     out = groups.join(agg, g, "left")
     out = out.select(*g, F.when((F.col("P") > 0) & (F.col("N") > 0),
@@ -116,15 +120,11 @@ def pr_curve(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFra
     """A point per distinct score (ascending), then recall 0 and precision 1."""
     g = list(group)
     pts = score_points(df, g, score)
-    w = _cum(g, F.desc("s"))
-    cur = pts.withColumn("fp", F.sum("neg").over(w)).withColumn("tp", F.sum("pos").over(w))
-    asc = Window.partitionBy(*g).orderBy(F.asc("s"))
-    cur = cur.withColumn("point", (F.row_number().over(asc) - 1).cast("int"))
-    body = cur.select(*g, "point", F.col("s").alias("threshold"),
+    body = pts.select(*g, (F.col("place_total") - F.col("place")).cast("int").alias("point"), F.col("s").alias("threshold"),
                       (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
-                      F.when(F.col("P") > 0, F.col("tp") / F.col("P")).otherwise(F.lit(1.0)).alias("recall"))
-    last = cur.groupBy(*g).agg(F.count(F.lit(1)).cast("int").alias("point")).select(
-        *g, "point", F.lit(None).cast("double").alias("threshold"),
+                      F.when(F.col("tp_total") > 0, F.col("tp") / F.col("tp_total")).otherwise(F.lit(1.0)).alias("recall"))
+    last = pts.where("place = 1").select(
+        *g, F.col("place_total").cast("int").alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return body.unionByName(last)
 
@@ -132,16 +132,12 @@ def pr_curve(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFra
 def pr_auc(df: DataFrame, group: Sequence[str], score: str = SCORE) -> DataFrame:
     """Trapezoid area under the precision-recall curve; null when a group has no positive."""
     df, g, added = _grouped(df, group)
-    curve = pr_curve(df, g, score)
-    o = Window.partitionBy(*g).orderBy("point")
-    seg = curve.withColumn("r2", F.lead("recall").over(o)).withColumn("p2", F.lead("precision").over(o))
-    area = seg.groupBy(*g).agg(
-        F.sum(F.coalesce((F.col("recall") - F.col("r2")) * (F.col("precision") + F.col("p2")) / 2,
-                         F.lit(0.0))).alias("area"))
-    pos = df.where(F.col(score).isNotNull()).groupBy(*g).agg(F.count_if(F.col("y_true") == 1).alias("P"))
-    groups = df.select(*g).distinct()
-    out = groups.join(area, g, "left").join(pos, g, "left")
-    out = out.select(*g, F.when(F.col("P") > 0, F.col("area")).alias("pr_auc"))
+    above, scored = F.col("tp") - F.col("pos"), F.col("tp") + F.col("fp")
+    # Precision at the next higher score; 1 above the highest.
+    higher = F.when(F.col("place") > 1, above / F.greatest(scored - F.col("pos") - F.col("neg"), F.lit(1))).otherwise(1.0)
+    area = score_points(df, g, score).groupBy(*g).agg(
+        F.sum(F.col("pos") * (F.col("tp") / scored + higher) / 2).alias("area"), F.first("tp_total").alias("P"))
+    out = df.select(*g).distinct().join(area, g, "left").select(*g, F.when(F.col("P") > 0, F.col("area") / F.col("P")).alias("pr_auc"))
     return out.drop("_all") if added else out
 
 
@@ -255,12 +251,9 @@ def tuned_thresholds(df: DataFrame, score: str = SCORE) -> DataFrame:
     """
     positive = F.coalesce(F.col("y_true") == 1, F.lit(False))
     rows = df.where(F.col(score).isNotNull() & ~F.isnan(score)).select("run_id", "split", F.col(score).alias("s"), positive.alias("y"))
-    points = (rows.where("split = 'val'").groupBy("run_id", "s")
-                  .agg(F.count_if("y").alias("pos"), F.count(F.lit(1)).alias("n")))
-    above, all_ = _cum(["run_id"], F.desc("s")), Window.partitionBy("run_id")
-    points = points.select("run_id", "s", F.sum("pos").over(all_).alias("P"),
-                           (2 * F.sum("pos").over(above) / (F.sum("n").over(above) + F.sum("pos").over(all_))).alias("f1"))
-    best = points.where("P > 0").groupBy("run_id").agg(F.max(F.struct("f1", "s")).alias("b"))
+    points = score_points(rows.where("split = 'val'").withColumn("y_true", F.col("y").cast("int")), ["run_id"], "s")
+    points = points.withColumn("f1", 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("tp_total")))
+    best = points.where("tp_total > 0").groupBy("run_id").agg(F.max(F.struct("f1", "s")).alias("b"))
     best = best.select("run_id", F.col("b.s").alias("threshold"), F.col("b.f1").alias("val_f1"))
     tuned = _cut_off_scores(F.col("s") >= F.col("threshold"), F.col("y"))
     test = (rows.where("split = 'test'").join(best.select("run_id", "threshold"), "run_id", "left").groupBy("run_id", "threshold")

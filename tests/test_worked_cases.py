@@ -243,3 +243,33 @@ def test_wide_file_to_congestion_labels(spark, tmp_path):
     assert len(totals) == 4
     labels = L.congestion_hours(h).collect()
     assert {r["label"] for r in labels} <= {0, 1}
+
+
+def test_curves_of_one_large_run_are_spread_over_tasks(spark):
+    """Made-up scores, many tied and some null or beyond 0 and 1; a run without a number is a run too."""
+    rng = np.random.default_rng(12)
+    score = np.concatenate([np.round(rng.random(3000), 3), rng.random(1500), [-0.5, 1.5, 1.5, 0.0, 1.0]])
+    label = (rng.random(len(score)) < score).astype(int)
+    rows = [(None, float(s), int(y)) for s, y in zip(score, label, strict=True)] + [(None, None, 1), (2, 0.3, 0), (2, 0.4, 0), (3, None, 1)]
+    df = spark.createDataFrame(rows, "run int, prob_congestion double, y_true int").repartition(3)
+    levels = np.unique(score)[::-1]
+    tp = np.array([((score >= s) & (label == 1)).sum() for s in levels])
+    fp = np.array([((score >= s) & (label == 0)).sum() for s in levels])
+    flat = np.r_[False, (np.diff(tp, 2, prepend=0)[1:] == 0) & (np.diff(fp, 2, prepend=0)[1:] == 0), False]
+    want = [(0, None, 0.0, 0.0)] + [(i + 1, s, f / fp[-1], t / tp[-1]) for i, (s, f, t) in enumerate(zip(levels[~flat], fp[~flat], tp[~flat], strict=True))]
+    got = E.roc_curve(df, ["run"]).where("run is null").orderBy("point")
+    assert [(r.point, r.threshold) for r in got.collect()] == [w[:2] for w in want]
+    assert np.allclose([(r.fpr, r.tpr) for r in got.collect()], [w[2:] for w in want])
+    precision, recall = np.r_[(tp / (tp + fp))[::-1], 1], np.r_[(tp / tp[-1])[::-1], 0]
+    curve = E.pr_curve(df, ["run"]).where("run is null").orderBy("point").collect()
+    assert [r.point for r in curve] == list(range(len(levels) + 1)) and np.allclose([(r.precision, r.recall) for r in curve], np.c_[precision, recall])
+    numbered = df.fillna({"run": 1})
+    area = {r.run: r.pr_auc for r in E.pr_auc(numbered, ["run"]).collect()}
+    assert area == {1: pytest.approx(-np.trapezoid(precision, recall)), 2: None, 3: None}
+    wins = np.mean([(s > score[label == 0]).mean() + (s == score[label == 0]).mean() / 2 for s in score[label == 1]])
+    assert {r.run: r.roc_auc for r in E.roc_auc(numbered, ["run"]).collect()} == {1: pytest.approx(wins), 2: None, 3: None}
+    # Small partitions are joined otherwise.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread = E.score_points(df.where("run is null"), ["run"]).groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(spread) == 8 and max(r["count"] for r in spread) < len(levels) / 4
