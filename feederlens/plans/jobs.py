@@ -3,12 +3,14 @@
 Each job writes Parquet tables (or text exports) under ``out_dir`` and reads
 its next stage back from storage, so lineage stays short and a failed job
 can resume from the last stored stage. Stored stages carry the parameters
-that produced them; a stage is reused only when those parameters match.
+that produced them; a stage is reused only when those parameters match, and
+replaced only when its successor is complete.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from feederlens.operators import summaries as S
 from feederlens.operators.components import connected_components, with_component_sizes
 from feederlens.operators.hourly import hourly_data
 from feederlens.plans.graph import build_graph, some_nodes, store_edges, stored
-from feederlens.sources import storage
+from feederlens.sources import storage, versions
 from feederlens.sources.readings import clean_readings
 from feederlens.sources.tables import read_table
 from feederlens.session import work_dir
@@ -37,26 +39,14 @@ def _params(**overrides) -> dict:
 
 
 def _with_input(spark: SparkSession, base_dir: str, params: dict) -> dict:
-    """Parameters and input of a stage: both must be unchanged for a stored stage to count as finished."""
+    """Parameters and input of a stage: a stored version is used again only if both are unchanged."""
     return {**params, "input": storage.fingerprint(spark, storage.join(base_dir, "meter_readings.parquet"))}
 
 
-def _mark_open(spark: SparkSession, path: str) -> None:
-    """Take back an earlier run's mark before its tables are replaced."""
-    storage.write_text(spark, storage.join(path, "_PARAMS.json"), "{}")
-
-
-def _stage_ok(spark: SparkSession, path: str, params: dict) -> bool:
-    """True when ``path`` holds a finished stage written with ``params``."""
-    stored = storage.read_text(spark, storage.join(path, "_PARAMS.json"))
-    return stored is not None and json.loads(stored) == params
-
-
-def _mark_done(spark: SparkSession, path: str, params: dict) -> None:
-    storage.write_text(spark, storage.join(path, "_PARAMS.json"), json.dumps(params, sort_keys=True))
+# ---------------------------------------------------------------- preprocessing
 
+SCALED_COLUMNS = ["meter", "t", "hour_ts", "value", "scaled", "load_total", "label", "split"]
 
-# ---------------------------------------------------------------- preprocessing
 
 def preprocess_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, **overrides) -> DataFrame:
     """Raw readings to labelled, split and scaled hourly tables.
@@ -65,36 +55,31 @@ def preprocess_hourly_job(spark: SparkSession, base_dir: str, out_dir: str, **ov
     ``threshold`` (one row), ``scaler`` (per meter lo, hi over the stratified
     train hours) and ``scaled`` partitioned by split (each split's folder is
     that split; the root is the full table). Fails unless labels are 0/1,
-    every split holds both classes and the minority class has 3 rows.
+    every split holds both classes and the minority class has 3 rows. A stage of
+    other parameters or readings is replaced once the new one is complete.
     """
     p = _params(**overrides)
-    root = storage.join(out_dir, "preprocess")
-    mark = _with_input(spark, base_dir, p)
-    if not _stage_ok(spark, root, mark):
-        _mark_open(spark, root)
+
+    def write(root: str) -> None:
+        store = lambda table, name: stored(table, root, name)
         h = hourly_data(clean_readings(read_table(spark, base_dir, "meter_readings")), p["ratio"])
-        labels = L.congestion_hours(h, p["q"])
-        labels.write.mode("overwrite").parquet(storage.join(root, "hourly_labels"))
-        labels = spark.read.parquet(storage.join(root, "hourly_labels"))
-        grid = h.grid().join(labels.select("t", "load_total"), "t", "inner")
-        grid.write.mode("overwrite").parquet(storage.join(root, "hourly_loads"))
-        grid = spark.read.parquet(storage.join(root, "hourly_loads"))
-        S.threshold_summary(h, p["q"], p["held_ratio"]).write.mode("overwrite").parquet(storage.join(root, "threshold"))
+        labels = store(L.congestion_hours(h, p["q"]), "hourly_labels")
+        grid = store(h.grid().join(labels.select("t", "load_total"), "t", "inner"), "hourly_loads")
+        store(S.threshold_summary(h, p["q"], p["held_ratio"]), "threshold")
         split = SP.stratified_split(labels, "t", "label", p["seed"], p["held_ratio"], p["test_ratio"])
-        split = split.select("t", "split")
-        split.write.mode("overwrite").parquet(storage.join(root, "hour_splits"))
-        split = spark.read.parquet(storage.join(root, "hour_splits"))
+        split = store(split.select("t", "split"), "hour_splits")
         SP.validate_splits(labels.join(split, "t"), strict=True)
-        scaler = FE.minmax_fit(grid, split.where(F.col("split") == "train"))
-        scaler.write.mode("overwrite").parquet(storage.join(root, "scaler"))
-        scaler = spark.read.parquet(storage.join(root, "scaler"))
-        scaled = (FE.minmax_transform(grid, scaler)
-                    .join(labels.select("t", "label"), "t").join(split, "t")
-                    .select("meter", "t", "hour_ts", "value", "scaled", "load_total", "label", "split"))
-        scaled.write.mode("overwrite").partitionBy("split").parquet(storage.join(root, "scaled"))
-        _mark_done(spark, root, mark)
-    out = spark.read.parquet(storage.join(root, "scaled"))
-    return out.select("meter", "t", "hour_ts", "value", "scaled", "load_total", "label", "split")
+        scaler = store(FE.minmax_fit(grid, split.where(F.col("split") == "train")), "scaler")
+        scaled = FE.minmax_transform(grid, scaler).join(labels.select("t", "label"), "t").join(split, "t").select(*SCALED_COLUMNS)
+        scaled.write.partitionBy("split").parquet(storage.join(root, "scaled"))
+
+    root = versions.build(spark, storage.join(out_dir, "preprocess"), _with_input(spark, base_dir, p), write)
+    return spark.read.parquet(storage.join(root, "scaled")).select(*SCALED_COLUMNS)
+
+
+def preprocessed(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table of the preprocessing stage stored under ``out_dir``."""
+    return spark.read.parquet(storage.join(versions.current(spark, storage.join(out_dir, "preprocess")), name))
 
 
 def preprocess_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,9 +127,8 @@ WINDOW_COLUMNS = ["meter", "t", "x", "y_next", "label", "split"]
 
 def _window_table(spark: SparkSession, root: str, p: dict) -> DataFrame:
     """Windows of the stored scaled grid with the window split (not yet stored)."""
-    pre = storage.join(root, "preprocess")
-    scaled = spark.read.parquet(storage.join(pre, "scaled")).select("meter", "t", "scaled")
-    labels = spark.read.parquet(storage.join(pre, "hourly_labels"))
+    scaled = preprocessed(spark, root, "scaled").select("meter", "t", "scaled")
+    labels = preprocessed(spark, root, "hourly_labels")
     samples = labels.where(F.col("t") >= p["width"]).select("t", "label")
     wsplit = SP.stratified_split(samples, "t", "label", p["seed"], p["held_ratio"], p["test_ratio"])
     framed = FE.window_frames(scaled, p["width"], "scaled")
@@ -167,28 +151,20 @@ def build_sequence_windows_job(spark: SparkSession, base_dir: str, out_dir: str,
                                splits: tuple[str, ...] = SP.SPLITS, **overrides) -> DataFrame:
     """Store windows, next-hour targets and labels per split; resume what is finished.
 
-    Each split is written to its own folder with its parameters; a split
-    already written with the same parameters is left untouched, one written
-    with other parameters is rebuilt. ``splits`` limits the run to some
-    splits (a later run completes the others).
+    A split already written with the same parameters is left untouched; one
+    written with others is rebuilt beside it and replaced once complete.
+    ``splits`` limits the run to some splits (a later run completes the others).
     """
     p = _params(**overrides)
     preprocess_hourly_job(spark, base_dir, out_dir, **overrides)
-    win_root = storage.join(out_dir, "windows")
-    mark = _with_input(spark, base_dir, p)
-    pending = [s for s in splits if not _stage_ok(spark, storage.join(win_root, f"split={s}"), mark)]
-    if pending:
-        table = _window_table(spark, out_dir, p)
-        for s in pending:
-            path = storage.join(win_root, f"split={s}")
-            _mark_open(spark, path)
-            table.where(F.col("split") == s).drop("split").write.mode("overwrite").parquet(path)
-            _mark_done(spark, path, mark)
-    done = [s for s in SP.SPLITS if _stage_ok(spark, storage.join(win_root, f"split={s}"), mark)]
-    parts = [spark.read.parquet(storage.join(win_root, f"split={s}")).withColumn("split", F.lit(s)) for s in done]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    built_from = _with_input(spark, base_dir, p)
+    root_of = lambda split: storage.join(out_dir, "windows", f"split={split}")
+    table = _window_table(spark, out_dir, p)
+    for split in splits:
+        rows = table.where(F.col("split") == split).drop("split")
+        versions.build(spark, root_of(split), built_from, rows.write.parquet)
+    done = {split: versions.current(spark, root_of(split), built_from) for split in SP.SPLITS}
+    out = reduce(DataFrame.unionByName, (spark.read.parquet(folder).withColumn("split", F.lit(split)) for split, folder in done.items() if folder))
     check_windows(out, p["width"])
     return out.select(*WINDOW_COLUMNS)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feederlens.operators import evaluation as E
-from feederlens.plans import boosting, evaluation, evaluation_sql, forecast, ingest, ingest_sql, splits
+from feederlens.plans import boosting, evaluation, evaluation_sql, forecast, ingest, ingest_sql, jobs, splits
 from feederlens.sources.readings import normalized_readings
 from feederlens.sources.tables import read_table
 from tests.oracle import assert_matches
@@ -60,6 +60,6 @@ def test_importances_sum_to_one(spark, sf001, tmp_path):
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and all(r.importance >= 0 for r in rows)
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     assert [(-r.importance, r.meter) for r in rows] == sorted((-r.importance, r.meter) for r in rows)
-    fixed = spark.read.parquet(str(tmp_path / "preprocess" / "scaled")).groupBy("meter").agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a = b")
+    fixed = jobs.preprocessed(spark, str(tmp_path), "scaled").groupBy("meter").agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a = b")
     constant = {r.meter for r in fixed.collect()}
     assert all(r.importance == 0 for r in rows if r.meter in constant)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feederlens.plans import evaluation, jobs
 from feederlens.plans.common import raw_readings
-from feederlens.sources import storage
+from feederlens.sources import versions
 
 
 def test_a_repeat_counts_once_and_a_differing_row_stays(spark, sf001, tmp_path):
@@ -41,13 +41,29 @@ def test_a_stage_of_another_input_or_a_stopped_run_is_rebuilt(spark, sf001, tmp_
     first = jobs.preprocess_hourly_job(spark, str(full), out).select("meter").distinct().count()
     second = jobs.preprocess_hourly_job(spark, str(part), out).select("meter").distinct().count()
     assert second < first
-    marker = storage.join(out, "preprocess", "_PARAMS.json")
-    done = storage.read_text(spark, marker)
+    windows = jobs.build_sequence_windows_job(spark, str(part), out)
+    tables = {name: jobs.preprocessed(spark, out, name).count() for name in ("hourly_labels", "hourly_loads", "scaler", "scaled")}
+    n_windows = windows.count()
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(jobs.S, "threshold_summary", stop)
-    with pytest.raises(RuntimeError):
-        jobs.preprocess_hourly_job(spark, str(part), out, q=0.5)
-    assert storage.read_text(spark, marker) != done
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.S, "threshold_summary", stop)
+        with pytest.raises(RuntimeError):
+            jobs.preprocess_hourly_job(spark, str(full), out, q=0.5)
+    # The stopped rebuild had replaced some tables; readers still see the earlier version whole.
+    assert tables == {name: jobs.preprocessed(spark, out, name).count() for name in tables} and windows.count() == n_windows
+    assert jobs.preprocess_hourly_job(spark, str(full), out, q=0.5).select("meter").distinct().count() == first
+    assert jobs.preprocessed(spark, out, "threshold").first()["percentile"] == 50
+
+
+def test_a_half_written_entry_leaves_the_version_before(spark, tmp_path):
+    root = str(tmp_path / "stage")
+    write = lambda n: lambda folder: spark.range(n).write.parquet(folder)
+    assert versions.current(spark, root) is None
+    first = versions.build(spark, root, {"n": 3}, write(3))
+    assert versions.build(spark, root, {"n": 3}, write(9)) == first == versions.current(spark, root, {"n": 3})
+    (tmp_path / "stage" / "_versions" / "000002.json").write_text('{"folder": "vers')
+    assert versions.current(spark, root) == first and versions.current(spark, root, {"n": 4}) is None
+    assert spark.read.parquet(versions.build(spark, root, {"n": 4}, write(4))).count() == 4 and versions.current(spark, root) != first
