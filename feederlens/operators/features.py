@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feederlens.functions.ranking import range_rank
+
 # Hours whose window lines one task builds.
 BLOCK_HOURS = 240
 
@@ -88,27 +90,54 @@ def flat_window_lines(grid: DataFrame, width: int = 24, value_col: str = "value"
                 .where((F.col("block") == F.col("own")) & (F.col("t") >= int(width))).select("t", "line"))
 
 
-def encode_attributes(meters: DataFrame, text_cols: list[str], date_cols: dict[str, str],
-                      order_col: str = "meter_id") -> DataFrame:
-    """Dates to epoch seconds and text to codes by first appearance (null -> -1).
+def _texts(table: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """A row per row of ``table`` and column: the key, column_name and text."""
+    return table.select(key, *columns).unpivot([key], columns, "column_name", "text")
+
 
-    A dictionary per text column: the first row (in ``order_col`` order)
-    holding each value, ranked by that row's position. The dictionary is one
-    row per distinct value, grouped and joined back on the value.
+def text_codes(texts: DataFrame, key: str) -> DataFrame:
+    """column_name, text and code: each column's distinct texts numbered from 0 by first appearance in ``key`` order.
+
+    Of texts that appear first at the same key, the smaller one comes first. All columns are ranked together.
     """
+    firsts = texts.where("text is not null").groupBy("column_name", "text").agg(F.min(key).alias("first"))
+    ranked = range_rank(firsts.withColumn("order", F.struct("column_name", "first", "text")), "order").checkpoint()
+    starts = ranked.groupBy("column_name").agg(F.min("rank").alias("start"))
+    return ranked.join(starts, "column_name").select("column_name", "text", (F.col("rank") - F.col("start")).alias("code"))
+
+
+def encode_attributes(meters: DataFrame, text_cols: list[str], date_cols: dict[str, str],
+                      order_col: str = "meter_id") -> DataFrame:
+    """Dates to epoch seconds and text to codes by first appearance (null -> -1)."""
     out = meters
+    codes = text_codes(_texts(meters, text_cols, order_col), order_col)
     for col in text_cols:
-        firsts = (meters.where(F.col(col).isNotNull())
-                        .groupBy(col).agg(F.min(order_col).alias("_first")))
-        codes = firsts.select(col, (F.dense_rank().over(Window.orderBy("_first")) - 1)
-                              .cast("int").alias(f"{col}_id"))
-        out = out.join(codes, col, "left").withColumn(
-            f"{col}_id", F.coalesce(F.col(f"{col}_id"), F.lit(-1)).cast("int"))
+        own = codes.where(F.col("column_name") == col).select(F.col("text").alias(col), F.col("code").alias(f"{col}_id"))
+        out = out.join(own, col, "left").withColumn(f"{col}_id", F.coalesce(F.col(f"{col}_id"), F.lit(-1)).cast("int"))
     for src, dst in date_cols.items():
         out = out.withColumn(dst, (F.unix_date(F.col(src)).cast("long") * F.lit(86400)))
     return out
 
 
+def encode_text_columns(table: DataFrame, key: str) -> DataFrame:
+    """Numbers for a table in which every column but ``key`` is text: ``key``, column_name, kind and value.
+
+    One aggregate over all texts decides what a column holds. It is a ``date`` if all
+    its texts are calendar dates (yyyy-MM-dd), which become epoch seconds; null stays null.
+    It is ``empty`` if all are null, and so are its values. Any other column is a
+    ``code``: texts are numbered by first appearance in ``key`` order, and null is -1.
+    """
+    texts = _texts(table, [c for c in table.columns if c != key], key)
+    day = F.when(F.col("text").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("text").try_cast("date"))
+    kinds = texts.groupBy("column_name").agg(F.count("text").alias("n"), F.count(day).alias("days"))
+    kind = F.when(F.col("n") == 0, "empty").when(F.col("days") == F.col("n"), "date").otherwise("code")
+    kinds = kinds.select("column_name", kind.alias("kind"))
+    codes = text_codes(texts.join(kinds.where("kind = 'code'"), "column_name", "left_semi"), key)
+    value = F.when(F.col("kind") == "date", F.unix_date(day).cast("long") * 86400).when(F.col("kind") == "code", F.coalesce("code", F.lit(-1)))
+    return (texts.join(kinds, "column_name").join(codes, ["column_name", "text"], "left")
+                 .select(key, "column_name", "kind", value.cast("long").alias("value")))
+
+
 def restrict_to_nodes(series: DataFrame, nodes: DataFrame, key: str = "meter") -> DataFrame:
     """Series rows of graph nodes, with node_id; fail naming up to five nodes without series."""
     missing = nodes.select(key).join(series.select(key).distinct(), key, "left_anti")

@@ -273,3 +273,14 @@ def test_curves_of_one_large_run_are_spread_over_tasks(spark):
     spread = E.score_points(df.where("run is null"), ["run"]).groupBy(F.spark_partition_id()).count().collect()
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(spread) == 8 and max(r["count"] for r in spread) < len(levels) / 4
+
+
+def test_values_decide_which_text_columns_hold_dates(spark):
+    # A made-up register; one text of "almost" isn't a calendar date.
+    rows = [(3, "2025-01-02", "2025-02-28", "b", None, ""), (1, None, "2025-02-30", "a", None, "2025-01-01"), (2, "1969-12-31", None, "b", None, None), (4, None, "x", " b", None, "")]
+    table = spark.createDataFrame(rows, "id int, day string, almost string, name string, nothing string, blank string").repartition(3)
+    got = {(r.column_name, r.id): (r.kind, r.value) for r in FE.encode_text_columns(table, "id").collect()}
+    want = {"day": ("date", [None, -86400, 1735776000, None]), "almost": ("code", [0, -1, 1, 2]), "name": ("code", [0, 1, 1, 2]),
+            "nothing": ("empty", [None] * 4), "blank": ("code", [0, -1, 1, 1])}
+    assert got == {(c, i + 1): (kind, v) for c, (kind, values) in want.items() for i, v in enumerate(values)}
+    assert FE.encode_text_columns(table.limit(0), "id").count() == 0
