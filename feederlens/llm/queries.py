@@ -97,8 +97,10 @@ def with_checksums(packed: DataFrame) -> DataFrame:
 
 
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Links and groups of embeddings with a cosine of 0.95 or more."""
-    return vector_dedup.near_duplicate_vectors(table(spark, base_dir, "embeddings"))
+    """Links and groups of embeddings with a cosine of 0.95 or more, and the share of true links found, measured on 200 of them."""
+    vectors = table(spark, base_dir, "embeddings")
+    found = vector_dedup.near_duplicate_vectors(vectors).checkpoint()
+    return found.withColumn("recall", F.lit(vector_dedup.link_recall(vectors, found)))
 
 
 def private_documents(spark: SparkSession, base_dir: str) -> DataFrame:

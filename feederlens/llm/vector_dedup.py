@@ -8,10 +8,10 @@
 3. Every vector of the table is searched in the shards near it. The search walks
    greedily from the block's medoid and, once within range, goes on through all
    neighbours in range, however many they are.
-4. Cosines are checked in double precision. A found vector counts only in its home
-   shard, so that overlap doesn't count it twice.
+4. Links join vectors into components. Inside each component, all cosines are
+   computed in double precision, in blocks, so that both ends of a link count it.
 
-Tasks return link counts and a spanning forest of the links, never all pairs.
+Tasks return a spanning forest of the links and sums per vector, never all pairs.
 """
 
 from __future__ import annotations
@@ -140,29 +140,61 @@ def _search(least: float, s: GraphSettings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in grouped(batches, "cell"):
             rows = rows.combine_chunks()
-            ids, role, copies = (rows[c].to_numpy() for c in ("vec_id", "role", "copies"))
+            ids, role = rows["vec_id"].to_numpy(), rows["role"].to_numpy()
             x = np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in rows["unit"]])
             inside = role < 2
             if not inside.any():
                 continue
-            home, member, mine = role[inside] == 0, ids[inside], copies[inside]
+            member = ids[inside]
             links, medoid = flat_graph(x[inside], s)
             asked = np.flatnonzero(~inside)
             for i in range(0, len(asked), 256):
                 q = asked[i:i + 256]
-                found = range_search(x[inside], links, medoid, x[q], least, s) & home
-                low, high = _forest(found, ids[q], member)
-                n = found @ mine
-                out = np.concatenate([np.stack([ids[q], n, low])[:, n > 0], np.stack([member, np.zeros_like(member), high])[:, high < member]], axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out.astype(np.int64)], names=["vec_id", "n", "low"])
+                low, high = _forest(range_search(x[inside], links, medoid, x[q], least, s), ids[q], member)
+                out = np.concatenate([np.stack([ids[q], low])[:, low < ids[q]], np.stack([member, high])[:, high < member]], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in out.astype(np.int64)], names=["vec_id", "low"])
     return run
 
 
+def _count_links(least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in grouped(batches, "cell"):
+            ids, side, copies = (rows[c].to_numpy() for c in ("vec_id", "side", "copies"))
+            x = np.stack([np.frombuffer(v.as_buffer(), np.float64) for v in rows["unit"].combine_chunks()])
+            left = side == 0
+            right = ~left if side.any() else left
+            linked = x[left] @ x[right].T >= least
+            if not side.any():
+                # Copies of a vector link with each other, but not with themselves.
+                np.fill_diagonal(linked, True)
+                n = linked @ copies - 1
+            else:
+                ids, n = np.concatenate([ids[left], ids[right]]), np.concatenate([linked @ copies[right], copies[left] @ linked])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n.astype(np.int64))], names=["vec_id", "n"])
+    return run
+
+
+def link_counts(members: DataFrame, least: float, block: int = 1024) -> DataFrame:
+    """vec_id and n_links: how many vectors of the same ``component`` have a cosine of ``least`` or more with it.
+
+    ``members`` holds distinct vectors (vec_id, component, copies, unit). Components are cut into
+    blocks, and a task compares two of them.
+    """
+    sizes = members.groupBy("component").agg(F.ceil(F.count("vec_id") / block).alias("blocks"), F.sum("copies").alias("size")).where("size > 1")
+    own = F.pmod(F.xxhash64("vec_id"), "blocks").alias("own")
+    dealt = (members.join(sizes, "component").select("component", "vec_id", "copies", "unit", "blocks", own)
+                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    cells = dealt.select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+                         (F.col("own") > F.col("other")).cast("int").alias("side"), "vec_id", "copies", "unit")
+    return (cells.repartition(partition_count(members.sparkSession), "cell").sortWithinPartitions("cell", "side", "vec_id")
+                 .mapInArrow(_count_links(least), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n_links")))
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, s: GraphSettings = GraphSettings()) -> DataFrame:
     """Compare all rows of ``vectors`` (``vec_id``, ``embedding``) by cosine.
 
-    Returns per vector ``vec_id``, ``n_links`` (others found with a cosine of
-    ``least`` or more), ``component_id`` (smallest vec_id reached by links) and
+    Returns per vector ``vec_id``, ``n_links`` (others of its component with a
+    cosine of ``least`` or more), ``component_id`` (smallest vec_id reached by links) and
     ``kept``, true for one vector of each component. Equal vectors are searched
     once. Vectors that are null, empty, zero, or hold null or non-finite values
     link with nothing. All vectors need the same number of dimensions.
@@ -197,17 +229,17 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, s: GraphSett
     seats = seats.join(sizes, "shard")
     cell = lambda block: F.xxhash64("shard", block).alias("cell")
     members = (seats.where(F.col("rank") < s.overlap)
-                    .select(cell(F.pmod(F.xxhash64("vec_id"), "blocks")), "vec_id", "copies", "unit", F.least("rank", F.lit(1)).alias("role")))
+                    .select(cell(F.pmod(F.xxhash64("vec_id"), "blocks")), "vec_id", "unit", F.lit(0).alias("role")))
     asked = (seats.where(F.col("rank") < s.probes).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-                  .select(cell(F.col("block")), "vec_id", "copies", "unit", F.lit(2).alias("role")))
+                  .select(cell(F.col("block")), "vec_id", "unit", F.lit(2).alias("role")))
     found = (members.unionByName(asked).repartition(partition_count(spark), "cell").sortWithinPartitions("cell", "role", "vec_id")
-                    .mapInArrow(_search(least, s), "vec_id long, n long, low long").checkpoint())
-    counts = found.groupBy("vec_id").agg((F.sum("n") - 1).alias("n_links"))
-    reached = connected_components(placed.select("vec_id"), found.select("vec_id", "low").where("low < vec_id").distinct(), "vec_id", "vec_id", "low")
+                    .mapInArrow(_search(least, s), "vec_id long, low long").distinct().checkpoint())
+    reached = connected_components(placed.select("vec_id"), found, "vec_id", "vec_id", "low").checkpoint()
+    counts = link_counts(placed.select("vec_id", "copies", "unit").join(reached, "vec_id"), least)
     per = reached.join(counts, "vec_id", "left").withColumnRenamed("vec_id", "first")
     mine = usable.join(distinct.select("unit", "first"), "unit").select("vec_id", "first").distinct().join(per, "first")
     return (vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(mine, "vec_id", "left")
-                   .select("vec_id", F.greatest(F.coalesce("n_links", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
+                   .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                            F.coalesce("component", "vec_id").alias("component_id"))
                    .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 

@@ -27,6 +27,23 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_dedup.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
+def test_both_ends_count_a_link(spark):
+    """A chain of near vectors over several shards and blocks, and copies of one of them."""
+    rng = np.random.default_rng(6)
+    steps = np.cumsum(rng.normal(size=(700, 24)) * 0.09, axis=0) + 1
+    x = np.concatenate([steps, rng.normal(size=(500, 24)), steps[40:41], steps[40:41]])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = unit @ unit.T >= 0.95
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = vector_dedup.near_duplicate_vectors(vectors, s=vector_dedup.GraphSettings(block=60)).orderBy("vec_id").toPandas()
+    same = got.component_id.to_numpy()[:, None] == got.component_id.to_numpy()
+    assert (got.n_links == (true & same).sum(axis=1) - 1).all() and got.n_links.sum() % 2 == 0
+    assert got.n_links.sum() >= 0.99 * (true.sum() - len(x)) and (got[got.component_id != got.vec_id].n_links > 0).all()
+    members = spark.createDataFrame([(i, 0, 1, v.tobytes()) for i, v in enumerate(unit[:1200])], "vec_id long, component long, copies long, unit binary")
+    counted = {r.vec_id: r.n_links for r in vector_dedup.link_counts(members, 0.95, block=100).collect()}
+    assert counted == {i: n for i, n in enumerate((true[:1200, :1200].sum(axis=1) - 1).tolist())}
+
+
 def test_rules_and_aliases_decide_pages(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("example.net", "/en/", "allow")], "host string, path string, verdict string")
     pages = spark.createDataFrame([
