@@ -99,3 +99,20 @@ def test_copies_and_passages_are_judged_by_row(spark, tmp_path):
     cut = corpus_pipeline.cut_repeats(spark, kept, "").collect()
     assert len(cut) == 7 and sum(shared in r.text for r in cut) == 1
     assert {(r.doc_id, r.text.split()[-1]) for r in cut} == {(r.doc_id, r.text.split()[-1]) for r in kept.collect()}
+
+
+def test_stages_keep_own_columns_and_the_first_copy_of_a_passage(spark, tmp_path):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    own = {"n_words": -1, "ratio": -2, "kept": -3, "found": -4, "n_removed": -5}
+    passage = words("s", 25)
+    data = [(i, f"{passage} {words(f'w{i}x', 30)}") for i in range(1, 9)] + [(None, f"{passage} {words('none', 30)}"), (9, "Mail jo@example.org " + words("m", 30))]
+    docs = spark.createDataFrame([(*r, *own.values()) for r in data], f"doc_id long, text string, {', '.join(f'{c} long' for c in own)}")
+    spark.createDataFrame([(9, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_distinct, corpus_pipeline.cut_repeats, corpus_pipeline.hide_private):
+        rows = stage(spark, docs, str(tmp_path)).collect()
+        assert rows and all(r.asDict() | own == r.asDict() and set(r.asDict()) == set(docs.columns) for r in rows)
+        if stage is corpus_pipeline.cut_repeats:
+            # The unnamed row changes nothing about the order of the others.
+            assert [r.doc_id for r in rows if passage in r.text] == [1] and len(rows) == len(data)
