@@ -1,12 +1,13 @@
 """Byte-level BPE encoding and decoding by tree reduction.
 
-A text is a sequence of parts that encode on their own: before a single space
-between two visible characters, the split pattern always starts a new match.
-Parts repeat a lot, so their ids are remembered. A long match is encoded in
-halves, and neighbours are joined: token sequences are right when every two
-neighbouring tokens, encoded together, come out unchanged. Where that fails at
-the seam, a window around it is encoded anew and grows until both its edges are
-stable, so the result is the one that encoding the whole at once would give.
+The split pattern cuts a text into matches that encode on their own. A match that
+isn't a token is encoded in halves, down to a few bytes, and neighbours are
+joined: token sequences are right when every two neighbouring tokens, encoded
+together, come out unchanged. Where that fails at the seam, a window around it is
+encoded anew and grows until both its edges are stable, so the result is the one
+that encoding the whole at once would give. Matches repeat a lot, so their ids are
+remembered.
+Decoding joins the halves of an id sequence in the same way, with no seams to mend.
 """
 
 from __future__ import annotations
@@ -28,9 +29,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _MATCHES = regex.compile(PATTERN.replace(r"[^\s", f"[^{WHITE}").replace(r"\S", f"[^{WHITE}]").replace(r"\s", f"[{WHITE}]"))
 
-# Matches above this many bytes are encoded in halves; parts above it are split by the pattern first.
+# Longer matches, in characters, aren't remembered.
+LONG = 256
+# Matches and halves of up to this many bytes are encoded at once.
+SHORT = 8
+# Ids that are decoded at once, without halving.
 LEAF = 256
-# Parts remembered by a task at most.
+# Matches, and seams, remembered by a task at most.
 REMEMBERED = 300_000
 
 
@@ -41,33 +46,27 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._plain = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._spaced = _Parts(self, " ")
+        self._matches = _Matches(self)
+        self._stable = lru_cache(REMEMBERED)(self._unchanged)
 
     def encode(self, text: str) -> bytes:
-        if len(self._spaced) > REMEMBERED:
-            self._spaced.clear()
-        first, *rest = text.split(" ")
-        if not rest or not first or first[-1].isspace():
-            return self._whole(text)
-        try:
-            return self._whole(first) + b"".join(map(self._spaced.__getitem__, rest))
-        except _Unsafe:
-            return self._whole(text)
-
-    def _whole(self, text: str) -> bytes:
-        if len(text) <= LEAF:
-            return array("I", self._plain.encode_ordinary(text)).tobytes()
-        return array("I", [t for match in _MATCHES.findall(text) for t in self.encode_match(match.encode())]).tobytes()
+        if len(self._matches) > REMEMBERED:
+            self._matches.clear()
+        return b"".join(map(self._matches.__getitem__, _MATCHES.findall(text)))
+
+    def encode_at_once(self, text: str) -> bytes:
+        """The same ids from the tokenizer library, which is faster for texts without very long matches."""
+        return array("I", self._plain.encode_ordinary(text)).tobytes()
 
     def encode_match(self, match: bytes) -> list[int]:
         if match in self.ranks:
             return [self.ranks[match]]
-        if len(match) <= LEAF:
+        if len(match) <= SHORT:
             return self._plain._encode_single_piece(match)
         middle = len(match) // 2
         return self._join(self.encode_match(match[:middle]), self.encode_match(match[middle:]))
 
-    def _stable(self, a: int, b: int) -> bool:
+    def _unchanged(self, a: int, b: int) -> bool:
         return self._plain._encode_single_piece(self.tokens[a] + self.tokens[b]) == [a, b]
 
     def _join(self, left: list[int], right: list[int]) -> list[int]:
@@ -82,24 +81,23 @@ class Encoder:
             width *= 2
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
+        if len(ids) <= LEAF:
+            return b"".join(map(self.tokens.__getitem__, ids))
+        middle = len(ids) // 2
+        return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-class _Unsafe(Exception):
-    """A part touches white space, so the space before it needn't start a match."""
 
+class _Matches(dict):
+    """Ids of matches, encoded when first asked for."""
 
-class _Parts(dict):
-    def __init__(self, encoder: Encoder, before: str) -> None:
+    def __init__(self, encoder: Encoder) -> None:
         super().__init__()
-        self.encoder, self.before = encoder, before
-
-    def __missing__(self, part: str) -> bytes:
-        if not part or part[0].isspace() or part[-1].isspace():
-            raise _Unsafe
-        ids = self.encoder._whole(self.before + part)
-        if len(part) <= LEAF:
-            self[part] = ids
+        self.encoder = encoder
+
+    def __missing__(self, match: str) -> bytes:
+        ids = array("I", self.encoder.encode_match(match.encode())).tobytes()
+        if len(match) <= LONG:
+            self[match] = ids
         return ids
 
 
