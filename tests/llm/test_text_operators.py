@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -143,6 +144,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(docs, rows):
     assert {r.doc_id: bytes(r.decoded) for r in bpe.decode_ids(encoded, path).collect()} == {i: (t or "").encode() for i, t in rows}
 
 
+def test_ordinary_words_are_joined_from_halves(monkeypatch):
+    joined = []
+    join = bpe.Encoder._join
+    monkeypatch.setattr(bpe.Encoder, "_join", lambda self, left, right: joined.append(1) or join(self, left, right))
+    encoder = bpe.Encoder(bpe.load_encoder(os.path.join(VOCABULARY, "byte_bpe_multi_50k.tiktoken")).ranks)
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abdeiklmnorstuvé", k=rng.randint(3, 16))) for _ in range(5000))
+    assert encoder.encode(text) == encoder.encode_at_once(text) and len(joined) > 2000
+
+
 @pytest.mark.parametrize("text", ["a" * 5001, "ab" * 3000, " " * 3000 + "x", "=-" * 900, "的一是在" * 700, "x\x1c \x85 y\xa0 z" * 90])
 def test_long_matches_join_to_the_same_ids(text):
     encoder = bpe.load_encoder(os.path.join(VOCABULARY, "byte_bpe_multi_50k.tiktoken"))
@@ -171,6 +182,32 @@ def test_every_token_is_packed_once(docs, rows):
         assert at <= 256
 
 
+def test_padding_does_not_depend_on_partitions(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', cast(20 + id * 37 % 300 as int))").alias("text"))
+    ranks = os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken")
+    for parts in (1, 60):
+        out = packing.pack_documents(docs.repartition(parts, "doc_id"), ranks).checkpoint()
+        tokens, sequences = out.agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+        assert tokens > 0.99 * 2048 * (sequences - 1)
+        assert out.groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).where("n = all").count() == 3000
+        inside = out.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+        assert inside.where("n != end or n > 2048").isEmpty()
+
+
+def test_best_fit_takes_the_tightest_window():
+    sizes = [random.Random(4).randint(1, 99) for _ in range(400)]
+    room, expected = [], {}
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        fits = [r for r in room if r >= sizes[i]]
+        left = min(fits, default=100)
+        if fits:
+            room.remove(left)
+        room.append(left - sizes[i])
+        expected[i] = 100 - left
+    placed = packing.best_fit(sizes, 100)
+    assert [offset for _, offset in placed] == [expected[i] for i in range(len(sizes))] and len({w for w, _ in placed}) == len(room)
+
+
 def test_surrogates_keep_format_distinctness_and_reference(spark):
     # Made-up personal data and credentials.
     old = ["Mail jo.doe7@mail.example.com or Mrs. Anna Berg, +1 (632) 555-4827.", "Mrs. Berg: 17.252.227.210, 4012888888881881, password=e1c093f22d3955ea",
