@@ -31,8 +31,14 @@ def url_path(url: Column | str) -> Column:
 
 
 def _address(url: Column | str) -> Column:
-    """A URL without scheme and fragment, the same for http and https."""
-    return F.concat(url_host(url), F.regexp_extract(url, "://[^/?#]*([^#]*)", 1))
+    """A URL without scheme, default port and fragment, the same for http and https; an empty path is the root."""
+    rest = F.regexp_extract(url, "://[^/?#]*([^#]*)", 1)
+    return F.concat(F.regexp_replace(url_host(url), ":(80|443)?$", ""), F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest)))
+
+
+def _unescaped(value: Column) -> Column:
+    """An HTML attribute with its ampersands decoded; no other character of a web address needs escaping there."""
+    return F.regexp_replace(value, "(?i)&(amp|#38|#x26);", "&")
 
 
 def decided(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def resolved(target: Column, url: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """(source, target) addresses of canonical links and refresh redirects in the pages' HTML; ``<base>`` isn't considered."""
     target = F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1)))
-    found = pages.select("url", target.alias("to")).where("url is not null and to != ''")
+    found = pages.select("url", target.alias("to")).where("url is not null and to != ''").withColumn("to", _unescaped(F.col("to")))
     return found.select(_address("url").alias("source"), _address(resolved(F.col("to"), F.col("url"))).alias("target")).where("target is not null and source != target")
 
 

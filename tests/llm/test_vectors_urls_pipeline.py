@@ -67,12 +67,23 @@ def test_relative_targets_are_resolved_and_carry_a_block(spark):
     pages = spark.createDataFrame([(page, f'<link rel="canonical" href="{t}">') for t in [*targets, *none]], "url string, html string")
     assert sorted(r.target for r in url_filter.page_links(pages).collect()) == sorted(targets.values())
     bare = spark.createDataFrame([("http://c.biz", "<meta http-equiv=refresh content='0; url=in'>")], "url string, html string")
-    assert [tuple(r) for r in url_filter.page_links(bare).collect()] == [("c.biz", "c.biz/in")]
+    assert [tuple(r) for r in url_filter.page_links(bare).collect()] == [("c.biz/", "c.biz/in")]
     rules = spark.createDataFrame([("c.biz", "/bad/", "block")], "host string, path string, verdict string")
     pages = spark.createDataFrame([(1, "http://c.biz/ok/1", "<link rel=canonical href=../bad/1>"), (2, "http://c.biz/ok/2", "")], "page_id long, url string, html string")
     assert {r.page_id: r.verdict for r in url_filter.filter_pages(pages, rules).collect()} == {1: "block", 2: "allow"}
 
 
+def test_aliases_match_in_any_spelling(spark):
+    rules = spark.createDataFrame([("bad.biz", "/", "block")], "host string, path string, verdict string")
+    links = [("http://a.biz/?x=1&y=2", "http://b1.biz/", "http://a.biz/?x=1&amp;y=2"), ("http://c.biz", "http://b2.biz/", "https://C.biz/"),
+             ("http://d.biz:80/p", "http://b3.biz/", "http://d.biz/p"), ("https://e.biz?q", "http://b4.biz:80", "https://e.biz:443/?q")]
+    pages = [(i, page, "<link rel=canonical href=http://bad.biz/1>") for i, (page, _, _) in enumerate(links)]
+    pages += [(i + 10, other, f'<link rel="canonical" href="{target}">') for i, (_, other, target) in enumerate(links)]
+    pages += [(20, "http://d.biz:8080/p", "")]
+    got = url_filter.filter_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "allow"} == {20} and len(got) == 9
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, sf01, tmp_path):
     docs = first = spark.read.parquet(f"{sf01}/documents.parquet")
     for n, (_, stage) in enumerate(corpus_pipeline.STAGES):
