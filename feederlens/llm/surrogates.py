@@ -13,6 +13,7 @@ after a title are replaced wherever else they stand in the same document.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import blake2b
@@ -33,6 +34,8 @@ _SPACED, _PARTED, _MORE = rf"(?:(?!{_NEXT}) ?\d{{2,4}})", r"[.-]\d{2,4}", r"(?:[
 # Two to four groups of digits.
 _GROUPS = (rf"(?:{_PARTED}{_MORE}{{1,3}}|{_SPACED}{_PARTED}{_MORE}{{0,2}}|{_SPACED}{{2}}{_PARTED}{_MORE}?"
            rf"|{_SPACED}{{3}}{_PARTED}|{_SPACED}{{2,4}})")
+# A capitalised word, also with an apostrophe inside, but without the 's of a genitive.
+_NAME = r"[^\W\d_a-zà-ÿ](?:\w|['’](?!s\b)(?=\w))+"
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
     "key": r"\bAKIA[0-9A-Z]{16}\b",
@@ -43,7 +46,7 @@ _PATTERNS = {
              r"|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "card": rf"{_CARD}|(?<![\d.])\d(?:(?! {_IP})[ -]?\d){{12,18}}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "person": rf"\b(?:(?:{_TITLES})\b\.? )+(?!(?:{_TITLES})\b)[^\W\d_a-zà-ÿ]\w+(?:[ -][^\W\d_a-zà-ÿ]\w+)?",
+    "person": rf"\b(?:(?:{_TITLES})\b\.? )+(?!(?:{_TITLES})\b){_NAME}(?:[ -]{_NAME})?",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
 _TITLED = re.compile(rf"(?:(?:{_TITLES})\b\.? )+")
@@ -56,6 +59,20 @@ _SETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQ
 _SET = {c: s for s in _SETS for c in s}
 
 
+@lru_cache(maxsize=None)
+def alphabet(c: str) -> str:
+    """What may stand for ``c``: letters of the same script and case near it in Unicode; other characters stay."""
+    if c in _SET or not c.isalpha():
+        return _SET.get(c, c)
+    alike = lambda x: x not in _SET and unicodedata.category(x) == unicodedata.category(c) and _script(x) == _script(c)
+    start = ord(c) // 64 * 64
+    return "".join(filter(alike, map(chr, range(start, start + 64))))
+
+
+def _script(c: str) -> str:
+    return unicodedata.name(c, "").split(" ")[0]
+
+
 def permute(value: int, size: int, key: bytes) -> int:
     """A keyed permutation of 0 to size - 1 that leaves no value (of two or more) where it was."""
     half = max(1, (size - 1).bit_length() + 1 >> 1)
@@ -79,7 +96,7 @@ def permute(value: int, size: int, key: bytes) -> int:
 
 def reshape(text: str, key: bytes, keep: Callable[[int], bool] = lambda i: False, hexadecimal: bool = False) -> str:
     """Another text of the same format: each character comes from the alphabet of the old one."""
-    sets = ["0123456789abcdef" if hexadecimal else _SET.get(c, c) if not keep(i) else c for i, c in enumerate(text)]
+    sets = ["0123456789abcdef" if hexadecimal else alphabet(c) if not keep(i) else c for i, c in enumerate(text)]
     value, size = 0, 1
     for c, s in zip(text, sets, strict=True):
         value, size = value * len(s) + s.index(c), size * len(s)
@@ -96,6 +113,11 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _is_card(text: str) -> bool:
+    """Whether digits are a card number: undivided ones need a right check digit, as any long number looks like them."""
+    return not text.isdigit() or _check_digit(text[:-1]) == text[-1]
+
+
 def _card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
     body = digits[0] + reshape(digits[1:-1], key)
@@ -106,6 +128,13 @@ def _card(text: str, key: bytes) -> str:
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+def _name(word: str, key: bytes) -> str:
+    """Another name with the same last letter, unless only that letter can change."""
+    last = len(word) - 1
+    fixed = all(len(alphabet(c)) == 1 for c in word[:last])
+    return reshape(word, key, lambda i: i == last and not fixed)
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one detected value; the key decides which."""
     key = blake2b(kind.encode(), key=key[:64], digest_size=32).digest()
@@ -128,8 +157,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "person":
         titled = _TITLED.match(text)
         start = titled.end() if titled else 0
-        return text[:start] + "".join(w if w in " -" else reshape(w, key, lambda i, w=w: i == len(w) - 1)
-                                      for w in re.split(r"([ -])", text[start:]))
+        return text[:start] + "".join(w if w in " -" else _name(w, key) for w in re.split(r"([ -])", text[start:]))
     return reshape(text, key)
 
 
@@ -140,7 +168,7 @@ def _remembered(kind: str, text: str, key: bytes) -> str:
 
 def _values(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each value, in order."""
-    found = [(m.start(), m.end(), m.lastgroup) for m in _ANY.finditer(text)]
+    found = [(m.start(), m.end(), m.lastgroup) for m in _ANY.finditer(text) if m.lastgroup != "card" or _is_card(m[0])]
     names = {w for a, b, kind in found if kind == "person" for w in re.split("[ -]", text[_TITLED.match(text, a).end():b])}
     if not names:
         return found
@@ -158,8 +186,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Adds ``found``: kind, place in the old text and surrogate of each value, in
     order. Other columns pass through; null and empty texts stay as they are.
     Not detected: names of people who have no title anywhere in the document,
-    third and later words of a titled name, names in lower case, and names in
-    scripts without capitals.
+    third and later words of a titled name, names in lower case, undivided card
+    numbers with a wrong check digit, bank account numbers (IBAN) and IPv6 addresses.
     Keep ``key`` (16 bytes or more) secret: who has it can undo the replacement.
     """
     if len(key) < 16:

@@ -237,6 +237,24 @@ def test_adjacent_numbers_are_told_apart(spark, values):
     assert [docs.first().text[f.start:f.end] for f in found] == [v for v in values if len(v) > 4]
 
 
+@pytest.mark.parametrize("name", ["Παπαδόπουλος", "Øæ", "O'Brien", "Đặng", "Հակոբյան", "王小明", "Ωμ", "Łódź", "D’Arcy-Ng"])
+def test_names_of_all_scripts_are_replaced(spark, name):
+    # Made-up people.
+    docs = spark.createDataFrame([(1, f"Dr. {name}'s car"), (2, f"Dr. {name} left")], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, b"a key only for tests").collect()}
+    new = out[2].removeprefix("Dr. ").removesuffix(" left")
+    assert out[1] == f"Dr. {new}'s car" and len(new) == len(name)
+    assert all(a != b for a, b in zip(re.split("-", new), re.split("-", name), strict=True))
+    assert [c.isupper() for c in new] == [c.isupper() for c in name]
+
+
+def test_long_numbers_are_cards_only_with_a_right_check_digit(spark):
+    # Made-up numbers: a time in milliseconds, and a card number.
+    docs = spark.createDataFrame([(1, "at 1718000000123 paid by 4012888888881881")], "doc_id long, text string")
+    out = surrogates.replace_personal_data(docs, b"a key only for tests").first()
+    assert [f.kind for f in out.found] == ["card"] and out.text.startswith("at 1718000000123 paid by ")
+
+
 def test_names_are_replaced_wherever_the_document_repeats_them(spark):
     # Made-up people.
     old = ["Berg's car. Mrs. Anna Berg called. Berg said that Anna Berg left Bergen, Herr Dr. Lee-Moss too. Moss!", "Berg without a title"]
