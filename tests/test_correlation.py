@@ -53,3 +53,25 @@ def test_few_or_no_series(vectors):
     for some in (one, none):
         assert R.pairwise_pearson(some).count() == 0 and R.pairwise_pearson(some, least=0.5).count() == 0
         assert R.pair_totals(some).first().n is None and R.pair_quantiles(some, [0.5]) == [None]
+
+
+@pytest.mark.parametrize("block", [70, 1024])
+def test_few_links_connect_what_all_strong_pairs_connect(spark, vectors, series, block):
+    links = R.spanning_links(vectors, 0.5, block).toPandas()
+    full = (series @ series.T).astype(np.float32)
+    assert np.allclose(links.r, full[links.src_id, links.dst_id], atol=1e-7) and (links.src_id < links.dst_id).all()
+
+    def smallest_reachable(linked):
+        label, before = np.arange(len(series)), None
+        while not np.array_equal(label, before):
+            before, label = label, np.where(linked, label, len(series)).min(axis=1)
+        return label
+
+    for least in (0.5, 0.85, 0.95, 0.97):
+        few = np.eye(len(series), dtype=bool)
+        chosen = links[links.r >= np.float32(least)]
+        few[chosen.src_id, chosen.dst_id] = few[chosen.dst_id, chosen.src_id] = True
+        assert np.array_equal(smallest_reachable(few), smallest_reachable((full >= np.float32(least)) | np.eye(len(series), dtype=bool)))
+    n_blocks = -(-len(series) // block)
+    assert len(links) < n_blocks * (n_blocks + 1) / 2 * 2 * block
+    assert len(links) < np.sum(np.triu(full, 1) >= 0.5) / 4
