@@ -112,16 +112,17 @@ def export_flat_windows_job(spark: SparkSession, base_dir: str, out_dir: str) ->
     single task writes a split.
     """
     h, lab = _labels(spark, base_dir)
-    lines = FE.flat_window_lines(h.grid(), WIDTH)
+    # Lines repeat the texts of a whole window: they are joined again where they are needed, a few per task.
+    texts = storage.join(out_dir, "hour_texts")
+    FE.hour_texts(h.grid()).write.mode("overwrite").parquet(texts)
+    lines = FE.flat_window_lines(spark.read.parquet(texts), WIDTH)
     wsplit = SP.stratified_split(_window_samples(lab), "t", "label", SEED).select("t", "split")
-    # The lines are computed once and stored; the text export and the result read them back.
-    stored = storage.join(out_dir, "flat_window_lines")
-    lines.join(wsplit, "t").write.mode("overwrite").parquet(stored)
-    lines = spark.read.parquet(stored)
-    # The lines carry no hour: files follow each other in time, and so do the lines of a split in a file.
-    (lines.repartitionByRange("t").sortWithinPartitions("split", "t").select("split", "line")
-          .write.mode("overwrite").partitionBy("split").text(storage.join(out_dir, "flat_windows")))
-    return lines.select("t", "line")
+    split_lines = lines.join(F.broadcast(wsplit), "t")
+    split_lines.write.mode("overwrite").parquet(storage.join(out_dir, "flat_window_lines"))
+    # The text lines carry no hour: files follow each other in time, and so do the lines of a split in a file.
+    (split_lines.sortWithinPartitions("split", "t").select("split", "line")
+                .write.mode("overwrite").partitionBy("split").text(storage.join(out_dir, "flat_windows")))
+    return lines
 
 
 def export_flat_windows(spark: SparkSession, base_dir: str) -> DataFrame:

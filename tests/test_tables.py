@@ -1,5 +1,6 @@
 import pytest
 
+from feederlens.operators import features as FE
 from feederlens.plans import graph as GR
 from feederlens.plans import graph_sql as GQ
 from feederlens.plans import ingest as IN
@@ -66,3 +67,12 @@ def test_plan_matches_oracle(spark, request, which, plan, sql, keys):
 
 def test_clean_readings_sql_is_shared():
     assert IQ.CLEAN_READINGS_SQL.startswith(HQ.HOURLY_CTES)
+
+
+def test_long_window_lines_are_built_a_few_per_task(spark, monkeypatch):
+    monkeypatch.setattr(FE, "BLOCK_TEXT", 1000)
+    hours = spark.createDataFrame([(t, f"{t}.000000,{-t}.000000") for t in range(100)], "t long, text string")
+    parts = FE.flat_window_lines(hours, 5).rdd.glom().collect()
+    assert max(map(len, parts)) <= 2 * FE.BLOCK_HOURS[0]
+    lines = [tuple(r) for part in parts for r in part]
+    assert lines == [(t, ",".join(f"{p}.000000,{-p}.000000" for p in range(t - 5, t))) for t in range(5, 100)]
