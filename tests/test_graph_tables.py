@@ -41,3 +41,21 @@ def test_single_queries_store_their_table(spark, sf001):
         folder = tempfile.mkdtemp(prefix="graph-test-")
         returned = query(spark, sf001, folder).count()
         assert returned > 0 and spark.read.parquet(os.path.join(folder, name)).count() == returned
+
+
+def test_pairs_are_not_shuffled_to_their_nodes(spark):
+    nodes = spark.createDataFrame([(i, f"M{i}") for i in range(4)], "node_id int, meter string")
+    pairs = spark.createDataFrame([(0, 1, 0.9), (1, 2, 0.95)], "src_id int, dst_id int, r float")
+    g = G.CorrelationGraph(nodes, pairs)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        named, weights = g.named(g.edges()), G.normalized_adjacency(nodes, g.edges())
+        assert sorted(map(tuple, named.select("src_meter", "dst_meter").collect())) == [("M0", "M1"), ("M1", "M2")]
+        got = {(r.src_id, r.dst_id): r.weight for r in weights.collect()}
+        assert got[1, 1] == pytest.approx(1 / 3) and got[3, 3] == 1 and got[0, 1] == got[1, 0] == pytest.approx(6 ** -0.5) and len(got) == 8
+        for table, joins in ((named, 2), (weights, 2)):
+            plan = table._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.count("strategy=broadcast") >= joins
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
