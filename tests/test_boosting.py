@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from feederlens.models import boosting as B
@@ -74,3 +75,12 @@ def test_reloaded_models_give_the_same_scores(spark, sf001, tmp_path, monkeypatc
     monkeypatch.setattr(B, "BASELINE", dict(B.BASELINE, n_estimators=2))
     rows = {r.artifact: r for r in persistence.save_load_model_job(spark, sf001, str(tmp_path)).collect()}
     assert set(rows) == {"scaler", "gbt"} and all(r.n_scored > 0 and r.max_abs_diff == 0 for r in rows.values())
+
+
+def test_a_model_does_not_depend_on_how_its_hours_are_partitioned(spark):
+    # Made-up hours: a high first value means congestion, mostly.
+    hours = spark.range(120).selectExpr("id as t", "array(id * 7 % 120, id * 31 % 17, id % 5) as x", "double(id * 7 % 120 > 90 or id % 11 = 0) as label")
+    hours = hours.select("t", array_to_vector(F.col("x").cast("array<double>")).alias("features"), "label")
+    few, many = (B.fit(hours.repartition(n), dict(B.BASELINE, n_estimators=3)) for n in (1, 30))
+    assert few.toDebugString.split("\n")[1:] == many.toDebugString.split("\n")[1:]
+    assert B.packed(hours.repartition(30), 120).rdd.getNumPartitions() == 1
