@@ -10,8 +10,12 @@ an edge and there are no self-loops). ``operators.correlation`` computes them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,19 +67,26 @@ def adjacency_rows(nodes: DataFrame, edges: DataFrame, width: int = 1024) -> Dat
     """The 0/1 adjacency matrix, each node's row cut into blocks of ``width`` columns.
 
     Returns node_id, first_id (the node of the block's first column) and ``row``,
-    one flag per column. A block looks only at the neighbours inside it, so
+    one flag per column. A block looks only at the neighbours inside it, once each, so
     neither a hub node nor a large graph makes a single value large.
     """
     n = nodes.count()
     near = (edge_index(edges, fail_if_empty=False)
             .groupBy(F.col("src_id").alias("node_id"), (F.col("dst_id") - F.col("dst_id") % width).alias("first_id"))
-            .agg(F.collect_set("dst_id").alias("near")))
+            .agg(F.collect_list("dst_id").alias("near")))
     firsts = F.sequence(F.lit(0), F.lit(max(n - 1, 0)), F.lit(width))
     blocks = nodes.select("node_id", F.explode(firsts.cast("array<int>")).alias("first_id")).join(near, ["node_id", "first_id"], "left")
-    columns = F.sequence("first_id", F.least(F.col("first_id") + width, F.lit(n)) - 1)
-    known = F.coalesce("near", F.array().cast("array<int>"))
-    return blocks.select("node_id", "first_id",
-                         F.transform(columns.cast("array<int>"), lambda j: F.array_contains(known, j).cast("tinyint")).alias("row"))
+
+    def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, near = batch["first_id"].to_numpy(), batch["near"]
+            starts = np.concatenate([[0], np.cumsum(np.minimum(width, n - first))])
+            row, of = np.zeros(starts[-1], np.int8), pc.list_parent_indices(near).to_numpy()
+            row[starts[of] + pc.list_flatten(near).to_numpy() - first[of]] = 1
+            rows = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(row))
+            yield pa.RecordBatch.from_arrays([batch["node_id"], batch["first_id"], rows], names=["node_id", "first_id", "row"])
+
+    return blocks.select("node_id", "first_id", "near").mapInArrow(flags, "node_id int, first_id int, row array<tinyint>")
 
 
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -21,6 +22,16 @@ def test_adjacency_blocks_form_the_matrix(spark, width):
     assert rows == {0: [0, 1, 0, 0, 0], 1: [1, 0, 0, 0, 1], 2: [0, 0, 0, 0, 1], 3: [0] * 5, 4: [0, 1, 1, 0, 0]}
 
 
+def test_rows_of_hubs_take_no_longer_than_their_length(spark):
+    # A hundred nodes with 9,900 neighbours each: looking for every column among all neighbours takes minutes.
+    nodes = spark.range(10_000).selectExpr("int(id) as node_id")
+    edges = spark.range(100).selectExpr("int(id) as src_id", "explode(sequence(100, 9999)) as dst_id")
+    began = time.monotonic()
+    rows = G.adjacency_rows(nodes, edges, 10_000).where("node_id < 100")
+    assert {r[0] for r in rows.selectExpr("aggregate(row, 0, (a, x) -> a + x)").collect()} == {9_900}
+    assert time.monotonic() - began < 30
+
+
 def test_stored_tables_hold_what_the_queries_return(spark, sf001):
     folder = tempfile.mkdtemp(prefix="graph-test-")
     read = lambda name: spark.read.parquet(os.path.join(folder, "graph", name))
