@@ -136,6 +136,18 @@ def test_network_equals_matrix_products(spark):
     assert "collect_list" not in got._jdf.queryExecution().toString()
 
 
+def test_neighbours_exchange_features_without_a_row_per_message(spark):
+    # Node 2 has no features at t = 1, and node 3 never has any.
+    cells = [(t, i, [10.0 * t + i]) for t in range(4) for i in range(3) if (t, i) != (1, 2)]
+    nodes = spark.createDataFrame(cells, "t int, node_id int, h array<double>")
+    adjacency = spark.createDataFrame([(0, 1, 0.5), (2, 1, 2.0), (2, 2, 1.0), (3, 0, 1.0)], "src_id int, dst_id int, weight double")
+    for slices in (1, 3):
+        out = N.propagate(nodes, adjacency, slices)
+        assert {(r.t, r.node_id): r.h[0] for r in out.collect()} == {
+            (0, 1): 4.0, (0, 2): 2.0, (1, 1): 5.0, (2, 1): 54.0, (2, 2): 22.0, (3, 1): 79.0, (3, 2): 32.0}
+        assert "Join" not in out._jdf.queryExecution().toString()
+
+
 def test_planted_correlation_graph(spark):
     a = [1.0, 2.0, 3.0, 4.0]
     rows = []
