@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from feederlens.models import boosting as B
+from feederlens.models import trees
 from feederlens.plans import boosting, persistence
 
 
@@ -84,3 +85,15 @@ def test_a_model_does_not_depend_on_how_its_hours_are_partitioned(spark):
     few, many = (B.fit(hours.repartition(n), dict(B.BASELINE, n_estimators=3)) for n in (1, 30))
     assert few.toDebugString.split("\n")[1:] == many.toDebugString.split("\n")[1:]
     assert B.packed(hours.repartition(30), 120).rdd.getNumPartitions() == 1
+
+
+def test_trees_find_the_deciding_meter_among_many_whichever_task_holds_it(spark):
+    # Made-up hours of 700 meters: only meter 600 tells whether an hour is congested, and meter 650 is its copy.
+    values = "transform(sequence(0, 699), i -> double(if(i in (600, 650), id * 37 % 200, (id * (i + 3)) % 11)))"
+    hours = spark.range(200).selectExpr("id as t", f"{values} as x", "double(id * 37 % 200 >= 150) as label", "'test' as split")
+    hours = hours.withColumn("features", array_to_vector("x"))
+    model = B.fit(hours, dict(B.BASELINE, n_estimators=12, colsample_bytree=1.0))
+    assert model.gains()[600] == pytest.approx(1) and model.getNumTrees == 12
+    assert B.predict(model, hours).where("y_pred != y_true").isEmpty()
+    largest = trees.binned(hours).selectExpr("max(length(bins) + length(cuts))").first()[0]
+    assert largest <= trees.BLOCK * (200 + 8 * trees.BINS)
