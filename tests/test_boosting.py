@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -97,3 +98,20 @@ def test_trees_find_the_deciding_meter_among_many_whichever_task_holds_it(spark)
     assert B.predict(model, hours).where("y_pred != y_true").isEmpty()
     largest = trees.binned(hours).selectExpr("max(length(bins) + length(cuts))").first()[0]
     assert largest <= trees.BLOCK * (200 + 8 * trees.BINS)
+
+
+def test_no_split_gains_more_than_the_highest_gain():
+    rng = np.random.default_rng(3)
+    sides = (np.arange(1, 255)[:, None] >> np.arange(8)) & 1
+    worth = lambda g, h: g ** 2 / (h + trees.RIDGE) / 2
+    for _ in range(50):
+        g, h = weights = np.stack([rng.normal(size=8), rng.uniform(0.01, 0.25, 8)])
+        gains = worth(sides @ g, sides @ h) + worth((1 - sides) @ g, (1 - sides) @ h) - worth(g.sum(), h.sum())
+        assert trees.highest_gain(weights) == pytest.approx(max(gains.max(), 0))
+
+
+def test_no_task_looks_for_splits_that_cannot_be_worth_it():
+    label = np.arange(40) % 4 == 0
+    params = dict(B.PRESET, n_estimators=3, gamma=20.0)
+    nodes = list(trees.grow(None, label.astype(float), 5, params, 1))
+    assert [(tree, node, feature) for tree, node, feature, *_ in nodes] == [(0, 1, -1), (1, 1, -1), (2, 1, -1)]
