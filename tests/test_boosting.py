@@ -115,3 +115,13 @@ def test_no_task_looks_for_splits_that_cannot_be_worth_it():
     params = dict(B.PRESET, n_estimators=3, gamma=20.0)
     nodes = list(trees.grow(None, label.astype(float), 5, params, 1))
     assert [(tree, node, feature) for tree, node, feature, *_ in nodes] == [(0, 1, -1), (1, 1, -1), (2, 1, -1)]
+
+
+def test_a_race_bins_the_hours_of_a_fold_once_for_all_trials(spark, monkeypatch):
+    # Made-up hours: a high first value means congestion.
+    hours = spark.range(60).selectExpr("id as t", "array(double(id * 7 % 60), double(id % 5)) as x", "double(id * 7 % 60 > 40) as label", "'train' as split")
+    hours = hours.withColumn("features", array_to_vector("x")).cache()
+    calls, binned = [], trees.binned
+    monkeypatch.setattr(trees, "binned", lambda rows: calls.append(1) or binned(rows))
+    trials = B.race(hours, hours, n_trials=4, n_estimators=1, k=2)
+    assert len(trials) == 4 and len(calls) == 3
